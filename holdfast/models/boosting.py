@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -81,6 +82,40 @@ def rule_table(spark: SparkSession, classifier: GBTClassificationModel) -> DataF
     )
 
 
+def risk_reasons(
+    inputs: DataFrame,
+    classifier: GBTClassificationModel,
+    feature_names: Sequence[str],
+    typical: DataFrame,
+    count: int,
+) -> DataFrame:
+    """Up to `count` features per member that add most log-odds beyond the mean of `typical`.
+
+    A model of stumps is a sum of one step function per feature, so these shares are exact.
+    """
+    steps = defaultdict(list)
+    for position, threshold, left, right in stumps(classifier):
+        value = F.col("features")[position]
+        steps[position].append(F.when(value <= threshold, left).otherwise(right))
+    effects = {position: sum(values) for position, values in steps.items()}
+    means = typical.agg(*map(F.avg, effects.values())).first()
+    candidates = [
+        F.struct(
+            (effect - mean).alias("added_log_odds"),
+            F.lit(feature_names[position]).alias("feature"),
+            F.col("features")[position].cast("double").alias("value"),
+        )
+        for (position, effect), mean in zip(effects.items(), means)
+    ]
+    strongest = F.slice(F.sort_array(F.array(*candidates), asc=False), 1, count)
+    return (
+        inputs.select("member_id", F.posexplode(strongest))
+        .where(F.col("col.added_log_odds") > 0)
+        .withColumn("reason", F.col("pos") + 1)
+        .select("member_id", "reason", "col.feature", "col.value", "col.added_log_odds")
+    )
+
+
 def staged_scores(
     inputs: DataFrame, classifier: GBTClassificationModel, sizes: Sequence[int]
 ) -> DataFrame:

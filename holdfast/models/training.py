@@ -11,8 +11,11 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.dataset import Dataset
 from holdfast.functions.draws import member_draw
-from holdfast.operators.features import feature_array, label_columns
+from holdfast.operators.basis import DIMENSIONS
+from holdfast.operators.encoders import TextEncoder
+from holdfast.operators.features import FeatureLayout, feature_array, label_columns
 from holdfast.operators.ordering import OrderedRows
 from holdfast.operators.ranking import SCORE
 from holdfast.programme import SEED
@@ -49,14 +52,14 @@ def as_vectors(inputs: DataFrame) -> DataFrame:
 
 
 def in_stable_order(members: DataFrame, count: int) -> DataFrame:
-    """Lay out one row per member in a way that depends on the members alone.
+    """Store one row per member in a layout that depends on the members alone.
 
     MLlib samples by partition and position. In this layout a seed gives the same model whatever
     the files, the row order or the size of the cluster.
     """
     few = min(_FEW_TASKS, math.ceil(count / _MIN_MEMBERS_PER_TASK))
     tasks = max(2, few, math.ceil(count / _MEMBERS_PER_TASK))
-    return members.repartition(tasks, "member_id").sortWithinPartitions("member_id")
+    return materialize(members.repartition(tasks, "member_id").sortWithinPartitions("member_id"))
 
 
 def require_both_classes(churners: int, stayers: int) -> None:
@@ -75,29 +78,44 @@ def class_weight(churners: int, stayers: int) -> Column:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Model input that is known to hold both classes."""
+    """Stored model input, in a stable order, that is known to hold both classes."""
 
     inputs: DataFrame
     churners: int
     stayers: int
 
+    def __post_init__(self) -> None:
+        require_both_classes(self.churners, self.stayers)
+
     @classmethod
     def of(cls, inputs: DataFrame) -> TrainingSet:
-        """Check materialized model input, or a part of it."""
-        churn = F.col("churn")
-        churners, stayers = inputs.agg(F.count_if(churn == 1), F.count_if(churn == 0)).first()
-        require_both_classes(churners, stayers)
-        return cls(inputs, churners, stayers)
+        """Store and check model input."""
+        stored = materialize(inputs)
+        classes = _count_classes(stored)
+        return cls(in_stable_order(stored, sum(classes)), *classes)
+
+    def where(self, condition: Column) -> TrainingSet:
+        """Some of the members, with class weights of their own."""
+        part = self.inputs.where(condition)
+        return TrainingSet(part, *_count_classes(part))
 
     def rows(self) -> DataFrame:
         """The rows to fit an MLlib estimator on."""
-        return self.weighted(in_stable_order(self.inputs, self.churners + self.stayers))
+        return self.weighted(self.inputs)
 
     def weighted(self, inputs: DataFrame) -> DataFrame:
         """Any model input as vectors, with this training set's class `weight`."""
         return as_vectors(inputs).select("*", class_weight(self.churners, self.stayers))
 
 
+def prepare_training(
+    dataset: Dataset, encoder: TextEncoder, dimensions: int = DIMENSIONS
+) -> tuple[FeatureLayout, TrainingSet]:
+    """Fit the feature layout on a labelled dataset, and store all its members as model input."""
+    layout, features = FeatureLayout.fit_transform(dataset, encoder, dimensions)
+    return layout, TrainingSet.of(materialize(model_input(features)))
+
+
 def with_probability(
     inputs: DataFrame, classifier: ProbabilisticClassificationModel, name: str
 ) -> DataFrame:
@@ -122,3 +140,8 @@ def shuffled_matrix(features: DataFrame, seed: int = SEED) -> DataFrame:
     weight = class_weight(churners, shuffled.total() - churners)
     position = F.col("rank").alias("shuffle_position")
     return shuffled.rows().select("member_id", position, "churn", weight, "features")
+
+
+def _count_classes(members: DataFrame) -> tuple[int, int]:
+    churn = F.col("churn")
+    return members.agg(F.count_if(churn == 1), F.count_if(churn == 0)).first()

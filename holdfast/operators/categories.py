@@ -16,7 +16,6 @@ from holdfast.operators.skew import SkewSplit, split_heavy
 from holdfast.runtime import collect_bounded, local_frame, materialize
 
 PAGE, CODE = "page", "icd_code"
-VOCABULARY_SCHEMA = "kind string, category string, slot int, row_count bigint, column_name string"
 
 # Every member's feature row has a slot for each value. Larger lists need the long form.
 MAX_VOCABULARY_SIZE = 200_000
@@ -24,11 +23,12 @@ MAX_VOCABULARY_SIZE = 200_000
 _NAME_STEM_LENGTH = 40
 
 
-def category_rows(visits: DataFrame, claims: DataFrame) -> DataFrame:
+def category_rows(visits: DataFrame | None = None, claims: DataFrame | None = None) -> DataFrame:
     """Visits and claims as `kind`, `member_id` and a non-null `category`. Takes streams too."""
     kinds = {
-        PAGE: visits.select("member_id", F.col("title").alias("category")),
-        CODE: claims.select("member_id", F.col("icd_code").alias("category")),
+        kind: rows.select("member_id", F.col(column).alias("category"))
+        for kind, rows, column in ((PAGE, visits, "title"), (CODE, claims, "icd_code"))
+        if rows is not None
     }
     return union_tagged("kind", kinds).where(F.col("category").isNotNull())
 
@@ -50,12 +50,12 @@ def value_counts(rows: DataFrame, column: str, name: str = "row_count") -> DataF
     return ranked.select(column, name, share.alias("share_pct"), "rank")
 
 
-def vocabulary_table(visits: DataFrame, claims: DataFrame) -> DataFrame:
-    """Every title and code with its slot, in code-point order, and a safe column name.
+def vocabulary_table(categories: DataFrame) -> DataFrame:
+    """Every value in `category_rows` with its slot, in code-point order, and a safe column name.
 
     Names end in the slot, which keeps apart values that differ only in case or punctuation.
     """
-    values = category_rows(visits, claims).groupBy("kind", "category")
+    values = categories.groupBy("kind", "category")
     counts = materialize(values.agg(F.count("*").alias("row_count")))
     slot = (F.col("rank") - 1).cast("int")
     stem = F.regexp_replace("category", "[^A-Za-z0-9]+", "_").substr(1, _NAME_STEM_LENGTH)
@@ -85,34 +85,50 @@ class Vocabulary:
         ]
 
     def count(self, rows: DataFrame | SkewSplit, column: str) -> DataFrame:
-        """Per member: `slot_counts`, a sparse map, and the `total` and `distinct` non-null values.
+        """Per member: sparse `slot_counts`, and the `total` and `distinct` non-null values.
 
-        A value without a slot is left out of the map but counts in the other two.
+        A value without a slot is left out of the first but counts in the other two.
         """
+        split = split_heavy(rows)
+        schema = f"slot int, {column} string"
+        slots = F.broadcast(local_frame(split.light.sparkSession, enumerate(self.values), schema))
+        has_slot = F.col("slot").isNotNull()
+
+        def narrow(part: DataFrame) -> DataFrame:
+            unknown = F.when(~has_slot, F.col(column)).alias("unknown")
+            return part.join(slots, column, "left").select("member_id", "slot", unknown)
 
         def tally(part: DataFrame) -> DataFrame:
-            slots = local_frame(part.sparkSession, enumerate(self.values), "slot int, value string")
-            entry = F.when(F.col("slot").isNotNull(), F.struct("slot", "rows"))
+            entries = F.collect_list(F.when(has_slot, F.struct("slot", "rows")))
             return (
-                part.groupBy("member_id", "value")
-                .agg(F.count("value").alias("rows"))
-                .join(F.broadcast(slots), "value", "left")
+                part.groupBy("member_id", "slot", "unknown")
+                .agg(F.count_if(has_slot | F.col("unknown").isNotNull()).alias("rows"))
                 .groupBy("member_id")
                 .agg(
-                    F.map_from_entries(F.collect_list(entry)).alias("slot_counts"),
+                    F.sort_array(entries).alias("slot_counts"),
                     F.sum("rows").alias("total"),
-                    F.count("value").alias("distinct"),
+                    F.count_if(F.col("rows") > 0).alias("distinct"),
                 )
             )
 
-        values = split_heavy(rows).map(lambda r: r.select("member_id", r[column].alias("value")))
         # One shuffle by member serves both aggregations, except for heavy members.
-        return values.map(lambda light: tally(light.repartition("member_id")), tally).union()
+        return split.map(narrow).map(lambda r: tally(r.repartition("member_id")), tally).union()
+
+    def dense(self, slot_counts: str) -> Column:
+        """Sparse counts as an array with every slot. Null gives zeros."""
+        entries = F.col(slot_counts)
 
-    def dense(self, slot_counts: Column | str) -> Column:
-        """A sparse map of counts as an array with every slot. A null map gives zeros."""
-        zeros = F.array_repeat(F.lit(0).cast("long"), len(self))
-        return F.transform(zeros, lambda zero, i: F.coalesce(F.try_element_at(slot_counts, i), zero))
+        def zeros_between(earlier: Column, slot: Column | int) -> Column:
+            return F.array_repeat(F.lit(0).cast("long"), slot - F.zeroifnull(earlier["slot"] + 1))
+
+        runs = F.transform(
+            entries,
+            lambda entry, i: F.array_append(
+                zeros_between(F.get(entries, i - 1), entry["slot"]), entry["rows"]
+            ),
+        )
+        rest = zeros_between(F.try_element_at(entries, F.lit(-1)), len(self))
+        return F.coalesce(F.concat(F.flatten(runs), rest), rest)
 
 
 def collect_vocabularies(table: DataFrame) -> dict[str, Vocabulary]:

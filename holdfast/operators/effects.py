@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.numbers import two_sided_p
+from holdfast.functions.numbers import sum_or_zero, two_sided_p
 
 SIGNIFICANCE = 0.05
 
@@ -68,18 +68,50 @@ def outreach_effect(
     pooled = F.try_divide(F.col("churn_no") + F.col("churn_yes"), members)
     inverse_sizes = F.try_divide(F.lit(1), "n_no") + F.try_divide(F.lit(1), "n_yes")
     standard_error = F.sqrt(pooled * (1 - pooled) * inverse_sizes)
-    direction = F.when(z > 0, "reduces").otherwise("increases")
-    verdict = F.when(F.col("p") < significance, direction).otherwise("no significant difference")
-
     counts = arm_counts(labels, by)
-    tested = counts.withColumn("z", F.try_divide(rate_no - rate_yes, standard_error))
-    return tested.withColumn("p", two_sided_p(z)).select(
+    tested = counts.withColumn("z", F.try_divide(rate_no - rate_yes, standard_error)).select(
         *counts.columns,
         rate_no.alias("rate_no"),
         rate_yes.alias("rate_yes"),
         # For two flags, Pearson's correlation and the pooled test are the same quantity.
         F.try_divide(0 - z, F.sqrt(members)).alias("correlation"),
         "z",
-        F.round("p", 3).alias("p_value"),
-        verdict.alias("verdict"),
+    )
+    return _with_verdict(tested, significance)
+
+
+def stratified_outreach_effect(
+    labels: DataFrame, strata: Sequence[str], significance: float = SIGNIFICANCE
+) -> DataFrame:
+    """The Cochran-Mantel-Haenszel test: the outreach effect among members who are alike.
+
+    `churn_reduction` is the weighted mean of the strata's differences in churn rate, and
+    `odds_ratio` the common ratio of the odds of churn with and without outreach. A stratum that
+    lacks an arm allows no comparison, so `strata` and `members` count only the others.
+    """
+    n_no, churn_no, n_yes, churn_yes = (
+        F.col(name).cast("double") for name in ("n_no", "churn_no", "n_yes", "churn_yes")
+    )
+    members, churners = n_no + n_yes, churn_no + churn_yes
+    weight = n_no * n_yes / members
+    excess = F.sum(weight * (churn_no / n_no - churn_yes / n_yes))
+    variance = F.sum(weight * churners * (members - churners) / (members * (members - 1)))
+    odds_with = F.sum(churn_yes * (n_no - churn_no) / members)
+    odds_without = F.sum(churn_no * (n_yes - churn_yes) / members)
+    comparable = arm_counts(labels, strata).where((n_no > 0) & (n_yes > 0))
+    tested = comparable.agg(
+        F.count("*").alias("strata"),
+        sum_or_zero(F.col("n_no") + F.col("n_yes")).alias("members"),
+        F.try_divide(excess, F.sum(weight)).alias("churn_reduction"),
+        F.try_divide(odds_with, odds_without).alias("odds_ratio"),
+        F.try_divide(excess, F.sqrt(variance)).alias("z"),
+    )
+    return _with_verdict(tested, significance)
+
+
+def _with_verdict(tested: DataFrame, significance: float) -> DataFrame:
+    direction = F.when(F.col("z") > 0, "reduces").otherwise("increases")
+    verdict = F.when(F.col("p") < significance, direction).otherwise("no significant difference")
+    return tested.withColumn("p", two_sided_p(F.col("z"))).select(
+        *tested.columns, F.round("p", 3).alias("p_value"), verdict.alias("verdict")
     )

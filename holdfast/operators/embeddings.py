@@ -10,13 +10,19 @@ from pyspark.sql import functions as F
 from holdfast.operators.basis import DIMENSIONS, Basis
 from holdfast.operators.encoders import TextEncoder, encode, encoder_width
 from holdfast.operators.texts import TextLookup
+from holdfast.runtime import shuffle_partitions
 
-_BYTES_PER_NUMBER = 8
+_BYTES_PER_NUMBER = 4
 
 
 def embed_texts(texts: DataFrame, encoder: TextEncoder) -> DataFrame:
-    """Add the `embedding` of each `visit_text`, at the encoder's full width."""
-    return texts.withColumn("embedding", encode("visit_text", encoder))
+    """Add the `embedding` of each `visit_text`, at the encoder's full width.
+
+    Texts are few bytes and much work, so they are dealt out before Spark can merge them into too
+    few tasks.
+    """
+    spread = texts.repartition(shuffle_partitions(texts.sparkSession), F.xxhash64("visit_text"))
+    return spread.withColumn("embedding", encode("visit_text", encoder))
 
 
 @dataclass(frozen=True)
@@ -45,10 +51,14 @@ class TextEmbedding:
         return F.col("embedding") if self.basis is None else self.basis.project("embedding")
 
     def vectors(self, texts: DataFrame) -> DataFrame:
-        """The final `vector` of each distinct text. Texts not yet embedded are encoded first."""
+        """The final `vector` of each distinct text. Texts not yet embedded are encoded first.
+
+        Single precision is all that encoders give, and halves what is broadcast or shuffled.
+        """
         if "embedding" not in texts.columns:
             texts = embed_texts(texts, self.encoder)
-        return texts.select("text_key", "visit_count", self.reduced().alias("vector"))
+        vector = self.reduced().cast("array<float>").alias("vector")
+        return texts.select("text_key", "visit_count", vector)
 
     def lookup(self, vectors: DataFrame) -> TextLookup:
         """Store the result of `vectors` for joining to visits."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.dataset import Dataset, union_all
@@ -93,18 +93,13 @@ def feature_snapshots(
 
 def _accumulate(additions: DataFrame, weeks: int) -> DataFrame:
     """Each member's running counts, for every week from their first."""
-    week = F.col("week")
-    snapshots = [
-        F.struct(
-            F.lit(last).alias("week"),
-            *[sum_or_zero(F.when(week <= last, F.col(n))).alias(n) for n in SNAPSHOT_COUNTS],
-        )
-        for last in range(weeks)
-    ]
+    by_week = Window.partitionBy("member_id").orderBy("week")
     return (
-        additions.groupBy("member_id")
-        .agg(F.slice(F.array(*snapshots), F.min(week) + 1, weeks).alias("snapshots"))
-        .select("member_id", F.inline("snapshots"))
+        additions.groupBy("member_id", "week")
+        .agg(*[sum_or_zero(name).alias(name) for name in SNAPSHOT_COUNTS])
+        .withColumns({name: F.sum(name).over(by_week) for name in SNAPSHOT_COUNTS})
+        .withColumn("next_change", F.lead("week", default=weeks).over(by_week))
+        .withColumn("week", F.explode(F.sequence("week", F.col("next_change") - 1)))
     )
 
 

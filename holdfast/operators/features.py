@@ -14,6 +14,7 @@ from holdfast.operators.categories import (
     CODE,
     PAGE,
     Vocabulary,
+    category_rows,
     collect_vocabularies,
     vocabulary_table,
 )
@@ -56,6 +57,37 @@ def activity_summary(dataset: Dataset) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class Activity:
+    """A dataset with the work done that needs nothing fitted, which can run during the fitting.
+
+    `visits` carry a `text_key`. `members` holds both sets of gap features, and any labels.
+    """
+
+    visits: SkewSplit
+    claims: SkewSplit
+    members: DataFrame
+
+    @classmethod
+    def of(cls, dataset: Dataset) -> Activity:
+        """Prepare the tables of a dataset."""
+        visits = dataset.web_visits.select("member_id", "title", "event_time", text_key())
+        splits = [partial(split_heavy, t) for t in (visits, dataset.app_usage, dataset.claims)]
+        return cls.of_splits(*concurrently(visits.sparkSession, *splits), dataset.churn_labels)
+
+    @classmethod
+    def of_splits(
+        cls, visits: SkewSplit, usage: SkewSplit, claims: SkewSplit, labels: DataFrame | None = None
+    ) -> Activity:
+        """Prepare rows whose heavy members are already known."""
+        members = gap_features(visits, "visits").join(
+            gap_features(usage, "usage"), "member_id", "full"
+        )
+        if labels is not None:
+            members = members.join(with_member(labels), "member_id", "full")
+        return cls(visits, claims, materialize(members))
+
+
 @dataclass(frozen=True)
 class FeatureLayout:
     """Everything that the feature table takes from training data.
@@ -80,14 +112,14 @@ class FeatureLayout:
             embedding = TextEmbedding.fit(embedded, encoder, dimensions)
             return embedding, embedding.lookup(embedding.vectors(embedded))
 
-        (embedding, vectors), vocabularies, *activity = concurrently(
+        (embedding, vectors), vocabularies, activity = concurrently(
             visits.sparkSession,
             embed,
-            lambda: collect_vocabularies(vocabulary_table(visits, dataset.claims)),
-            *_splits(dataset),
+            lambda: collect_vocabularies(vocabulary_table(category_rows(visits, dataset.claims))),
+            lambda: Activity.of(dataset),
         )
         layout = cls(vocabularies[PAGE], vocabularies[CODE], embedding)
-        return layout, layout.assemble(*activity, vectors, dataset.churn_labels)
+        return layout, layout.assemble(activity, vectors)
 
     @classmethod
     def fit(
@@ -102,49 +134,44 @@ class FeatureLayout:
         embedding, vocabularies = concurrently(
             visits.sparkSession,
             lambda: TextEmbedding.fit(embedded, encoder, dimensions),
-            lambda: collect_vocabularies(vocabulary_table(visits, claims)),
+            lambda: collect_vocabularies(vocabulary_table(category_rows(visits, claims))),
         )
         return cls(vocabularies[PAGE], vocabularies[CODE], embedding)
 
     def transform(self, dataset: Dataset) -> DataFrame:
         """The feature table of any dataset. A member's row depends on their own rows alone."""
         texts = self.embedding.vectors(distinct_texts(dataset.web_visits))
-        vectors, *activity = concurrently(
-            texts.sparkSession, lambda: self.embedding.lookup(texts), *_splits(dataset)
+        activity, vectors = concurrently(
+            texts.sparkSession, lambda: Activity.of(dataset), lambda: self.embedding.lookup(texts)
         )
-        return self.assemble(*activity, vectors, dataset.churn_labels)
-
-    def assemble(
-        self,
-        visits: SkewSplit,
-        usage: SkewSplit,
-        claims: SkewSplit,
-        vectors: TextLookup,
-        labels: DataFrame | None = None,
-    ) -> DataFrame:
-        """The feature table, from visits that carry a `text_key` and the vectors of those texts.
-
-        Each table is reduced to one row per member before anything is joined. Counts stay sparse
-        until the end and the wide profiles join last, so each is shuffled as little as it can be.
+        return self.assemble(activity, vectors)
+
+    def assemble(self, activity: Activity, vectors: TextLookup) -> DataFrame:
+        """The feature table of prepared activity, given the vectors of its texts.
+
+        Each table is reduced to one row per member before anything is joined, and counts stay
+        sparse until after the joins. Only the last join adds members, so all share one stage.
         """
-        pages = self.pages.count(visits, "title").toDF("member_id", "pages", *TITLE_COLUMNS)
-        codes = self.codes.count(claims, "icd_code").select("member_id", "slot_counts")
-        read = pages.hint("merge").join(gap_features(visits, "visits"), "member_id", "left")
-        read = read.join(reading_profiles(visits, vectors).hint("merge"), "member_id", "left")
-        others = gap_features(usage, "usage").join(codes, "member_id", "full")
-        outcome = []
-        if labels is not None:
-            others = others.join(with_member(labels), "member_id", "full")
-            outcome = ["signup_date", _or_zero("churn"), _or_zero("outreach")]
+        pages = self.pages.count(activity.visits, "title")
+        codes = self.codes.count(activity.claims, "icd_code")
         zeros = F.array_repeat(F.lit(0.0), self.embedding.width)
-        return read.join(others, "member_id", "full").select(
-            "member_id",
-            F.coalesce("emb_mean", zeros).alias("emb_mean"),
-            F.coalesce("emb_std", zeros).alias("emb_std"),
-            self.pages.dense("pages").alias("page_counts"),
-            *[_or_zero(name) for name in (*TITLE_COLUMNS, *GAP_COLUMNS)],
-            self.codes.dense("slot_counts").alias("code_counts"),
-            *outcome,
+        return (
+            activity.members.join(
+                pages.toDF("member_id", "pages", *TITLE_COLUMNS).hint("merge"), "member_id", "left"
+            )
+            .join(reading_profiles(activity.visits, vectors).hint("merge"), "member_id", "left")
+            .join(codes.select("member_id", "slot_counts"), "member_id", "full")
+            .select(
+                "member_id",
+                F.coalesce("emb_mean", zeros).alias("emb_mean"),
+                F.coalesce("emb_std", zeros).alias("emb_std"),
+                self.pages.dense("pages").alias("page_counts"),
+                *TITLE_COLUMNS,
+                *GAP_COLUMNS,
+                self.codes.dense("slot_counts").alias("code_counts"),
+                *label_columns(activity.members),
+            )
+            .fillna(0)
         )
 
     @property
@@ -187,12 +214,3 @@ def feature_array() -> Column:
 def label_columns(features: DataFrame) -> list[str]:
     """The label columns of a feature table; none if its dataset had no labels."""
     return [name for name in LABEL_COLUMNS if name in features.columns]
-
-
-def _splits(dataset: Dataset) -> list[partial[SkewSplit]]:
-    keyed_visits = dataset.web_visits.select("member_id", "title", "event_time", text_key())
-    return [partial(split_heavy, rows) for rows in (keyed_visits, dataset.app_usage, dataset.claims)]
-
-
-def _or_zero(name: str) -> Column:
-    return F.zeroifnull(name).alias(name)

@@ -1,26 +1,25 @@
 """The time between a member's consecutive events, and its statistics.
 
-Ordinary members take one shuffle and two sorts that can spill. A heavy member's events are first
-counted per instant, then ordered in slices, by time for the gaps and by length for the median, so
-no task sees more than a slice of them. Gaps stay whole microseconds until the last step.
+Ordinary members take one shuffle and two sorts that can spill. A heavy member's events are ordered
+in slices of time, and of their gaps only the slice that holds the median is sorted, so no task sees
+more than a slice of them. Gaps stay whole microseconds until the last step.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.numbers import floor_div
 from holdfast.functions.times import seconds
-from holdfast.operators.ordering import OrderedRows, middle_value
+from holdfast.operators.ordering import OrderedRows, exact_medians
 from holdfast.operators.skew import SkewSplit, split_heavy, with_member
-from holdfast.runtime import materialize, shuffle_partitions
+from holdfast.runtime import materialize, materialize_columns, shuffle_partitions
 
 GAP_STATISTICS = ("mean", "median", "min", "max", "skew", "kurt")
 
-_COPIES_PER_CHUNK = 50_000
+_COPIES_PER_CHUNK = 20_000
 
 
 def gap_columns(prefix: str) -> list[str]:
@@ -28,22 +27,18 @@ def gap_columns(prefix: str) -> list[str]:
     return [f"{prefix}_gap_{statistic}" for statistic in GAP_STATISTICS]
 
 
-def event_gaps(events: DataFrame, keep_untimed: bool = False) -> SkewSplit:
-    """Every timed event with its place in the member's history and the seconds since the last.
-
-    The columns are `member_id`, `seq`, `event_time` and `gap_seconds`, which is null for a member's
-    first event. Events without a time, if kept, come first and have no gap.
-    """
-    if not keep_untimed:
-        events = events.where(F.col("event_time").isNotNull())
-    columns = [
-        "member_id",
-        F.col("seq").cast("long"),
-        F.timestamp_micros("micros").alias("event_time"),
-        seconds(F.col("gap")).alias("gap_seconds"),
-    ]
-    return timeline(split_heavy(events)).map(
-        lambda rows: rows.select(columns), lambda rows: _expand_copies(rows).select(columns)
+def event_gaps(events: DataFrame) -> DataFrame:
+    """Every timed event with its `seq` in the member's history, and `gap_seconds` from the last."""
+    timed = split_heavy(events.where(F.col("event_time").isNotNull()))
+    return (
+        timeline(timed)
+        .union()
+        .select(
+            "member_id",
+            "seq",
+            F.timestamp_micros("micros").alias("event_time"),
+            seconds(F.col("gap")).alias("gap_seconds"),
+        )
     )
 
 
@@ -66,121 +61,81 @@ def mean_gaps(events: DataFrame) -> DataFrame:
 
 
 def timeline(events: SkewSplit) -> SkewSplit:
-    """Events as `member_id`, `micros`, `seq` and the `gap` before them, in microseconds.
+    """Every event as `member_id`, `micros`, `seq` and the `gap` before it, in microseconds.
 
-    In the heavy part one row stands for all `copies` of an instant and describes the first.
+    Events without a time come first. They and the first timed event have no gap.
     """
     return events.map(_light_timeline, heavy_timeline)
 
 
 def heavy_timeline(events: DataFrame) -> DataFrame:
-    """The timeline of a few members who may each have any number of events."""
-    per_instant = events.groupBy("member_id", F.unix_micros("event_time").alias("micros"))
-    instants = materialize(per_instant.agg(F.count("*").alias("copies")))
-    ordered = OrderedRows(instants, ["micros"], ["member_id"], {"seen": "copies"}, lag="micros")
-    return ordered.rows().select(
-        "member_id",
-        "micros",
-        "copies",
-        (F.col("seen") - F.col("copies") + 1).alias("seq"),
-        (F.col("micros") - F.col("previous")).alias("gap"),
-    )
+    """The timeline of a few members with any number of events each, stored for repeated reading."""
+    ordered = OrderedRows(_times(events), ["micros"], ["member_id"], lag="micros")
+    rows = _expand_instants(ordered.merged()) if ordered.has_large_tie else ordered.rows()
+    seq, gap = F.col("rank").alias("seq"), (F.col("micros") - F.col("previous")).alias("gap")
+    return materialize_columns(rows.select("member_id", "micros", seq, gap))
 
 
-def gap_frequencies(instants: DataFrame, by: Sequence[str] = ("member_id",)) -> DataFrame:
-    """How often each `gap` of a heavy timeline occurs, as its `weight`.
-
-    A null gap of weight 0 keeps a group that has no gaps.
-    """
-    repeats = F.when(F.col("micros").isNotNull(), F.col("copies") - 1).otherwise(0)
-    before_first_copy = [F.col("gap"), F.col("gap").isNotNull().cast("long")]
-    between_copies = [F.when(repeats > 0, F.lit(0).cast("long")), repeats]
-    both = F.stack(F.lit(2), *before_first_copy, *between_copies).alias("gap", "weight")
-    return instants.select(*by, both).groupBy(*by, "gap").agg(F.sum("weight").alias("weight"))
+def with_median_gap(heavy: DataFrame, by: Sequence[str] = ("member_id",)) -> DataFrame:
+    """Add each group's `median` gap to a heavy timeline, whose groups are bounded in number."""
+    medians = materialize(exact_medians(heavy, "gap", by))
+    return heavy.join(F.broadcast(medians), list(by), "left")
 
 
 def summarize_timeline(
     rows: SkewSplit, prefix: str, by: Sequence[str] = ("member_id",)
 ) -> DataFrame:
     """The six gap features of a timeline, per member or per finer group."""
-    moments = rows.map(lambda part: _light_moments(part, by), lambda part: _heavy_moments(part, by))
-    n = F.col("gaps").cast("double")
-    varies = F.col("min") < F.col("max")
-
-    # Spark's skewness and kurtosis describe a population. These are their sample estimates.
-    skew = F.col("skew") * F.sqrt(n * (n - 1)) / (n - 2)
-    kurt = ((n + 1) * F.col("kurt") + 6) * (n - 1) / ((n - 2) * (n - 3))
-    values = [seconds(F.col(name)) for name in ("mean", "median", "min", "max")]
-    values += [F.when(varies & (n >= 3), skew), F.when(varies & (n >= 4), kurt)]
-    return moments.union().select(
-        *by,
-        *[F.coalesce(v, F.lit(0.0)).alias(name) for name, v in zip(gap_columns(prefix), values)],
+    n = F.count("gap").cast("double")
+    varies = F.min("gap") < F.max("gap")
+
+    # Measuring from one of the gaps keeps the moments of long, nearly equal gaps accurate. Spark's
+    # skewness and kurtosis describe a population, so they are corrected into sample estimates.
+    offset = F.col("gap") - F.col("origin")
+    skew = F.skewness(offset) * F.sqrt(n * (n - 1)) / (n - 2)
+    kurt = ((n + 1) * F.kurtosis(offset) + 6) * (n - 1) / ((n - 2) * (n - 3))
+    lengths = [F.try_divide(F.sum("gap"), n), F.avg("median"), F.min("gap"), F.max("gap")]
+    shapes = [F.when(varies & (n >= 3), skew), F.when(varies & (n >= 4), kurt)]
+    features = [
+        F.zeroifnull(value).alias(name)
+        for name, value in zip(gap_columns(prefix), [*map(seconds, lengths), *shapes])
+    ]
+    placed = rows.map(
+        lambda light: _mark_middle_gaps(light, by),
+        lambda heavy: with_median_gap(heavy, by).withColumn("origin", F.col("median")),
     )
+    return placed.map(lambda part: part.groupBy(*by).agg(*features)).union()
+
+
+def _times(events: DataFrame) -> DataFrame:
+    return events.select("member_id", F.unix_micros("event_time").alias("micros"))
 
 
 def _light_timeline(events: DataFrame) -> DataFrame:
-    times = events.select("member_id", F.unix_micros("event_time").alias("micros"))
     history = Window.partitionBy("member_id").orderBy("micros")
+    seq = F.row_number().over(history).cast("long")
     gap = F.col("micros") - F.lag("micros").over(history)
-    return times.withColumns({"seq": F.row_number().over(history), "gap": gap})
-
-
-def _expand_copies(instants: DataFrame) -> DataFrame:
-    """One row per copy again. Chunks are dealt out first, as one instant can have any number."""
-    last_copy, chunk = F.col("copies") - 1, F.col("chunk")
-    chunks = F.sequence(F.lit(0).cast("long"), last_copy, F.lit(_COPIES_PER_CHUNK).cast("long"))
-    copies = F.sequence(chunk, F.least(chunk + (_COPIES_PER_CHUNK - 1), last_copy))
-    return (
-        instants.withColumn("chunk", F.explode(chunks))
-        .repartition(shuffle_partitions(instants.sparkSession), "member_id", "seq", "chunk")
-        .withColumn("copy", F.explode(copies))
-        .withColumn("seq", F.col("seq") + F.col("copy"))
-        .withColumn("gap", F.when(F.col("copy") == 0, F.col("gap")).otherwise(0))
-    )
+    return _times(events).withColumns({"seq": seq, "gap": gap})
 
 
-def _light_moments(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+def _mark_middle_gaps(light: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Copy each group's middle gap, or middle two, to `median`. Its least gap is the `origin`."""
     by_length = Window.partitionBy(*by).orderBy(F.asc_nulls_last("gap"))
     whole = by_length.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     from_middle = 2 * F.row_number().over(by_length).cast("long") - F.count("gap").over(whole) - 1
-    placed = rows.select(
-        *by,
-        "gap",
-        F.when(F.abs(from_middle) <= 1, F.col("gap")).alias("middle"),
-        # Measuring from the least gap keeps the moments of long, nearly equal gaps accurate.
-        (F.col("gap") - F.min("gap").over(whole)).alias("excess"),
-    )
-    return placed.groupBy(*by).agg(
-        F.count("gap").alias("gaps"),
-        F.try_divide(F.sum("gap"), F.count("gap")).alias("mean"),
-        F.avg("middle").alias("median"),
-        F.min("gap").alias("min"),
-        F.max("gap").alias("max"),
-        F.skewness("excess").alias("skew"),
-        F.kurtosis("excess").alias("kurt"),
-    )
-
-
-def _heavy_moments(instants: DataFrame, by: Sequence[str]) -> DataFrame:
-    gap, weight = F.col("gap"), F.col("weight")
-    lengths = materialize(gap_frequencies(instants, by))
-    ordered = OrderedRows(lengths, ["gap"], by, {"seen": weight, "elapsed": gap * weight})
-    n, elapsed = F.nullifzero("seen_total"), F.col("elapsed_total")
-    deviation = gap - floor_div(elapsed, n) - F.pmod(elapsed, n) / n
+    middle = F.when(F.abs(from_middle) <= 1, F.col("gap"))
+    return light.withColumns({"median": middle, "origin": F.min("gap").over(whole)})
 
-    def moment(power: int) -> Column:
-        return F.sum(weight * F.pow(deviation, power) / n)
 
+def _expand_instants(instants: DataFrame) -> DataFrame:
+    """One row per event again. An instant can have any number, so they are dealt out in chunks."""
+    repeats, chunk, copy = F.col("rank_here") - 1, F.col("chunk"), F.col("copy")
+    chunks = F.sequence(F.lit(0), repeats, F.lit(_COPIES_PER_CHUNK))
+    copies = F.sequence(chunk, F.least(chunk + (_COPIES_PER_CHUNK - 1), repeats))
     return (
-        ordered.rows()
-        .groupBy(*by)
-        .agg(
-            F.sum(weight).alias("gaps"),
-            F.max(elapsed / n).alias("mean"),
-            middle_value("gap", "seen").alias("median"),
-            F.min(gap).alias("min"),
-            F.max(gap).alias("max"),
-            F.try_divide(moment(3), F.pow(moment(2), 1.5)).alias("skew"),
-            (F.try_divide(moment(4), F.pow(moment(2), 2)) - 3).alias("kurt"),
-        )
+        instants.withColumn("chunk", F.explode(chunks))
+        .repartition(shuffle_partitions(instants.sparkSession), "member_id", "rank", "chunk")
+        .withColumn("copy", F.explode(copies))
+        .withColumn("rank", F.col("rank") - repeats + copy)
+        .withColumn("previous", F.when(copy == 0, F.col("previous")).otherwise(F.col("micros")))
     )

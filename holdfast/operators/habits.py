@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.times import MICROS_PER_SECOND, seconds, utc_date
 from holdfast.operators.custom import MemberCalculation
-from holdfast.operators.gaps import gap_frequencies, heavy_timeline
-from holdfast.operators.ordering import weighted_medians
-from holdfast.runtime import materialize
+from holdfast.operators.gaps import heavy_timeline, with_median_gap
+from holdfast.operators.ordering import exact_medians
 
 
 def _habits(times: np.ndarray) -> dict[str, float]:
@@ -40,17 +39,11 @@ def _habits_of_heavy_members(events: DataFrame) -> DataFrame:
         .groupBy("member_id")
         .agg(F.sum("days").alias("active_days"), F.max("days").alias("longest_streak"))
     )
-    gaps = materialize(gap_frequencies(heavy_timeline(events)))
-    # There is one median for each heavy member, and their number is bounded.
-    medians = F.broadcast(weighted_medians(gaps, "gap", "weight", ["member_id"]))
-    deviations = (
-        gaps.join(medians, "member_id")
-        .groupBy("member_id", F.abs(F.col("gap") - F.col("median")).alias("deviation"))
-        .agg(F.sum("weight").alias("weight"))
-    )
-    spreads = weighted_medians(materialize(deviations), "deviation", "weight", ["member_id"])
+    gaps = heavy_timeline(events)
+    deviations = with_median_gap(gaps).withColumn("off", F.abs(F.col("gap") - F.col("median")))
+    spreads = exact_medians(deviations, "off", ["member_id"])
     gap_mad = F.zeroifnull(seconds(F.col("median"))).alias("gap_mad")
-    return streaks.join(spreads.select("member_id", gap_mad), "member_id")
+    return streaks.join(spreads, "member_id", "left").select(*streaks.columns, gap_mad)
 
 
 # `gap_mad` is the median distance, in seconds, between a member's gaps and their median.

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.gaps import mean_gaps
-from holdfast.operators.ordering import exact_median
+from holdfast.operators.ordering import exact_medians
 from holdfast.runtime import concurrently, materialize
 
 
 def typical_mean_gap(events: DataFrame) -> float:
     """The exact median of the members' mean gaps, or 0 if no member has a gap."""
-    return exact_median(materialize(mean_gaps(events)), "gap_mean", "member_id") or 0.0
+    return exact_medians(materialize(mean_gaps(events)), "gap_mean").first().median or 0.0
 
 
 def impute_mean_gaps(

@@ -8,9 +8,12 @@ the plan as a literal, so a retried task sees the same ones, and any cuts give t
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,15 +31,47 @@ MAX_SLICE_ROWS = 20_000_000
 MAX_SLICES = 20_000
 
 MAX_GROUPS = 500_000
+_MAX_FILTERED_RANGES = 64
 _SAMPLED_KEYS_PER_SLICE = 25
 
 
+class _Span(NamedTuple):
+    """The ranks that one group has in one slice."""
+
+    slice: int
+    group: tuple
+    ranks: range
+
+
 @dataclass(frozen=True)
 class Slices:
-    """Consecutive ranges of a sort key: how many there are, and which one a row falls in."""
+    """Consecutive ranges of a sort key. Slice `i` ends with cut `i`, and the last has no end.
+
+    `has_large_tie` tells whether the rows of a single key would fill half a slice or more.
+    """
 
+    key: Column
+    cuts: Column
     count: int
-    of_row: Column
+    has_large_tie: bool
+
+    def assign(self, frame: DataFrame) -> DataFrame:
+        """Add each row's `SLICE`, by a binary search unrolled so that it stays in generated code.
+
+        Select slices with `between` beforehand. A filter on the new column would be pushed down
+        through the steps, and grow threefold with each.
+        """
+        frame, below = frame.withColumn(SLICE, F.lit(0)), F.col(SLICE)
+        for power in reversed(range(max(self.count - 1, 1).bit_length())):
+            is_beyond = F.get(self.cuts, below + (2**power - 1)) < self.key
+            frame = frame.withColumn(SLICE, F.when(is_beyond, below + 2**power).otherwise(below))
+        return frame
+
+    def between(self, first: int, last: int) -> Column:
+        """Whether a row lies in one of the slices from `first` to `last`."""
+        after_start = F.get(self.cuts, first - 1) < self.key if first > 0 else F.lit(True)
+        before_end = self.key <= F.get(self.cuts, last) if last < self.count - 1 else F.lit(True)
+        return after_start & before_end
 
 
 def plan_slices(frame: DataFrame, order: Sequence[Column | str]) -> Slices:
@@ -58,17 +93,8 @@ def plan_slices(frame: DataFrame, order: Sequence[Column | str]) -> Slices:
     picked = [sample[len(sample) * i // wanted][0] for i in range(1, wanted) if sample]
     distinct = list(dict.fromkeys(picked))
     cuts = F.from_json(F.lit(f"[{','.join(distinct)}]"), ArrayType(keys.schema["key"].dataType))
-
-    # A binary search for the number of cuts below the key.
-    strides = [2**power for power in reversed(range(wanted.bit_length()))]
-    cuts_below = F.aggregate(
-        F.lit(strides),
-        F.lit(0),
-        lambda below, stride: F.when(
-            F.get(cuts, below + stride - 1) < key, below + stride
-        ).otherwise(below),
-    )
-    return Slices(len(distinct) + 1, cuts_below)
+    largest_tie = max(Counter(sample).values(), default=0)
+    return Slices(key, cuts, len(distinct) + 1, 2 * largest_tie >= _SAMPLED_KEYS_PER_SLICE)
 
 
 class OrderedRows:
@@ -76,10 +102,10 @@ class OrderedRows:
 
     Rows gain `rank`, from 1, and an inclusive running sum under each name in `sums`. For each of
     these, `<name>_total` holds its last value in the group. If `lag` names the only order column,
-    `previous` holds its value one rank earlier.
+    `previous` holds its value in the row before.
 
-    Within a group the order must have no ties, group columns must not be null, and summed values
-    must be whole numbers. The frame is read several times, so materialize a costly one first.
+    Tied rows take consecutive ranks in no particular order. Group columns must not be null, and
+    summed values must be whole numbers. The frame is read several times, so store a costly one.
     """
 
     def __init__(
@@ -90,40 +116,67 @@ class OrderedRows:
         sums: Mapping[str, Column | str] | None = None,
         lag: str | None = None,
     ) -> None:
-        self._order, self._by, self._lag = list(order), list(by), lag
-        self._sums = {"rank": F.lit(1), **(sums or {})}
+        self._frame, self._order, self._by = frame, list(order), list(by)
+        self._sums, self._lag = {"rank": F.lit(1), **(sums or {})}, lag
         self._slices = plan_slices(frame, [*by, *order])
-        self._sliced = frame.withColumn(SLICE, self._slices.of_row)
         self._totals = defaultdict(lambda: dict.fromkeys(self._sums, 0))
-        self._rank_spans: list[tuple[int, range]] = []
+        self._spans: list[_Span] = []
         self._carried = self._carry_between_slices()
 
+    @property
+    def has_large_tie(self) -> bool:
+        """Whether so many rows are tied that they would swamp their slice unless merged."""
+        return self._slices.has_large_tie
+
     def total(self, name: str = "rank", group: tuple = ()) -> int:
         """The total of one of the sums in a group; by default, the number of rows."""
         return self._totals[group][name]
 
     def rows(self) -> DataFrame:
         """Every row."""
-        return self._numbered(self._sliced)
+        return self._numbered(self._frame, self._sums)
+
+    def merged(self) -> DataFrame:
+        """One row for each distinct key, with the rank of its last row and each sum `<name>_here`.
+
+        Ties are added up before they are shuffled, so they can be of any size.
+        """
+        return self._merged(self._frame)
 
     def first(self, count: int) -> DataFrame:
-        """The rows up to a rank. Slices beyond it are neither shuffled nor sorted."""
-        needed = {index for index, span in self._rank_spans if span.start <= count}
-        return self._numbered(self._within(needed)).where(F.col("rank") <= count)
+        """The rows up to a rank."""
+        leading = self._within(span for span in self._spans if span.ranks.start <= count)
+        return self._numbered(leading, self._sums).where(F.col("rank") <= count)
 
     def at(self, ranks: Collection[int]) -> DataFrame:
-        """The rows at a few ranks. Only the slices that hold them are shuffled and sorted."""
-        needed = {index for index, span in self._rank_spans if any(r in span for r in ranks)}
-        return self._numbered(self._within(needed)).where(F.col("rank").isin(list(ranks)))
-
-    def _within(self, slices: Collection[int]) -> DataFrame:
-        return self._sliced.where(F.col(SLICE).isin(list(slices)))
+        """The rows at a few ranks."""
+        near = self._within(span for span in self._spans if any(r in span.ranks for r in ranks))
+        return self._numbered(near, self._sums).where(F.col("rank").isin(list(ranks)))
+
+    def middle(self) -> DataFrame:
+        """The rows of `merged` that hold the middle rank of their group, or one of the two."""
+        near = self._within(
+            span
+            for span in self._spans
+            if 2 * (span.ranks[0] - 1) <= self.total(group=span.group) <= 2 * span.ranks[-1]
+        )
+        before, last = F.col("rank") - F.col("rank_here"), F.col("rank")
+        return self._merged(near).where(F.col("rank_total").between(2 * before, 2 * last))
+
+    def _within(self, spans: Iterable[_Span]) -> DataFrame:
+        """The rows of the slices that hold some spans, so that no others are shuffled or sorted."""
+        needed = {span.slice for span in spans}
+        starts = sorted(index for index in needed if index - 1 not in needed)
+        ends = sorted(index for index in needed if index + 1 not in needed)
+        if len(starts) > _MAX_FILTERED_RANGES:
+            return self._frame
+        return self._frame.where(reduce(or_, map(self._slices.between, starts, ends), F.lit(False)))
 
     def _carry_between_slices(self) -> DataFrame:
         """For each slice of each group: what the earlier slices add up to, and the totals."""
         measures = [sum_or_zero(value).alias(name) for name, value in self._sums.items()]
         last = F.max(self._lag or F.lit(0)).alias("_last")
-        summary = self._sliced.groupBy(SLICE, *self._by).agg(last, *measures)
+        summary = self._slices.assign(self._frame).groupBy(SLICE, *self._by).agg(last, *measures)
         parts = collect_bounded(summary, MAX_SLICES + MAX_GROUPS, "slices of ordered groups")
 
         starts, last_seen = [], {}
@@ -131,8 +184,9 @@ class OrderedRows:
             group = tuple(part[column] for column in self._by)
             before = self._totals[group]
             after = {name: total + part[name] for name, total in before.items()}
+            ranks = range(before["rank"] + 1, after["rank"] + 1)
             starts.append((part[SLICE], group, last_seen.get(group), before))
-            self._rank_spans.append((part[SLICE], range(before["rank"] + 1, after["rank"] + 1)))
+            self._spans.append(_Span(part[SLICE], group, ranks))
             self._totals[group], last_seen[group] = after, part["_last"]
 
         names = [f"_before_{name}" for name in self._sums] + [f"{n}_total" for n in self._sums]
@@ -146,43 +200,34 @@ class OrderedRows:
             StructType(fields + [StructField(name, LongType()) for name in names]),
         )
 
-    def _numbered(self, sliced: DataFrame) -> DataFrame:
+    def _merged(self, frame: DataFrame) -> DataFrame:
+        here = {name: f"{name}_here" for name in self._sums}
+        measures = [sum_or_zero(value).alias(here[name]) for name, value in self._sums.items()]
+        return self._numbered(frame.groupBy(*self._by, *self._order).agg(*measures), here)
+
+    def _numbered(self, frame: DataFrame, sums: Mapping[str, Column | str]) -> DataFrame:
         in_slice = Window.partitionBy(SLICE, *self._by).orderBy(*self._order)
         so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        local = {name: F.sum(value).over(so_far) for name, value in self._sums.items()}
-        overall = {name: F.zeroifnull(name) + F.col(f"_before_{name}") for name in self._sums}
+        local = {name: F.sum(value).over(so_far) for name, value in sums.items()}
+        overall = {name: F.zeroifnull(name) + F.col(f"_before_{name}") for name in sums}
         if self._lag:
             local["previous"] = F.lag(self._lag).over(in_slice)
             overall["previous"] = F.coalesce("previous", "_last")
-        added = [*overall, *(f"{name}_total" for name in self._sums)]
+        added = [*overall, *(f"{name}_total" for name in sums)]
         return (
-            sliced.repartitionById(self._slices.count, SLICE)
+            self._slices.assign(frame)
+            .repartitionById(self._slices.count, SLICE)
             .withColumns(local)
             .join(F.broadcast(self._carried), [SLICE, *self._by], "left")
             .withColumns(overall)
-            .select(*[name for name in sliced.columns if name not in (SLICE, *added)], *added)
+            .select(*[name for name in frame.columns if name not in added], *added)
         )
 
 
-def exact_median(frame: DataFrame, value: str, unique_key: str) -> float | None:
-    """The median of a column's non-null values, the middle two averaged; None if there are none."""
-    ordered = OrderedRows(frame.where(F.col(value).isNotNull()), [value, unique_key])
-    size = ordered.total()
-    return ordered.at({(size + 1) // 2, size // 2 + 1}).agg(F.avg(value)).first()[0]
-
-
-def weighted_medians(frame: DataFrame, value: str, weight: str, by: Sequence[str]) -> DataFrame:
-    """Each group's exact `median`, from its distinct values and how often each occurs."""
-    ordered = OrderedRows(frame, [value], by, {"seen": weight})
-    return ordered.rows().groupBy(*by).agg(middle_value(value, "seen").alias("median"))
-
-
-def middle_value(value: str, running_weight: str) -> Column:
-    """An aggregate over `OrderedRows`: the value at which a running sum passes half its total."""
-    past_half = 2 * F.col(running_weight) - F.col(f"{running_weight}_total")
-    lower = F.min(F.when(past_half >= 0, F.col(value)))
-    upper = F.min(F.when(past_half > 0, F.col(value)))
-    return (lower + upper) / 2
+def exact_medians(frame: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """The `median` of a column's non-null values, overall or for each of a few large groups."""
+    ordered = OrderedRows(frame.where(F.col(value).isNotNull()), [value], by)
+    return ordered.middle().groupBy(*by).agg(F.avg(value).alias("median"))
 
 
 def _column(value: Column | str) -> Column:

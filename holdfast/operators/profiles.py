@@ -23,6 +23,9 @@ PROFILE_SCHEMA = (
     "member_id bigint, visit_count bigint, emb_mean array<double>, emb_std array<double>"
 )
 
+# The halves of a text's key, which hash and sort faster as columns than as one struct.
+_KEY = ("high", "low")
+
 # Rows are folded in blocks of about this many numbers, which stay in the processor's cache.
 _BLOCK_NUMBERS = 2**16
 
@@ -50,21 +53,24 @@ def reading_profiles(visits: DataFrame | SkewSplit, vectors: TextLookup) -> Data
     """
 
     def readings(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("member_id", "text_key").agg(F.count("*").alias("visits"))
+        return rows.groupBy("member_id", *_KEY).agg(F.count("*").alias("visits"))
+
+    def flat_key(rows: DataFrame) -> DataFrame:
+        return rows.select("*", "text_key.*").drop("text_key")
 
     split = split_heavy(visits).map(lambda rows: rows.select("member_id", "text_key"))
     if vectors.texts and vectors.fits_broadcast:
-        read = _broadcast_reader(vectors.table)
-        rows = split.map(lambda light: readings(light.repartition("member_id")), readings)
+        read = _broadcast_reader(flat_key(vectors.table))
+        rows = split.map(flat_key).map(lambda r: readings(r.repartition("member_id")), readings)
     else:
         read = _read_joined
-        joined = split.map(vectors.attach)
+        joined = split.map(vectors.attach).map(flat_key)
         rows = joined.map(lambda light: light.repartition("member_id"), lambda heavy: heavy)
 
     def fold_twice(heavy: DataFrame) -> DataFrame:
-        return _fold(_fold(heavy, read, "text_key").repartition("member_id"), _read_profiles)
+        return _fold(_fold(heavy, read, *_KEY).repartition("member_id"), _read_profiles)
 
-    return rows.map(lambda light: _fold(light, read, "text_key"), fold_twice).union()
+    return rows.map(lambda light: _fold(light, read, *_KEY), fold_twice).union()
 
 
 def _fold(rows: DataFrame, read: _Reader, *tie_break: str) -> DataFrame:
@@ -118,15 +124,15 @@ def _read_joined(batch: pa.RecordBatch) -> Iterator[_Moments]:
 
 def _broadcast_reader(vectors: DataFrame) -> _Reader:
     """Look vectors up inside the task, so that none is sorted or serialised per visit."""
-    table = vectors.select("text_key", "vector").toArrow()
-    keys = _key_bytes(table["text_key"].combine_chunks())
+    table = vectors.select(*_KEY, "vector").toArrow()
+    keys = _key_bytes(table)
     order = keys.argsort()
     matrix = to_matrix(table["vector"].combine_chunks())
     shared = vectors.sparkSession.sparkContext.broadcast((keys[order], matrix[order]))
 
     def read(batch: pa.RecordBatch) -> Iterator[_Moments]:
         known_keys, known_vectors = shared.value
-        return _blocks(batch, known_vectors, known_keys.searchsorted(_key_bytes(batch["text_key"])))
+        return _blocks(batch, known_vectors, known_keys.searchsorted(_key_bytes(batch)))
 
     return read
 
@@ -137,9 +143,9 @@ def _blocks(batch: pa.RecordBatch, matrix: np.ndarray, lines: np.ndarray) -> Ite
     size = _BLOCK_NUMBERS // (matrix.shape[1] + 1) + 1
     for start in range(0, len(batch), size):
         rows = slice(start, start + size)
-        vectors = matrix[lines[rows]]
+        vectors = matrix[lines[rows]].astype(np.float64)
         yield _Moments(members[rows], visits[rows], vectors, np.zeros((len(vectors), 1)))
 
 
-def _key_bytes(keys: pa.StructArray) -> np.ndarray:
-    return np.column_stack([half.to_numpy() for half in keys.flatten()]).view("S16").ravel()
+def _key_bytes(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([rows[half].to_numpy() for half in _KEY]).view("S16").ravel()

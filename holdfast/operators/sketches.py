@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import share_size
-from holdfast.functions.times import utc_date, week_start
-from holdfast.operators.gaps import event_gaps
+from holdfast.functions.times import seconds, utc_date, week_start
+from holdfast.operators.gaps import timeline
 from holdfast.operators.ranking import SCORE
-from holdfast.operators.skew import with_member
+from holdfast.operators.skew import split_heavy, with_member
 from holdfast.programme import OUTREACH_SHARE
 from holdfast.runtime import constant
 
@@ -33,9 +33,9 @@ _REACH_PRECISION = 14
 
 def estimate_gap_medians(events: DataFrame) -> DataFrame:
     """Each member's exact number of gaps, and a gap within 0.1% of the middle rank, or 0."""
-    median = F.percentile_approx("gap_seconds", 0.5, _MEDIAN_ACCURACY)
-    measures = F.count("gap_seconds").alias("gap_count"), F.zeroifnull(median).alias("gap_median")
-    gaps = event_gaps(events, keep_untimed=True)
+    median = seconds(F.percentile_approx("gap", 0.5, _MEDIAN_ACCURACY))
+    measures = F.count("gap").alias("gap_count"), F.zeroifnull(median).alias("gap_median")
+    gaps = timeline(split_heavy(events))
     return gaps.map(lambda rows: rows.groupBy("member_id").agg(*measures)).union()
 
 
@@ -43,14 +43,14 @@ def estimate_gap_quantiles(
     events: DataFrame, labels: DataFrame, quantiles: Sequence[float] = GAP_QUANTILES
 ) -> DataFrame:
     """Quantiles of the pooled gaps of the labelled members, for each value of `churn`."""
-    gaps = event_gaps(events).join(labels.select("member_id", "churn")).union()
+    gaps = timeline(split_heavy(events)).join(labels.select("member_id", "churn")).union()
     levels = F.lit([float(quantile) for quantile in quantiles])
     return (
-        gaps.where(F.col("gap_seconds").isNotNull())
+        gaps.where(F.col("gap").isNotNull())
         .groupBy("churn")
         .agg(
             F.count("*").alias("gap_count"),
-            F.percentile_approx("gap_seconds", levels, _FINE_ACCURACY).alias("gaps"),
+            F.percentile_approx(seconds(F.col("gap")), levels, _FINE_ACCURACY).alias("gaps"),
         )
         .select("*", F.explode(F.map_from_arrays(levels, "gaps")).alias("quantile", "gap_seconds"))
         .select("churn", "quantile", "gap_count", "gap_seconds")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from holdfast.dataset import union_tagged
 from holdfast.functions.numbers import format_metric, share_size
-from holdfast.models.boosting import Boosting
 from holdfast.models.churn import ChurnModel
 from holdfast.models.experiments import Experiment
 from holdfast.models.training import score
@@ -137,18 +136,17 @@ def _validation_scores(
     train, validation = select_subset(tagged, TRAIN), select_subset(tagged, VALIDATION)
     experiment, _ = concurrently(
         spark,
-        lambda: Experiment.prepare(train, validation, choose_encoder(spark, data_dir, encoder)),
+        lambda: Experiment.run(train, validation, choose_encoder(spark, data_dir, encoder)),
         lambda: report(log, "Labelled members", class_counts(tagged)),
     )
     inputs = {TRAIN: experiment.training.inputs, VALIDATION: experiment.holdout}
-    classifier = Boosting().fit(experiment.training)
-    scores = {subset: score(rows, classifier) for subset, rows in inputs.items()}
+    scores = {subset: score(rows, experiment.model) for subset, rows in inputs.items()}
     return materialize(union_tagged("subset", scores))
 
 
 def _holdout_ranking(spark: SparkSession, data_dir: str, encoder: TextEncoder | None) -> Ranking:
     experiment = holdout_experiment(spark, data_dir, encoder)
-    return Ranking(materialize(score(experiment.holdout, Boosting().fit(experiment.training))))
+    return Ranking(materialize(score(experiment.holdout, experiment.model)))
 
 
 def _publish(ranking: Ranking, folder: str, threshold: float, share: float) -> DataFrame:

@@ -41,6 +41,21 @@ def load_csv_dataset(
     return records.drop("line_text", "destination")
 
 
+def import_csv_dataset(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Turn the `train` and `test` CSV folders into the Parquet tables that the other jobs read.
+
+    Any unreadable value fails the job. Returns the number of rows in each table.
+    """
+    tables = {
+        prefix + name: rows
+        for dataset, prefix in DATASET_PREFIXES.items()
+        for name, rows in read_csv_dataset(spark, data_dir, dataset).tables.items()
+    }
+    writes = [partial(write_table, rows, output_dir, name) for name, rows in tables.items()]
+    sizes = [written.groupBy().count() for written in concurrently(spark, *writes)]
+    return union_tagged("table_name", dict(zip(tables, sizes)))
+
+
 def export_and_reload_dataset(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

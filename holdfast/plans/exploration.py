@@ -16,10 +16,13 @@ from holdfast.operators.effects import (
     churn_by,
     outreach_effect,
     preview,
+    stratified_outreach_effect,
 )
 from holdfast.operators.engagement import weekly_engagement
 from holdfast.operators.features import activity_summary
+from holdfast.operators.members import rows_per_member
 from holdfast.operators.screening import screen_categories
+from holdfast.plans.steps import event_tables
 from holdfast.programme import PRIORITY_CONDITIONS
 from holdfast.runtime import concurrently, output_folder
 from holdfast.sources.schemas import DATASET_PREFIXES
@@ -62,6 +65,20 @@ def outreach_effect_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFram
     return effects.drop("rate_no", "rate_yes", "correlation")
 
 
+def outreach_effect_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the outreach effect among members with equal priority diagnoses and similar activity.
+
+    Outreach is not assigned wholly at random, which biases the plain comparison of the two arms.
+    Members are similar if their numbers of visits, and of sessions, have as many binary digits.
+    """
+    labels, claims = (read_table(spark, data_dir, name) for name in ("churn_labels", "claims"))
+    events = event_tables(spark, data_dir)
+    levels = {name: F.length(F.bin(F.zeroifnull(name))) for name in events}
+    members = labels.join(rows_per_member(events), "member_id", "left").withColumns(levels)
+    strata = [*levels, *PRIORITY_CONDITIONS.values()]
+    return stratified_outreach_effect(with_code_flags(members, claims, PRIORITY_CONDITIONS), strata)
+
+
 def churn_outreach_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the shares of each outreach arm that stayed and churned."""
     return arm_proportions(read_table(spark, data_dir, "churn_labels"))

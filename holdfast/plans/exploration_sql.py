@@ -64,6 +64,27 @@ FROM churn_labels GROUP BY signup_month
 
 _CLAIMS_OF_MEMBER = "FROM claims c WHERE c.member_id = l.member_id"
 
+OUTREACH_EFFECT_ADJUSTED = _with_verdict(f"""
+WITH described AS (
+    SELECT churn, outreach,
+           (SELECT length(bin(count(*))) FROM web_visits t WHERE t.member_id = l.member_id) AS v,
+           (SELECT length(bin(count(*))) FROM app_usage t WHERE t.member_id = l.member_id) AS u,
+           (SELECT list(DISTINCT icd_code ORDER BY icd_code) {_CLAIMS_OF_MEMBER}
+            AND icd_code IN ('E11.9', 'I10', 'Z71.3')) AS codes
+    FROM churn_labels l
+), strata AS (
+    SELECT {_ARMS}, count(*) AS n, avg(churn) AS rate
+    FROM described GROUP BY v, u, codes HAVING n_no > 0 AND n_yes > 0
+)
+SELECT count(*) AS strata, CAST(coalesce(sum(n), 0) AS BIGINT) AS members,
+       sum((churn_no * n_yes - churn_yes * n_no) / n) / sum(n_no * n_yes / n) AS churn_reduction,
+       sum(churn_yes * (n_no - churn_no) / n)
+           / nullif(sum(churn_no * (n_yes - churn_yes) / n), 0) AS odds_ratio,
+       sum(churn_no - n_no * rate)
+           / nullif(sqrt(sum(n_no * n_yes * rate * (1 - rate) / (n - 1))), 0) AS z
+FROM strata
+""")
+
 PRIORITY_COHORT_CHURN = f"""
 SELECT has_diabetes, has_hypertension, has_diet_counseling, {_CHURN}
 FROM (

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.models.training import shuffled_matrix
 from holdfast.operators.basis import DIMENSIONS
-from holdfast.operators.categories import count_per_member, vocabulary_table
+from holdfast.operators.categories import (
+    CODE,
+    category_rows,
+    collect_vocabularies,
+    count_per_member,
+    vocabulary_table,
+)
 from holdfast.operators.custom import MemberCalculation, member_statistics
 from holdfast.operators.encoders import TextEncoder
 from holdfast.operators.engagement import feature_snapshots
@@ -77,7 +83,7 @@ def visit_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every timed visit its place in the member's history and the time since the last."""
-    return event_gaps(read_table(spark, data_dir, "web_visits")).union()
+    return event_gaps(read_table(spark, data_dir, "web_visits"))
 
 
 def page_visit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,13 +96,20 @@ def claim_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_per_member(read_table(spark, data_dir, "claims"), ["icd_code"], "claim_count")
 
 
+def claim_code_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every holdout claim one 0-or-1 column for each diagnosis code known from training."""
+    claimed = category_rows(claims=read_table(spark, data_dir, "claims"))
+    codes = collect_vocabularies(vocabulary_table(claimed))[CODE]
+    return read_table(spark, data_dir, "claims", "test").select("*", *codes.indicators("icd_code"))
+
+
 def feature_vocabulary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fit and save the slot and column name of every title and diagnosis code."""
     visits, claims = (read_table(spark, data_dir, name) for name in ("web_visits", "claims"))
     folder = output_folder(spark, output_dir, "vocabulary")
-    return write_table(vocabulary_table(visits, claims), folder, "vocabulary")
+    return write_table(vocabulary_table(category_rows(visits, claims)), folder, "vocabulary")
 
 
 def member_custom_statistics(

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.models.boosting import Boosting
 from holdfast.models.churn import ChurnModel
-from holdfast.models.experiments import Experiment
+from holdfast.models.experiments import Experiment, Model
+from holdfast.models.training import TrainingSet
 from holdfast.operators.encoders import TextEncoder, WordVectorEncoder
 from holdfast.sources.tables import read_dataset, read_table
 
@@ -28,11 +32,14 @@ def event_tables(
 
 
 def holdout_experiment(
-    spark: SparkSession, data_dir: str, encoder: TextEncoder | None
-) -> Experiment:
-    """Model input for all training members and all holdout members."""
+    spark: SparkSession,
+    data_dir: str,
+    encoder: TextEncoder | None,
+    learn: Callable[[TrainingSet], Model] = Boosting().fit,
+) -> Experiment[Model]:
+    """Learn from all training members, and prepare all holdout members for the model."""
     train, holdout = read_dataset(spark, data_dir), read_dataset(spark, data_dir, "test")
-    return Experiment.prepare(train, holdout, choose_encoder(spark, data_dir, encoder))
+    return Experiment.run(train, holdout, choose_encoder(spark, data_dir, encoder), learn)
 
 
 def train_and_save(

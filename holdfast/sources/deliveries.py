@@ -1,7 +1,7 @@
 """Raw CSV deliveries, one row per line, checked against the schema of their table.
 
 Spark's CSV parser repairs a badly closed quote without a word, so lines are split by pattern here.
-Every line is judged on its own, which takes no shuffle and works the same on a stream.
+Every line is checked on its own, which takes no shuffle and works the same on a stream.
 """
 
 from __future__ import annotations

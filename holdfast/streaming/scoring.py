@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.dataset import ACTIVITY_TABLES, Dataset, union_tagged
 from holdfast.models.churn import ChurnModel
 from holdfast.models.training import model_input, score
+from holdfast.operators.features import Activity
 from holdfast.operators.ranking import SCORE
 from holdfast.operators.skew import with_member
 from holdfast.operators.texts import TEXT_KEY_TYPE, distinct_texts, text_key
@@ -36,7 +37,7 @@ class MemberScores(StreamStore):
         "member_id bigint, source string, event_time timestamp, title string, icd_code string, "
         f"text_key {TEXT_KEY_TYPE}",
     )
-    _VECTORS = StoredTable("text_vectors", f"text_key {TEXT_KEY_TYPE}, vector array<double>")
+    _VECTORS = StoredTable("text_vectors", f"text_key {TEXT_KEY_TYPE}, vector array<float>")
     _SCORES = StoredTable(
         "member_scores", f"member_id bigint, rows_seen bigint, {SCORE} double", ("member_id",)
     )
@@ -58,9 +59,12 @@ class MemberScores(StreamStore):
         history = histories(self._read(self._ACTIVITY), arrived)
         visits, usage, claims = (history.map(partial(_from_source, t)) for t in ACTIVITY_TABLES)
         texts_read = visits.union().groupBy("text_key").agg(F.count("*").alias("visit_count"))
-        lookup = layout.embedding.lookup(vectors.hint("merge").join(texts_read, "text_key"))
-        features = layout.assemble(visits, usage, claims, lookup)
-        scores = score(model_input(features), self.model.classifier)
+        activity, lookup = concurrently(
+            self.spark,
+            lambda: Activity.of_splits(visits, usage, claims),
+            lambda: layout.embedding.lookup(vectors.hint("merge").join(texts_read, "text_key")),
+        )
+        scores = score(model_input(layout.assemble(activity, lookup)), self.model.classifier)
         rows_seen = F.count("*").alias("rows_seen")
         counts = history.map(lambda part: part.groupBy("member_id").agg(rows_seen)).union()
         self._upsert(self._SCORES, scores.join(counts, "member_id", "left"))

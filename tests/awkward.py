@@ -22,10 +22,10 @@ TITLES = [
     "sleep",
     " Sleep ",
     "Sleep apnea",
-    "Café",
-    "Café",
-    "～ diet",
-    "\U0001f957 DIET",
+    "Caf\N{LATIN SMALL LETTER E WITH ACUTE}",
+    "Cafe\N{COMBINING ACUTE ACCENT}",
+    "\N{FULLWIDTH TILDE} diet",
+    "\N{GREEN SALAD} DIET",
     "Plan `B` v2.0",
     "blood",
 ]
@@ -36,8 +36,9 @@ DESCRIPTIONS = [
     "pressure, and heart",
     "blood  pressure",
     "dieting, 2diet and diet2",
-    "stress_test églucoseé",
-    "ſtress İnsulin Kale",
+    "stress_test \N{MICRO SIGN}glucose\N{MICRO SIGN}",
+    "\N{LATIN SMALL LETTER LONG S}tress \N{KELVIN SIGN}ale",
+    "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}nsulin",
     'HbA1c, "good" fats\\ and \\"kale\\"',
     "exercise\nand cardio\r\nand\rstrength\n",
     '"',
