@@ -15,14 +15,12 @@ def visit_text() -> Column:
     return F.concat(F.coalesce("title", empty), F.lit(" "), F.coalesce("description", empty))
 
 
-def fingerprint(*values: Column | str) -> Column:
-    """A 128-bit stand-in for long values, so that a shuffle moves sixteen bytes instead of them.
+def fingerprint(*values: Column | str) -> list[Column]:
+    """Two 64-bit stand-ins for long values, so that a shuffle moves sixteen bytes instead of them.
 
-    Among a trillion distinct values, the chance that any two collide is about 1e-15.
+    Among a trillion distinct values, the chance that any two share both is about 1e-15.
     """
-    return F.struct(
-        F.xxhash64(F.lit(1), *values).alias("high"), F.xxhash64(F.lit(2), *values).alias("low")
-    )
+    return [F.xxhash64(F.lit(seed), *values) for seed in (1, 2)]
 
 
 def mentions(text: Column, terms: Iterable[str]) -> Column:

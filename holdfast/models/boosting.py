@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,21 +94,30 @@ def risk_reasons(
 
     A model of stumps is a sum of one step function per feature, so these shares are exact.
     """
-    steps = defaultdict(list)
-    for position, threshold, left, right in stumps(classifier):
-        value = F.col("features")[position]
-        steps[position].append(F.when(value <= threshold, left).otherwise(right))
-    effects = {position: sum(values) for position, values in steps.items()}
-    means = typical.agg(*map(F.avg, effects.values())).first()
-    candidates = [
-        F.struct(
-            (effect - mean).alias("added_log_odds"),
-            F.lit(feature_names[position]).alias("feature"),
-            F.col("features")[position].cast("double").alias("value"),
+    rules = defaultdict(list)
+    for position, *rule in stumps(classifier):
+        rules[position].append(rule)
+    used = [{"at": at, "feature": feature_names[at], "rules": rules[at]} for at in rules]
+    steps = constant(used, "array<struct<at: int, feature: string, rules: array<array<double>>>>")
+
+    def effect(step: Column) -> Column:
+        value = F.col("features")[step.at]
+        return F.aggregate(
+            step.rules, F.lit(0.0), lambda s, r: s + F.when(value <= r[0], r[1]).otherwise(r[2])
         )
-        for (position, effect), mean in zip(effects.items(), means)
-    ]
-    strongest = F.slice(F.sort_array(F.array(*candidates), asc=False), 1, count)
+
+    effects = array_to_vector(F.transform(steps, effect))
+    means = F.lit(typical.agg(Summarizer.mean(effects)).first()[0].toArray())
+    candidates = F.zip_with(
+        steps,
+        means,
+        lambda step, mean: F.struct(
+            (effect(step) - mean).alias("added_log_odds"),
+            step.feature.alias("feature"),
+            F.col("features")[step.at].cast("double").alias("value"),
+        ),
+    )
+    strongest = F.slice(F.sort_array(candidates, asc=False), 1, count)
     return (
         inputs.select("member_id", F.posexplode(strongest))
         .where(F.col("col.added_log_odds") > 0)

@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 
 from holdfast.operators.basis import DIMENSIONS, Basis
 from holdfast.operators.encoders import TextEncoder, encode, encoder_width
-from holdfast.operators.texts import TextLookup
+from holdfast.operators.texts import TEXT_KEY, TextLookup
 from holdfast.runtime import shuffle_partitions
 
-_BYTES_PER_NUMBER = 4
-
 
 def embed_texts(texts: DataFrame, encoder: TextEncoder) -> DataFrame:
     """Add the `embedding` of each `visit_text`, at the encoder's full width.
@@ -53,13 +51,18 @@ class TextEmbedding:
     def vectors(self, texts: DataFrame) -> DataFrame:
         """The final `vector` of each distinct text. Texts not yet embedded are encoded first.
 
-        Single precision is all that encoders give, and halves what is broadcast or shuffled.
+        Reduced vectors are approximations already, and single precision halves their bulk.
         """
         if "embedding" not in texts.columns:
             texts = embed_texts(texts, self.encoder)
-        vector = self.reduced().cast("array<float>").alias("vector")
-        return texts.select("text_key", "visit_count", vector)
+        vector = self.reduced().cast(self.vector_type).alias("vector")
+        return texts.select(*TEXT_KEY, "visit_count", vector)
+
+    @property
+    def vector_type(self) -> str:
+        """The SQL type of the final vectors."""
+        return "array<double>" if self.basis is None else "array<float>"
 
     def lookup(self, vectors: DataFrame) -> TextLookup:
         """Store the result of `vectors` for joining to visits."""
-        return TextLookup.of(vectors, self.width * _BYTES_PER_NUMBER)
+        return TextLookup.of(vectors, self.width * (8 if self.basis is None else 4))

@@ -71,7 +71,7 @@ class Activity:
     @classmethod
     def of(cls, dataset: Dataset) -> Activity:
         """Prepare the tables of a dataset."""
-        visits = dataset.web_visits.select("member_id", "title", "event_time", text_key())
+        visits = dataset.web_visits.select("member_id", "title", "event_time", *text_key())
         splits = [partial(split_heavy, t) for t in (visits, dataset.app_usage, dataset.claims)]
         return cls.of_splits(*concurrently(visits.sparkSession, *splits), dataset.churn_labels)
 
@@ -153,13 +153,13 @@ class FeatureLayout:
         sparse until after the joins. Only the last join adds members, so all share one stage.
         """
         pages = self.pages.count(activity.visits, "title")
+        pages = pages.toDF("member_id", "pages", *TITLE_COLUMNS)
         codes = self.codes.count(activity.claims, "icd_code")
+        profiles = reading_profiles(activity.visits, vectors, self.embedding.width)
         zeros = F.array_repeat(F.lit(0.0), self.embedding.width)
         return (
-            activity.members.join(
-                pages.toDF("member_id", "pages", *TITLE_COLUMNS).hint("merge"), "member_id", "left"
-            )
-            .join(reading_profiles(activity.visits, vectors).hint("merge"), "member_id", "left")
+            activity.members.join(pages.hint("merge"), "member_id", "left")
+            .join(profiles.hint("merge"), "member_id", "left")
             .join(codes.select("member_id", "slot_counts"), "member_id", "full")
             .select(
                 "member_id",

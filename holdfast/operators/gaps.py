@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.times import seconds
 from holdfast.operators.ordering import OrderedRows, exact_medians
 from holdfast.operators.skew import SkewSplit, split_heavy, with_member
-from holdfast.runtime import materialize, materialize_columns, shuffle_partitions
+from holdfast.runtime import materialize, shuffle_partitions
 
 GAP_STATISTICS = ("mean", "median", "min", "max", "skew", "kurt")
 
@@ -73,7 +73,7 @@ def heavy_timeline(events: DataFrame) -> DataFrame:
     ordered = OrderedRows(_times(events), ["micros"], ["member_id"], lag="micros")
     rows = _expand_instants(ordered.merged()) if ordered.has_large_tie else ordered.rows()
     seq, gap = F.col("rank").alias("seq"), (F.col("micros") - F.col("previous")).alias("gap")
-    return materialize_columns(rows.select("member_id", "micros", seq, gap))
+    return materialize(rows.select("member_id", "micros", seq, gap))
 
 
 def with_median_gap(heavy: DataFrame, by: Sequence[str] = ("member_id",)) -> DataFrame:

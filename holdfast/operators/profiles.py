@@ -1,14 +1,13 @@
 """Reading profiles: the mean and the spread of the text vectors of each member's visits.
 
 Visits are counted per member and text while they are still narrow. Vectors are attached last, and
-tasks fold rows sorted by member a batch at a time, so memory does not grow with a member's visits.
-A heavy member is folded wherever their rows lie, and the partial results are folded once more.
+tasks add up rows sorted by member a batch at a time, so memory does not grow with a member's
+visits. A heavy member is added up wherever their rows lie, and the partial results once more.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,135 +16,124 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.vectors import from_matrix, to_matrix
 from holdfast.operators.skew import SkewSplit, split_heavy
-from holdfast.operators.texts import TextLookup
+from holdfast.operators.texts import TEXT_KEY, TextLookup
 
 PROFILE_SCHEMA = (
     "member_id bigint, visit_count bigint, emb_mean array<double>, emb_std array<double>"
 )
 
-# The halves of a text's key, which hash and sort faster as columns than as one struct.
-_KEY = ("high", "low")
+# Rows are added up in blocks that stay in the processor's cache.
+_BLOCK_ROWS = 96
 
-# Rows are folded in blocks of about this many numbers, which stay in the processor's cache.
-_BLOCK_NUMBERS = 2**16
+# A variance below this fraction of the mean square is what floating point leaves of none at all.
+_NOISE = 1e-14
 
+# Gives the mean vector and the mean squared vector of each row of a batch, block by block.
+_Reader = Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]]
 
-class _Moments(NamedTuple):
-    """Summaries of sets of visits: their number, mean vector and summed squared deviations."""
 
-    members: np.ndarray
-    visits: np.ndarray
-    means: np.ndarray
-    squares: np.ndarray
-
-    def part(self, rows: slice) -> _Moments:
-        return _Moments(*(field[rows] for field in self))
-
-
-_Reader = Callable[[pa.RecordBatch], Iterator[_Moments]]
-
-
-def reading_profiles(visits: DataFrame | SkewSplit, vectors: TextLookup) -> DataFrame:
+def reading_profiles(visits: DataFrame | SkewSplit, vectors: TextLookup, width: int) -> DataFrame:
     """Per member: `visit_count`, and `emb_mean` and the sample `emb_std` of each dimension.
 
-    `visits` has `member_id` and `text_key`, and `vectors` has a `vector` for each of those texts.
-    The deviation is exactly 0 for one visit, and for visits that share one vector.
+    `visits` has `member_id` and a text key, and `vectors` has a `vector` for each of those texts.
+    The deviation is 0 for one visit, and for visits that share one vector.
     """
+    read = _vector_reader(vectors.popular, width)
 
     def readings(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("member_id", *_KEY).agg(F.count("*").alias("visits"))
-
-    def flat_key(rows: DataFrame) -> DataFrame:
-        return rows.select("*", "text_key.*").drop("text_key")
+        counted = rows.groupBy("member_id", *TEXT_KEY).agg(F.count("*").alias("visit_count"))
+        return counted if vectors.rare is None else vectors.attach(counted, popular_values=False)
 
-    split = split_heavy(visits).map(lambda rows: rows.select("member_id", "text_key"))
-    if vectors.texts and vectors.fits_broadcast:
-        read = _broadcast_reader(flat_key(vectors.table))
-        rows = split.map(flat_key).map(lambda r: readings(r.repartition("member_id")), readings)
-    else:
-        read = _read_joined
-        joined = split.map(vectors.attach).map(flat_key)
-        rows = joined.map(lambda light: light.repartition("member_id"), lambda heavy: heavy)
+    def fold_light(rows: DataFrame) -> DataFrame:
+        if vectors.rare is None:
+            return _fold(readings(rows.repartition("member_id")), read, width)
+        return _fold(readings(rows).repartition("member_id"), read, width)
 
-    def fold_twice(heavy: DataFrame) -> DataFrame:
-        return _fold(_fold(heavy, read, *_KEY).repartition("member_id"), _read_profiles)
+    def fold_heavy(rows: DataFrame) -> DataFrame:
+        partial = _fold(readings(rows), read, width)
+        return _fold(partial.repartition("member_id"), _read_profiles, width)
 
-    return rows.map(lambda light: _fold(light, read, *_KEY), fold_twice).union()
+    return split_heavy(visits).map(fold_light, fold_heavy).union()
 
 
-def _fold(rows: DataFrame, read: _Reader, *tie_break: str) -> DataFrame:
+def _fold(rows: DataFrame, read: _Reader, width: int) -> DataFrame:
     """One profile for each member of each partition."""
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished: list[_Moments] = []
+        # The last member of a batch may go on in the next one.
+        last_member, last_sums = np.zeros(0, np.int64), np.zeros((0, 2 * width + 1))
         for batch in filter(len, batches):
-            pieces = unfinished + [_combine(block) for block in read(batch)]
-            folded = _combine(_Moments(*map(np.concatenate, zip(*pieces))))
-            unfinished = [folded.part(slice(-1, None))]
-            yield _to_profiles(folded.part(slice(-1)))
-        yield from map(_to_profiles, unfinished)
-
-    return rows.sortWithinPartitions("member_id", *tie_break).mapInArrow(fold, PROFILE_SCHEMA)
-
-
-def _combine(moments: _Moments) -> _Moments:
-    """Merge adjacent summaries of one member, measuring from the first to avoid cancellation."""
-    members, first, group = np.unique(moments.members, return_index=True, return_inverse=True)
-    origins = moments.means[first]
-    offsets = moments.means - origins[group]
-    weighted = offsets * moments.visits[:, None]
-    visits = np.add.reduceat(moments.visits, first)
-    shift = np.add.reduceat(weighted, first) / visits[:, None]
-    squares = np.add.reduceat(moments.squares + weighted * offsets, first)
-    return _Moments(members, visits, origins + shift, squares - shift**2 * visits[:, None])
-
-
-def _to_profiles(moments: _Moments) -> pa.RecordBatch:
-    variances = moments.squares.clip(min=0) / np.maximum(moments.visits - 1, 1)[:, None]
+            ids = np.concatenate([last_member, batch["member_id"].to_numpy()])
+            members, owners = np.unique(ids, return_inverse=True)
+            sums = _add_up(batch, read, owners[len(last_member) :], width)
+            sums[: len(last_sums)] += last_sums
+            last_member, last_sums = members[-1:], sums[-1:]
+            yield _to_profiles(members[:-1], sums[:-1])
+        yield _to_profiles(last_member, last_sums)
+
+    order = [name for name in ("member_id", *TEXT_KEY) if name in rows.columns]
+    return rows.sortWithinPartitions(order).mapInArrow(fold, PROFILE_SCHEMA)
+
+
+def _add_up(batch: pa.RecordBatch, read: _Reader, owners: np.ndarray, width: int) -> np.ndarray:
+    """For each of the rising `owners` of the rows: visits, summed vectors and summed squares."""
+    visits = batch["visit_count"].to_numpy().astype(np.float64)
+    sums, squares = np.zeros((2, owners[-1] + 1, width))
+    for rows, (vectors, squared_vectors) in zip(_blocks(batch), read(batch)):
+        first, last = owners[rows][[0, -1]]
+        weights = (np.arange(first, last + 1)[:, None] == owners[rows]) * visits[rows]
+        sums[first : last + 1] += weights @ vectors
+        squares[first : last + 1] += weights @ squared_vectors
+    return np.column_stack([np.bincount(owners, visits), sums, squares])
+
+
+def _to_profiles(members: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+    visits = sums[:, :1]
+    means, mean_squares = np.hsplit(sums[:, 1:] / visits, 2)
+    variances = mean_squares - means**2
+    variances[variances <= _NOISE * mean_squares] = 0
     return pa.record_batch(
         {
-            "member_id": moments.members,
-            "visit_count": moments.visits,
-            "emb_mean": from_matrix(moments.means),
-            "emb_std": from_matrix(np.sqrt(variances)),
+            "member_id": members,
+            "visit_count": visits.ravel().astype(np.int64),
+            "emb_mean": from_matrix(means),
+            "emb_std": from_matrix(np.sqrt(variances * (visits / np.maximum(visits - 1, 1)))),
         }
     )
 
 
-def _read_profiles(batch: pa.RecordBatch) -> Iterator[_Moments]:
-    visits = batch["visit_count"].to_numpy()
-    squares = to_matrix(batch["emb_std"]) ** 2 * (visits - 1)[:, None]
-    yield _Moments(batch["member_id"].to_numpy(), visits, to_matrix(batch["emb_mean"]), squares)
+def _read_profiles(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    visits, means = batch["visit_count"].to_numpy()[:, None], to_matrix(batch["emb_mean"])
+    mean_squares = means**2 + to_matrix(batch["emb_std"]) ** 2 * (visits - 1) / visits
+    return ((means[rows], mean_squares[rows]) for rows in _blocks(batch))
 
 
-def _read_joined(batch: pa.RecordBatch) -> Iterator[_Moments]:
-    return _blocks(batch, to_matrix(batch["vector"]), np.arange(len(batch)))
-
-
-def _broadcast_reader(vectors: DataFrame) -> _Reader:
-    """Look vectors up inside the task, so that none is sorted or serialised per visit."""
-    table = vectors.select(*_KEY, "vector").toArrow()
+def _vector_reader(popular: DataFrame, width: int) -> _Reader:
+    """Look popular vectors up inside the task, so that none is sorted or serialised per visit."""
+    table = popular.toArrow()
     keys = _key_bytes(table)
     order = keys.argsort()
-    matrix = to_matrix(table["vector"].combine_chunks())
-    shared = vectors.sparkSession.sparkContext.broadcast((keys[order], matrix[order]))
-
-    def read(batch: pa.RecordBatch) -> Iterator[_Moments]:
-        known_keys, known_vectors = shared.value
-        return _blocks(batch, known_vectors, known_keys.searchsorted(_key_bytes(batch)))
+    matrix = table["vector"].combine_chunks().flatten().to_numpy().reshape(len(keys), width)
+    # The last line is a stand-in, for rare texts whose key sorts after all popular ones.
+    lines = np.concatenate([matrix[order], np.zeros((1, width), matrix.dtype)])
+    shared = popular.sparkSession.sparkContext.broadcast((keys[order], lines))
+
+    def read(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        popular_keys, popular_vectors = shared.value
+        positions = popular_keys.searchsorted(_key_bytes(batch))
+        joined = batch["vector"] if "vector" in batch.column_names else None
+        for rows in _blocks(batch):
+            vectors = popular_vectors[positions[rows]].astype(np.float64, copy=False)
+            if joined is not None and len(rare := joined[rows].drop_null()):
+                vectors[joined[rows].is_valid().to_numpy(zero_copy_only=False)] = to_matrix(rare)
+            yield vectors, vectors**2
 
     return read
 
 
-def _blocks(batch: pa.RecordBatch, matrix: np.ndarray, lines: np.ndarray) -> Iterator[_Moments]:
-    """The readings of a batch, whose vectors are the given lines of a matrix."""
-    members, visits = batch["member_id"].to_numpy(), batch["visits"].to_numpy()
-    size = _BLOCK_NUMBERS // (matrix.shape[1] + 1) + 1
-    for start in range(0, len(batch), size):
-        rows = slice(start, start + size)
-        vectors = matrix[lines[rows]].astype(np.float64)
-        yield _Moments(members[rows], visits[rows], vectors, np.zeros((len(vectors), 1)))
+def _blocks(batch: pa.RecordBatch) -> list[slice]:
+    return [slice(start, start + _BLOCK_ROWS) for start in range(0, len(batch), _BLOCK_ROWS)]
 
 
 def _key_bytes(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return np.column_stack([rows[half].to_numpy() for half in _KEY]).view("S16").ravel()
+    return np.column_stack([rows[half].to_numpy() for half in TEXT_KEY]).view("S16").ravel()

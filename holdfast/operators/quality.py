@@ -76,7 +76,7 @@ def _count_rows(table: DataFrame, checks: list[Column]) -> DataFrame:
     faults = [F.getbit("bits", F.lit(position)) == 1 for position in range(len(checks))]
     # A fingerprint skips nulls, but the bits tell which columns are null.
     return (
-        table.groupBy("member_id", bits.alias("bits"), fingerprint(*table.columns))
+        table.groupBy("member_id", bits.alias("bits"), *fingerprint(*table.columns))
         .agg(F.count("*").alias("copies"))
         .groupBy("member_id", "bits")
         .agg(F.sum("copies").alias("rows"), F.count("*").alias("distinct_rows"))

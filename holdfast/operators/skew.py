@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.programme import SEED
-from holdfast.runtime import shuffle_partitions
+from holdfast.runtime import materialize, shuffle_partitions
 
 # A member is heavy if their rows alone would fill an average shuffle partition, within these
 # bounds. The setting replaces that rule with a fixed number of rows.
@@ -26,6 +26,8 @@ ALWAYS_HEAVY_FROM = 5_000_000
 # Only the largest members are listed, so no other holds over 1/50,000 of a table.
 MAX_HEAVY_MEMBERS = 50_000
 
+MAX_BROADCAST_MEMBERS = 5_000_000
+
 _SAMPLED_ROWS_PER_HEAVY_MEMBER = 200
 
 Step = Callable[[DataFrame], DataFrame]
@@ -78,6 +80,14 @@ def with_member(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("member_id").isNotNull())
 
 
+def rows_of_members(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows of some distinct members. Unless those are very many, no row is shuffled."""
+    members = materialize(members)
+    if members.count() <= MAX_BROADCAST_MEMBERS:
+        return rows.join(F.broadcast(members), "member_id", "left_semi")
+    return split_heavy(rows).join(members, "left_semi").union()
+
+
 def find_heavy_members(rows: DataFrame) -> tuple[int, ...]:
     """Estimate who is heavy from a thin sample of the member column."""
     spark = rows.sparkSession

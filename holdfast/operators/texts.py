@@ -12,81 +12,75 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.numbers import sum_or_zero
 from holdfast.functions.text import fingerprint, visit_text
-from holdfast.runtime import materialize, shuffle_partitions
+from holdfast.runtime import materialize
 
-TEXT_KEY_TYPE = "struct<high: bigint, low: bigint>"
+TEXT_KEY = ["text_high", "text_low"]
 
 BROADCAST_BYTES_SETTING = "spark.holdfast.textBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 128 * 2**20
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 _BYTES_PER_KEY = 64
+_POPULARITY_LEVELS_PER_DOUBLING = 4
 
 
-def text_key() -> Column:
-    """The fingerprint of a visit's text."""
-    return fingerprint(visit_text()).alias("text_key")
+def text_key(text: Column | str | None = None) -> list[Column]:
+    """The `TEXT_KEY` columns of a text; by default, of a visit's text."""
+    halves = fingerprint(visit_text() if text is None else text)
+    return [half.alias(name) for half, name in zip(halves, TEXT_KEY)]
 
 
 def distinct_texts(visits: DataFrame, *measures: Column) -> DataFrame:
-    """Each distinct `visit_text` with its `text_key`, `visit_count` and any further aggregates."""
+    """Each distinct `visit_text` with its key, its `visit_count` and any further aggregates."""
     return (
         visits.groupBy(visit_text().alias("visit_text"))
         .agg(F.count("*").alias("visit_count"), *measures)
-        .withColumn("text_key", fingerprint("visit_text"))
+        .select("*", *text_key("visit_text"))
     )
 
 
 def text_dictionary(visits: DataFrame) -> DataFrame:
     """Each distinct text with its number of visits and of different members."""
     readers = visits.groupBy(text_key()).agg(F.count_distinct("member_id").alias("member_count"))
-    texts = distinct_texts(visits).join(readers, "text_key")
+    texts = distinct_texts(visits).join(readers, TEXT_KEY)
     return texts.select("visit_text", "visit_count", "member_count")
 
 
 @dataclass(frozen=True)
 class TextLookup:
-    """A stored table with one row per `text_key`, measured so that joins to it can be planned."""
+    """Values per text key: the most visited texts that fit in a broadcast, and any others.
 
-    table: DataFrame
-    texts: int
-    visits: int
-    value_bytes: int
+    A few texts get most of the visits, so most visits find their text without a shuffle. That
+    also leaves no hot key for the shuffle: a rare text has about as many visits as the least of
+    the many popular ones, at most.
+    """
+
+    popular: DataFrame
+    rare: DataFrame | None = None
 
     @classmethod
     def of(cls, table: DataFrame, value_bytes: int) -> TextLookup:
-        """Store a frame of `text_key`, `visit_count` and values of at most `value_bytes` a row."""
+        """Store a frame of text keys, `visit_count` and values of at most `value_bytes` a row."""
+        setting = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, None)
+        room = int(setting or DEFAULT_BROADCAST_BYTES) // (_BYTES_PER_KEY + value_bytes)
+        popularity = F.floor(F.log2("visit_count") * _POPULARITY_LEVELS_PER_DOUBLING)
         table = materialize(table)
-        texts, visits = table.agg(F.count("*"), sum_or_zero("visit_count")).first()
-        return cls(table, texts, visits, value_bytes)
-
-    @property
-    def fits_broadcast(self) -> bool:
-        """Whether every task can afford its own copy of the table."""
-        setting = self.table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, None)
-        limit = int(setting) if setting else DEFAULT_BROADCAST_BYTES
-        return self.texts * (_BYTES_PER_KEY + self.value_bytes) <= limit
-
-    def attach(self, visits: DataFrame) -> DataFrame:
-        """Give rows with a `text_key` their text's values, and the `visits` each row stands for.
-
-        Beyond the broadcast limit, equal rows are counted first, and the rows of a text are spread
-        over as many partitions as its share of the visits calls for. Fewer texts than there are
-        partitions can call for more than one, which bounds the list of them that is broadcast.
+        for level, texts in sorted(table.groupBy(popularity).count().collect(), reverse=True):
+            room -= texts
+            if room < 0:
+                parts = table.where(popularity > level), table.where(popularity <= level)
+                return cls(*[part.drop("visit_count") for part in parts])
+        return cls(table.drop("visit_count"))
+
+    def attach(self, visits: DataFrame, popular_values: bool = True) -> DataFrame:
+        """Add its text's values to every row with a text key.
+
+        A caller who looks up the popular texts itself can have those values left null.
         """
-        if self.fits_broadcast:
-            values = F.broadcast(self.table.drop("visit_count"))
-            return visits.withColumn("visits", F.lit(1).cast("long")).join(values, "text_key")
-        partition_size = max(self.visits / shuffle_partitions(visits.sparkSession), 1.0)
-        spread = self.table.withColumn("salts", F.ceil(F.col("visit_count") / partition_size))
-        popular = spread.where(F.col("salts") > 1).select("text_key", "salts")
-        salted = (
-            visits.groupBy(visits.columns)
-            .agg(F.count("*").alias("visits"))
-            .join(F.broadcast(popular), "text_key", "left")
-            .withColumn("salt", F.pmod(F.xxhash64(*visits.columns), F.coalesce("salts", F.lit(1))))
-        )
-        copies = spread.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
-        joined = salted.join(copies.hint("merge"), ["text_key", "salt"])
-        return joined.drop("salt", "salts", "visit_count")
+        popular_keys = self.popular.select(TEXT_KEY)
+        found = visits.join(F.broadcast(self.popular if popular_values else popular_keys), TEXT_KEY)
+        if self.rare is None:
+            return found
+        others = visits.join(F.broadcast(popular_keys), TEXT_KEY, "left_anti")
+        joined = others.join(self.rare.hint("merge"), TEXT_KEY)
+        return found.unionByName(joined, allowMissingColumns=True)

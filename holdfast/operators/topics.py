@@ -11,7 +11,7 @@ from holdfast.functions.numbers import sum_or_zero
 from holdfast.functions.text import mentioned_topics
 from holdfast.functions.times import utc_date
 from holdfast.operators.skew import with_member
-from holdfast.operators.texts import TextLookup, distinct_texts, text_key
+from holdfast.operators.texts import TEXT_KEY, TextLookup, distinct_texts, text_key
 from holdfast.programme import CONDITION_TERMS, TOPIC_TERMS
 
 Terms = Mapping[str, Sequence[str]]
@@ -21,16 +21,16 @@ _BYTES_PER_TOPIC = 16
 
 def topic_exposure(visits: DataFrame, terms: Terms = TOPIC_TERMS) -> DataFrame:
     """Per member and topic they read about: the matching visits, and their share of all visits."""
-    readings = _topic_lookup(visits, terms).attach(
-        with_member(visits).select("member_id", text_key())
-    )
-    on_topic = [F.when(F.array_contains("topics", topic), F.col("visits")) for topic in terms]
-    per_topic = F.map_from_arrays(F.lit(list(terms)), F.array(*map(F.sum, on_topic)))
+    keyed = with_member(visits).select("member_id", *text_key())
+    on_topic = [F.count_if(F.array_contains("topics", topic)) for topic in terms]
+    per_topic = F.map_from_arrays(F.lit(list(terms)), F.array(*on_topic))
     return (
-        readings.groupBy("member_id")
-        .agg(F.sum("visits").alias("visits"), per_topic.alias("per_topic"))
+        _topic_lookup(visits, terms)
+        .attach(keyed)
+        .groupBy("member_id")
+        .agg(F.count("*").alias("visits"), per_topic.alias("per_topic"))
         .select("member_id", "visits", F.explode("per_topic").alias("topic", "visit_count"))
-        .where(F.col("visit_count").isNotNull())
+        .where(F.col("visit_count") > 0)
         .withColumn("visit_share", F.col("visit_count") / F.col("visits"))
         .drop("visits")
     )
@@ -52,10 +52,10 @@ def reading_since_diagnosis(
     timed = with_member(visits).where(F.col("event_time").isNotNull())
     daily = (
         _topic_lookup(visits, terms)
-        .attach(timed.select("member_id", "event_time", text_key()))
+        .attach(timed.select("member_id", "event_time", *text_key()))
         .withColumn("icd_code", F.explode("topics"))
         .groupBy("member_id", "icd_code", utc_date("event_time").alias("day"))
-        .agg(F.sum("visits").alias("visits"), F.min("event_time").alias("first_visit"))
+        .agg(F.count("*").alias("visits"), F.min("event_time").alias("first_visit"))
     )
     since = F.col("day") >= F.col("first_diagnosis")
     return (
@@ -70,5 +70,5 @@ def reading_since_diagnosis(
 
 def _topic_lookup(visits: DataFrame, terms: Terms) -> TextLookup:
     topics = mentioned_topics(F.col("visit_text"), terms).alias("topics")
-    table = distinct_texts(visits).select("text_key", "visit_count", topics)
+    table = distinct_texts(visits).select(*TEXT_KEY, "visit_count", topics)
     return TextLookup.of(table, sum(_BYTES_PER_TOPIC + len(topic.encode()) for topic in terms))

@@ -17,6 +17,7 @@ from holdfast.operators.costs import (
 from holdfast.operators.ranking import SCORE, Ranking, predicted, with_rank
 from holdfast.programme import CHURN_THRESHOLD, COST_RATIO, COST_RATIOS, OUTREACH_SHARE
 from holdfast.runtime import output_folder
+from holdfast.sources.folders import claim
 from holdfast.sources.outreach_lists import write_outreach_list
 from holdfast.sources.tables import read_table
 
@@ -79,5 +80,5 @@ def calibrate_scores(
     scored = read_table(spark, data_dir, "scored_members")
     calibration = fit_calibration(scored)
     folder = output_folder(spark, output_dir, "calibration")
-    calibration.write().session(spark).overwrite().save(f"{folder}/calibration")
+    calibration.write().session(spark).overwrite().save(claim(spark, f"{folder}/calibration"))
     return calibration.transform(scored.select("member_id", SCORE))

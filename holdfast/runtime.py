@@ -68,14 +68,6 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_columns(frame: DataFrame) -> DataFrame:
-    """Like `materialize`, as Parquet: slower to write, far cheaper to read many narrow rows of."""
-    spark = frame.sparkSession
-    path = output_folder(spark, None, "interim")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a frame that has to be small, and fail rather than cut it short if it is not."""
     rows = frame.limit(limit + 1).collect()

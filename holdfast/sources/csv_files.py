@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from holdfast.dataset import Dataset
 from holdfast.runtime import concurrently
 from holdfast.sources.fields import require_field
+from holdfast.sources.folders import claim
 from holdfast.sources.schemas import DATASET_PREFIXES, DATASET_SCHEMAS
 
 # A file whose values may hold line breaks is read by one task, so files are kept small.
@@ -42,7 +43,8 @@ def csv_path(folder: str, dataset: str, table: str) -> str:
 def write_csv(frame: DataFrame, path: str, rows_per_file: int = 0) -> None:
     """Write a folder of CSV files in place of any earlier one. 0 leaves file sizes open."""
     writer = frame.withColumnsRenamed(_HEADINGS).write.mode("overwrite")
-    writer.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=rows_per_file).csv(path)
+    writer = writer.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=rows_per_file)
+    writer.csv(claim(frame.sparkSession, path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, **options: object) -> DataFrame:
@@ -80,17 +82,19 @@ def read_csv_dataset(
     `line_ending` keeps them as they are.
     """
     options = {"multiLine": multi_line, **({"lineSep": line_ending} if line_ending else {})}
-    tables = {}
-    for table, schema in DATASET_SCHEMAS.items():
-        path = csv_path(folder, dataset, table)
-        fields = {_HEADINGS.get(field.name, field.name): field for field in schema}
-        as_text = StructType([StructField(heading, StringType()) for heading in fields])
-        tables[table] = read_csv(spark, path, as_text, **options).select(
-            [
-                require_field(F.col(heading), field.dataType, f"{heading} of {path}").alias(
-                    field.name
-                )
-                for heading, field in fields.items()
-            ]
-        )
+    tables = {
+        table: _read_typed(spark, csv_path(folder, dataset, table), schema, options)
+        for table, schema in DATASET_SCHEMAS.items()
+    }
     return Dataset(**tables)
+
+
+def _read_typed(spark: SparkSession, path: str, schema: StructType, options: dict) -> DataFrame:
+    """Read text and convert it here, since Spark's reader knows only one spelling of null."""
+    headings = [_HEADINGS.get(name, name) for name in schema.names]
+    as_text = StructType([StructField(heading, StringType()) for heading in headings])
+    values = [
+        require_field(F.col(heading), field.dataType, f"{heading} of {path}").alias(field.name)
+        for heading, field in zip(headings, schema)
+    ]
+    return read_csv(spark, path, as_text, **options).select(values)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from holdfast.sources.fields import is_missing, parse_field
+from holdfast.sources.fields import null_if_missing, parse_field
 from holdfast.sources.schemas import DATASET_PREFIXES, DATASET_SCHEMAS, RECORD_SCHEMA
 from holdfast.sources.tables import write_table
 
@@ -47,10 +47,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "line_text",
         F.when(base_name.startswith(test_prefix), "test").otherwise("train").alias("dataset"),
         F.regexp_replace(base_name, rf"\A{test_prefix}|\.csv\z", "").alias("table_name"),
-        _split_fields(F.col("line_text")).alias("fields"),
+        F.transform(_split_fields(F.col("line_text")), _unquote).alias("fields"),
     )
-    fields = split.withColumns({f"{name}_text": _field_of(name) for name in RECORD_SCHEMA.names})
-    typed = fields.withColumns(
+    texts = split.withColumns({f"{name}_text": _field_of(name) for name in RECORD_SCHEMA.names})
+    typed = texts.withColumns(
         {f.name: parse_field(F.col(f"{f.name}_text"), f.dataType) for f in RECORD_SCHEMA}
     )
     accepted = F.col("status") == OK
@@ -95,30 +95,32 @@ def _split_fields(line: Column) -> Column:
     )
 
 
+def _unquote(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return null_if_missing(F.when(field.startswith('"'), inner).otherwise(field))
+
+
 def _field_of(column: str) -> Column:
-    """The unquoted text of a column; null where the line's table lacks it."""
+    """The field that holds a column; null where the line's table lacks it."""
     positions = {
         table: schema.names.index(column)
         for table, schema in DATASET_SCHEMAS.items()
         if column in schema.names
     }
-    field = F.get("fields", _lookup(positions, "table_name"))
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    return F.get("fields", _lookup(positions, "table_name"))
 
 
 def _status() -> Column:
     widths = {table: len(schema) for table, schema in DATASET_SCHEMAS.items()}
     well_formed = F.array_size("fields") == _lookup(widths, "table_name")
     readable = [
-        F.col(field.name).isNotNull() | is_missing(F.col(f"{field.name}_text"))
+        F.col(field.name).isNotNull() | F.isnull(f"{field.name}_text")
         for field in RECORD_SCHEMA
         if field.dataType != StringType()
     ]
-    return F.when(well_formed, F.when(reduce(and_, readable), OK).otherwise(BAD_VALUE)).otherwise(
-        MALFORMED
-    )
+    by_values = F.when(reduce(and_, readable), OK).otherwise(BAD_VALUE)
+    return F.when(well_formed, by_values).otherwise(MALFORMED)
 
 
 def _lookup(values: dict[str, object], key: str) -> Column:
-    return F.try_element_at(F.create_map(*[F.lit(x) for pair in values.items() for x in pair]), key)
+    return F.coalesce(*[F.when(F.col(key) == name, value) for name, value in values.items()])

@@ -20,22 +20,20 @@ _SHAPES = {
 }
 
 
-def is_missing(text: Column) -> Column:
-    """Whether a field spells a null."""
-    return text.isNull() | text.isin(*NULL_TOKENS)
+def null_if_missing(text: Column) -> Column:
+    """The text of a field, unless it spells a null."""
+    return F.when(~text.isin(*NULL_TOKENS), text)
 
 
 def parse_field(text: Column, kind: DataType) -> Column:
-    """The value of a field; null if it is missing or unreadable."""
+    """The value of a field that is not missing; null if it is unreadable."""
     if kind == StringType():
-        return F.when(~is_missing(text), text)
+        return text
     complete = F.concat(text, F.lit("Z")) if kind == TimestampType() else text
     return F.when(text.rlike(rf"\A{_SHAPES[kind]}\z"), complete.try_cast(kind))
 
 
 def require_field(text: Column, kind: DataType, name: str) -> Column:
-    """The value of a field; an unreadable one fails the job with a message that names it."""
-    if kind == StringType():
-        return parse_field(text, kind)
-    complaint = F.concat(F.lit(f"Unreadable value in {name}: "), text)
-    return F.when(~is_missing(text), F.coalesce(parse_field(text, kind), F.raise_error(complaint)))
+    """The value of any field; an unreadable one fails the job with a message that names it."""
+    complaint = F.raise_error(F.concat(F.lit(f"Unreadable value in {name}: "), text))
+    return F.when(~text.isin(*NULL_TOKENS), F.coalesce(parse_field(text, kind), complaint))

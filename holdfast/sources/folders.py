@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,21 @@ def leave_marker(spark: SparkSession, folder: str, name: str) -> None:
     files.create(path, False).close()
 
 
+def claim(spark: SparkSession, path: str) -> str:
+    """Reserve a path for an output that reruns may replace, and return it.
+
+    A marker beside the output records the claim. Whatever lies there without one belongs to
+    someone else, such as an input table, and is never overwritten.
+    """
+    folder, name = posixpath.dirname(path) or ".", posixpath.basename(path)
+    present, marker = list_folder(spark, folder), f"_{name}.output"
+    if marker not in present:
+        if name in present:
+            raise FileExistsError(f"{path} was not written by a job, so it is not replaced")
+        leave_marker(spark, folder, marker)
+    return path
+
+
 def _open(spark: SparkSession, location: str) -> tuple[Any, Any]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

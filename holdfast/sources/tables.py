@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.dataset import Dataset
+from holdfast.sources.folders import claim
 from holdfast.sources.schemas import DATASET_PREFIXES, DATASET_SCHEMAS, SCHEMAS
 
 FILES_PER_BATCH = 10_000
@@ -49,15 +50,16 @@ def write_table(
     frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Write a table in place of any earlier one of that name, and return it as stored."""
-    path = table_path(folder, name)
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
+    return _replace(frame, table_path(folder, name), partition_by, "static")
 
 
 def write_partitions(frame: DataFrame, folder: str, name: str, partition_by: str) -> DataFrame:
     """Replace the partitions that a frame has rows for, keep the others, and return the table."""
-    path = table_path(folder, name)
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(partition_by).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
+    return _replace(frame, table_path(folder, name), [partition_by], "dynamic")
+
+
+def _replace(frame: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> DataFrame:
+    spark = frame.sparkSession
+    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", mode)
+    writer.partitionBy(*partition_by).parquet(claim(spark, path))
+    return spark.read.schema(frame.schema).parquet(path).select(frame.columns)

@@ -13,7 +13,7 @@ from holdfast.dataset import Dataset, union_all
 from holdfast.functions.numbers import one_if_present, sum_or_zero
 from holdfast.operators.gaps import gap_columns, gap_features
 from holdfast.operators.members import distinct_members
-from holdfast.operators.skew import SkewSplit, split_heavy, with_member
+from holdfast.operators.skew import with_member
 from holdfast.runtime import concurrently
 from holdfast.streaming.store import BatchStore, StoredTable, StreamStore
 
@@ -22,11 +22,6 @@ _GAP_SCHEMA = ", ".join(f"{name} double" for name in _GAP_COLUMNS)
 _SESSION_TIMES = StoredTable("session_times", "member_id bigint, event_time timestamp")
 
 
-def histories(stored: DataFrame, arrived: DataFrame) -> SkewSplit:
-    """All rows, old and new, of the members for whom rows have arrived."""
-    return split_heavy(stored.unionByName(arrived)).join(distinct_members(arrived), "left_semi")
-
-
 class UsageFeatures(StreamStore):
     """Each member's session count, last session and gap features, from their app sessions."""
 
@@ -40,8 +35,7 @@ class UsageFeatures(StreamStore):
         return self._read(self._FEATURES)
 
     def _update(self, batch: DataFrame) -> None:
-        arrived = self._append(_SESSION_TIMES, with_member(batch))
-        sessions = histories(self._read(_SESSION_TIMES), arrived)
+        sessions = self._extend_histories(_SESSION_TIMES, batch)
         totals = F.count("*").alias("session_count"), F.max("event_time").alias("last_session")
         counts = sessions.map(lambda part: part.groupBy("member_id").agg(*totals)).union()
         self._upsert(self._FEATURES, counts.join(gap_features(sessions, "usage"), "member_id"))
@@ -66,7 +60,7 @@ class ActivityFeatures(BatchStore[Dataset]):
         new_titles, gaps = concurrently(
             self.spark,
             lambda: self._add_titles(batch.web_visits),
-            lambda: self._add_sessions(batch.app_usage),
+            lambda: gap_features(self._extend_histories(_SESSION_TIMES, batch.app_usage), "usage"),
         )
         additions = [
             self._read(self._FEATURES, among=distinct_members(*batch.activity.values())),
@@ -89,8 +83,3 @@ class ActivityFeatures(BatchStore[Dataset]):
         read = visits.select(pair).dropna().distinct()
         first_reads = read.join(self._read(self._TITLES_READ), pair, "left_anti")
         return self._append(self._TITLES_READ, first_reads)
-
-    def _add_sessions(self, usage: DataFrame) -> DataFrame:
-        """Record session times, and return the gap features of the members who have new ones."""
-        arrived = self._append(_SESSION_TIMES, with_member(usage))
-        return gap_features(histories(self._read(_SESSION_TIMES), arrived), "usage")

@@ -13,11 +13,12 @@ from holdfast.models.training import model_input, score
 from holdfast.operators.features import Activity
 from holdfast.operators.ranking import SCORE
 from holdfast.operators.skew import with_member
-from holdfast.operators.texts import TEXT_KEY_TYPE, distinct_texts, text_key
+from holdfast.operators.texts import TEXT_KEY, distinct_texts, text_key
 from holdfast.runtime import concurrently
-from holdfast.streaming.features import histories
 from holdfast.streaming.store import StoredTable, StreamStore
 
+_KEY_SCHEMA = ", ".join(f"{half} bigint" for half in TEXT_KEY)
+
 
 def activity_rows(activity: Dataset) -> DataFrame:
     """The three activity tables or streams as one, with each row's `source` table."""
@@ -35,9 +36,8 @@ class MemberScores(StreamStore):
     _ACTIVITY = StoredTable(
         "activity",
         "member_id bigint, source string, event_time timestamp, title string, icd_code string, "
-        f"text_key {TEXT_KEY_TYPE}",
+        + _KEY_SCHEMA,
     )
-    _VECTORS = StoredTable("text_vectors", f"text_key {TEXT_KEY_TYPE}, vector array<float>")
     _SCORES = StoredTable(
         "member_scores", f"member_id bigint, rows_seen bigint, {SCORE} double", ("member_id",)
     )
@@ -45,24 +45,25 @@ class MemberScores(StreamStore):
     def __init__(self, spark: SparkSession, folder: str, model: ChurnModel) -> None:
         super().__init__(spark, folder)
         self.model = model
+        vector_type = model.layout.embedding.vector_type
+        self._vectors = StoredTable("text_vectors", f"{_KEY_SCHEMA}, vector {vector_type}")
 
     def current(self) -> DataFrame:
         return self._read(self._SCORES)
 
     def _update(self, batch: DataFrame) -> None:
         rows, layout = with_member(batch), self.model.layout
-        arrived, vectors = concurrently(
+        history, vectors = concurrently(
             self.spark,
-            lambda: self._append(self._ACTIVITY, rows.select("*", text_key())),
+            lambda: self._extend_histories(self._ACTIVITY, rows.select("*", *text_key())),
             lambda: self._add_vectors(_from_source("web_visits", rows)),
         )
-        history = histories(self._read(self._ACTIVITY), arrived)
         visits, usage, claims = (history.map(partial(_from_source, t)) for t in ACTIVITY_TABLES)
-        texts_read = visits.union().groupBy("text_key").agg(F.count("*").alias("visit_count"))
+        texts_read = visits.union().groupBy(TEXT_KEY).agg(F.count("*").alias("visit_count"))
         activity, lookup = concurrently(
             self.spark,
             lambda: Activity.of_splits(visits, usage, claims),
-            lambda: layout.embedding.lookup(vectors.hint("merge").join(texts_read, "text_key")),
+            lambda: layout.embedding.lookup(vectors.hint("merge").join(texts_read, TEXT_KEY)),
         )
         scores = score(model_input(layout.assemble(activity, lookup)), self.model.classifier)
         rows_seen = F.count("*").alias("rows_seen")
@@ -71,9 +72,9 @@ class MemberScores(StreamStore):
 
     def _add_vectors(self, visits: DataFrame) -> DataFrame:
         """Encode and record the texts that are new, and return the vectors of all texts."""
-        known = self._read(self._VECTORS)
-        unseen = distinct_texts(visits).join(known.select("text_key"), "text_key", "left_anti")
-        added = self._append(self._VECTORS, self.model.layout.embedding.vectors(unseen))
+        known = self._read(self._vectors)
+        unseen = distinct_texts(visits).join(known.select(TEXT_KEY), TEXT_KEY, "left_anti")
+        added = self._append(self._vectors, self.model.layout.embedding.vectors(unseen))
         return known.unionByName(added)
 
 

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from holdfast.runtime import local_frame
-from holdfast.sources.folders import leave_marker, list_folder
+from holdfast.operators.skew import SkewSplit, rows_of_members, split_heavy, with_member
+from holdfast.runtime import local_frame, materialize
+from holdfast.sources.folders import claim, leave_marker, list_folder
 from holdfast.sources.tables import table_path
 
 # Every so many batches a keyed table is written whole, so a read never merges more than that.
@@ -89,6 +90,14 @@ class BatchStore(ABC, Generic[Batch]):
         self._write(table, rows.select(table.columns))
         return self._scan(table, range(self.batches, self.batches + 1)).select(table.columns)
 
+    def _extend_histories(self, table: StoredTable, rows: DataFrame) -> SkewSplit:
+        """Append members' rows, and return all their rows so far. Earlier ones are scanned once."""
+        history = arrived = self._append(table, with_member(rows))
+        if self.batches:
+            earlier = rows_of_members(self._read(table), arrived.select("member_id").distinct())
+            history = materialize(earlier).unionByName(arrived)
+        return split_heavy(history)
+
     def _upsert(
         self, table: StoredTable, rows: DataFrame, replacing: DataFrame | None = None
     ) -> None:
@@ -112,8 +121,8 @@ class BatchStore(ABC, Generic[Batch]):
         return reader.parquet(*[f"{root}/batch={batch}" for batch in batches])
 
     def _write(self, table: StoredTable, rows: DataFrame) -> None:
-        path = f"{table_path(self.folder, table.name)}/batch={self.batches}"
-        rows.write.mode("overwrite").parquet(path)
+        root = claim(self.spark, table_path(self.folder, table.name))
+        rows.write.mode("overwrite").parquet(f"{root}/batch={self.batches}")
 
 
 class StreamStore(BatchStore[DataFrame]):

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from holdfast.operators import ordering
+from holdfast.operators import ordering, skew
 from holdfast.operators.skew import HEAVY_ROWS_SETTING
 from holdfast.operators.texts import BROADCAST_BYTES_SETTING
 from holdfast.runtime import build_session
@@ -62,7 +62,8 @@ def awkward_data(tmp_path_factory):
 def large_scale_plans(spark, monkeypatch):
     """Make small data take the plans for heavy members, huge dictionaries and many slices."""
     monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", 3)
-    settings = {HEAVY_ROWS_SETTING: "12", BROADCAST_BYTES_SETTING: "0"}
+    monkeypatch.setattr(skew, "MAX_BROADCAST_MEMBERS", 3)
+    settings = {HEAVY_ROWS_SETTING: "12", BROADCAST_BYTES_SETTING: "7000"}
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield

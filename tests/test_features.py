@@ -14,6 +14,7 @@ from holdfast.operators import categories
 from holdfast.operators.basis import Basis
 from holdfast.operators.encoders import WordVectorEncoder
 from holdfast.operators.features import GAP_COLUMNS, FeatureLayout
+from holdfast.operators.texts import DEFAULT_BROADCAST_BYTES, TextLookup, distinct_texts, text_key
 from holdfast.plans import features, texts
 from holdfast.sources.tables import read_dataset
 from tests.support import collect, load, rows_of
@@ -215,3 +216,14 @@ def test_word_vectors_openly_stand_in_for_a_sentence_model(spark, small_data, mo
     assert set(result.encoder) == {"word_vectors"} and "instead of" in caplog.text
     expected = vectors_of(small_data, result.visit_text)
     np.testing.assert_allclose(np.stack(result.embedding), expected, atol=1e-12)
+
+
+@pytest.mark.parametrize("room, popular", [(0, 0), (5, 4), (8, 8)])
+def test_only_the_most_visited_texts_that_fit_are_broadcast(spark, room, popular):
+    rows = [(1, None, title, None, None) for title in "a" * 99 + "b" * 50 + "ccccccddd" + "efgh"]
+    visits = rows_of(spark, "web_visits", rows)
+    value_bytes = DEFAULT_BROADCAST_BYTES * 2 // (2 * room + 1)
+    lookup = TextLookup.of(distinct_texts(visits), value_bytes)
+    assert {row.visit_text[0] for row in lookup.popular.collect()} == set("abcdefgh"[:popular])
+    attached = lookup.attach(visits.select("title", *text_key())).collect()
+    assert len(attached) == len(rows) and all(row.visit_text == f"{row.title} " for row in attached)

@@ -77,7 +77,7 @@ def test_only_a_member_who_would_overfill_a_partition_is_heavy(spark):
 def test_a_heavy_members_events_are_spread_over_tasks(spark, distinct_times):
     time = F.timestamp_seconds(F.col("id") % distinct_times).alias("event_time")
     timeline = heavy_timeline(spark.range(200_000).select(F.lit(1).alias("member_id"), time))
-    largest = timeline.groupBy("_metadata.file_name").count().agg(F.max("count")).first()[0]
+    largest = timeline.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert largest <= 200_000 / 2.5
     assert timeline.agg(F.count_distinct("seq"), F.max("seq")).first() == (200_000, 200_000)
 

@@ -2,6 +2,7 @@
 
 import csv
 import math
+import shutil
 from datetime import date
 
 import pytest
@@ -131,6 +132,13 @@ def test_split_is_exact_and_keeps_members_whole(spark, awkward_data, tmp_path, c
         assert written.schema == schema and written.count() == trained[column].sum()
 
 
+def test_a_job_never_overwrites_what_no_job_wrote(spark, awkward_data, tmp_path):
+    folder = str(shutil.copytree(awkward_data, tmp_path / "data"))
+    with pytest.raises(FileExistsError, match="not written by a job"):
+        datasets.split_dataset(spark, folder, output_dir=folder)
+    assert all(load(folder, name).equals(load(awkward_data, name)) for name in DATASET_SCHEMAS)
+
+
 def test_the_draw_depends_on_the_seed_and_not_on_row_order(spark, medium_data):
     def subsets(dataset, seed):
         labels = MemberSplit.draw(dataset, seed=seed).tag(dataset).churn_labels
