@@ -19,7 +19,7 @@ SEGMENTS = 8
 
 # Iteration stops once no centre moves further than this. Text vectors have unit length.
 _SETTLED = 1e-3
-_MAX_ITERATIONS = 100
+_MAX_STEPS = 100
 
 
 def content_segments(profiles: DataFrame, segments: int = SEGMENTS, seed: int = SEED) -> DataFrame:
@@ -33,7 +33,7 @@ def content_segments(profiles: DataFrame, segments: int = SEGMENTS, seed: int =
     members = points.count()
     centres = means = np.zeros((0, 0))
     if members:
-        estimator = KMeans(k=segments, seed=seed, tol=_SETTLED, maxIter=_MAX_ITERATIONS)
+        estimator = KMeans(k=segments, seed=seed, tol=_SETTLED, maxIter=_MAX_STEPS, solver="row")
         model = estimator.fit(as_vectors(in_stable_order(points, members)))
         centres, means = _fill_segments(points, np.array(model.clusterCenters()), segments)
     placed = points.withColumn("place", _place(centres, means))

@@ -21,10 +21,9 @@ from holdfast.operators.ranking import SCORE
 from holdfast.programme import SEED
 from holdfast.runtime import materialize
 
-# Small inputs get a task per few thousand members, large ones a task per fifty thousand.
-_FEW_TASKS = 8
-_MIN_MEMBERS_PER_TASK = 5_000
-_MEMBERS_PER_TASK = 50_000
+# Members per task, and the most tasks of that size. Training runs every task once per tree, so
+# tasks grow along with their number.
+_TASK_SIZES = {5_000: 8, 50_000: 4_096, 500_000: math.inf}
 
 
 class OneClassError(ValueError):
@@ -57,8 +56,7 @@ def in_stable_order(members: DataFrame, count: int) -> DataFrame:
     MLlib samples by partition and position. In this layout a seed gives the same model whatever
     the files, the row order or the size of the cluster.
     """
-    few = min(_FEW_TASKS, math.ceil(count / _MIN_MEMBERS_PER_TASK))
-    tasks = max(2, few, math.ceil(count / _MEMBERS_PER_TASK))
+    tasks = max(2, *(min(math.ceil(count / size), most) for size, most in _TASK_SIZES.items()))
     return materialize(members.repartition(tasks, "member_id").sortWithinPartitions("member_id"))
 
 

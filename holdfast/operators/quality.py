@@ -1,4 +1,8 @@
-"""Data-quality checks over whole datasets, with one scan of each table."""
+"""Data-quality checks over whole datasets, with one scan of each table.
+
+Checks that look at a single row become the bits of one number, so all that is shuffled of a row is
+that number, its table, its member and its fingerprint.
+"""
 
 from __future__ import annotations
 
@@ -14,86 +18,80 @@ from holdfast.functions.times import utc_date
 from holdfast.programme import WINDOW_END, WINDOW_START
 from holdfast.runtime import local_frame
 
-_LABELS = "churn_labels"
+# The checks that look across rows or tables, in the order of `_member_failures`.
 _ACTIVITY_CHECKS = ("repeated_row", "no_label")
 _LABEL_CHECKS = ("no_activity", "in_both_datasets")
 
+_ORIGIN = ("table", "dataset", "is_label")
+
 
 def audit(
     datasets: Mapping[str, Dataset], start: date = WINDOW_START, end: date = WINDOW_END
 ) -> DataFrame:
     """The rows and the failing rows of every table, for every check that applies to it.
 
-    `datasets` maps the prefix of each dataset's table names to its tables. Checks that look at one
-    row become bits of a number, so only that, the member and the row's fingerprint are shuffled.
+    `datasets` maps the prefix of each dataset's table names to its tables.
     """
-    catalogue, checked = [], []
-    for prefix, dataset in datasets.items():
-        for name, table in dataset.tables.items():
-            row_checks = _row_checks(table, start, end)
-            names = [*(_LABEL_CHECKS if name == _LABELS else _ACTIVITY_CHECKS), *row_checks]
-            catalogue += [(prefix + name, position, check) for position, check in enumerate(names)]
-            checked.append(
-                _count_rows(table, list(row_checks.values())).withColumns(
-                    {
-                        "table_name": F.lit(prefix + name),
-                        "dataset": F.lit(prefix),
-                        "is_label": F.lit(name == _LABELS),
-                    }
-                )
-            )
-
-    rows = F.col("rows")
-    failures = F.concat(
-        _member_failures(), F.transform("faults", lambda fault: F.when(fault, rows).otherwise(0))
-    )
-    totals = (
-        union_all(checked)
-        .withColumn("failures", failures)
-        .select("table_name", rows, F.posexplode("failures").alias("position", "failed"))
-        .groupBy("table_name", "position")
-        .agg(F.sum(rows).alias("total_rows"), F.sum("failed").alias("failed_rows"))
-    )
-    schema = "table_name string, position int, check_name string"
+    catalogue, checked, most_row_checks = [], [], 0
+    for dataset, (prefix, tables) in enumerate(datasets.items()):
+        for name, rows in tables.tables.items():
+            table, is_label = len(checked), name == "churn_labels"
+            row_checks = _row_checks(rows, start, end)
+            names = [*(_LABEL_CHECKS if is_label else _ACTIVITY_CHECKS), *row_checks]
+            catalogue += [(table, i, prefix + name, check) for i, check in enumerate(names)]
+            checked.append(_condensed(rows, row_checks, (table, dataset, is_label)))
+            most_row_checks = max(most_row_checks, len(row_checks))
+
+    totals = _count_failures(union_all(checked), most_row_checks)
+    schema = "table int, position int, table_name string, check_name string"
     checks = local_frame(totals.sparkSession, catalogue, schema)
-    return checks.join(totals, ["table_name", "position"], "left").drop("position").fillna(0)
+    return checks.join(totals, ["table", "position"], "left").drop("table", "position").fillna(0)
 
 
-def _row_checks(table: DataFrame, start: date, end: date) -> dict[str, Column]:
-    checks = {f"null_{name}": F.col(name).isNull() for name in table.columns}
-    days = {"event_time": utc_date("event_time"), "diagnosis_date": F.col("diagnosis_date")}
-    for name, day in days.items():
-        if name in table.columns:
-            checks["outside_window"] = (day < F.lit(start)) | (day >= F.lit(end))
-    if "event_type" in table.columns:
+def _row_checks(rows: DataFrame, start: date, end: date) -> dict[str, Column]:
+    checks = {f"null_{name}": F.isnull(name) for name in rows.columns}
+    if {"event_time", "diagnosis_date"} & set(rows.columns):
+        day = utc_date("event_time") if "event_time" in rows.columns else F.col("diagnosis_date")
+        checks["outside_window"] = (day < F.lit(start)) | (day >= F.lit(end))
+    if "event_type" in rows.columns:
         checks["not_session"] = F.col("event_type") != "session"
     return checks
 
 
-def _count_rows(table: DataFrame, checks: list[Column]) -> DataFrame:
-    """Per member and combination of failed checks: the `rows`, and the `distinct_rows` of them."""
-    bits = sum(F.when(check, 2**position).otherwise(0) for position, check in enumerate(checks))
-    faults = [F.getbit("bits", F.lit(position)) == 1 for position in range(len(checks))]
-    # A fingerprint skips nulls, but the bits tell which columns are null.
+def _condensed(rows: DataFrame, checks: dict[str, Column], origin: tuple) -> DataFrame:
+    """Rows that are equal exactly where the given ones are: the bits tell which values are null."""
+    bits = sum(F.when(check, 2**i).otherwise(0) for i, check in enumerate(checks.values()))
+    columns = [*map(F.lit, origin), "member_id", bits, *fingerprint(*rows.columns)]
+    return rows.select(columns).toDF(*_ORIGIN, "member_id", "bits", "high", "low")
+
+
+def _count_failures(condensed: DataFrame, row_checks: int) -> DataFrame:
+    """Per table and position of a check: the rows, and those that fail it."""
+    positions = F.lit(list(range(row_checks)))
+    row_failures = F.transform(positions, lambda bit: F.getbit("bits", bit) * F.col("rows"))
     return (
-        table.groupBy("member_id", bits.alias("bits"), *fingerprint(*table.columns))
+        condensed.groupBy(condensed.columns)
         .agg(F.count("*").alias("copies"))
-        .groupBy("member_id", "bits")
+        .groupBy(*_ORIGIN, "member_id", "bits")
         .agg(F.sum("copies").alias("rows"), F.count("*").alias("distinct_rows"))
-        .select("member_id", "rows", "distinct_rows", F.array(*faults).alias("faults"))
+        .withColumn("failures", F.concat(_member_failures(), row_failures))
+        .select("table", "rows", F.posexplode_outer("failures").alias("position", "failed"))
+        .groupBy("table", "position")
+        .agg(F.sum("rows").alias("total_rows"), F.sum("failed").alias("failed_rows"))
     )
 
 
 def _member_failures() -> Column:
-    """Failing rows for `_LABEL_CHECKS` or `_ACTIVITY_CHECKS`, which look across rows or tables."""
+    """A member has a row per table and pattern of bits by now, so the window over them is small."""
     rows, is_label, member = F.col("rows"), F.col("is_label"), Window.partitionBy("member_id")
-    labelled_in = F.collect_set(F.when(is_label, F.col("dataset"))).over(member)
-    active_in = F.collect_set(F.when(~is_label, F.col("dataset"))).over(member)
+    own_dataset = F.call_function("shiftleft", F.lit(1), F.col("dataset"))
+    labelled_in = F.bit_or(F.when(is_label, own_dataset).otherwise(0)).over(member)
+    active_in = F.bit_or(F.when(is_label, 0).otherwise(own_dataset)).over(member)
 
     def rows_if(failed: Column) -> Column:
-        return F.when(F.col("member_id").isNotNull() & failed, rows).otherwise(0)
+        return F.when(F.isnotnull("member_id") & failed, rows).otherwise(0)
 
-    no_label = rows_if(~F.array_contains(labelled_in, F.col("dataset")))
-    no_activity = rows_if(~F.array_contains(active_in, F.col("dataset")))
-    of_labels = F.array(no_activity, rows_if(F.size(labelled_in) > 1))
+    no_label = rows_if(labelled_in.bitwiseAND(own_dataset) == 0)
+    no_activity = rows_if(active_in.bitwiseAND(own_dataset) == 0)
+    of_labels = F.array(no_activity, rows_if(labelled_in != own_dataset))
     return F.when(is_label, of_labels).otherwise(F.array(rows - F.col("distinct_rows"), no_label))

@@ -65,6 +65,7 @@ class TextLookup:
         room = int(setting or DEFAULT_BROADCAST_BYTES) // (_BYTES_PER_KEY + value_bytes)
         popularity = F.floor(F.log2("visit_count") * _POPULARITY_LEVELS_PER_DOUBLING)
         table = materialize(table)
+        # A 64-bit count allows only 256 levels of popularity.
         for level, texts in sorted(table.groupBy(popularity).count().collect(), reverse=True):
             room -= texts
             if room < 0:

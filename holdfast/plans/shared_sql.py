@@ -81,11 +81,12 @@ def text_vectors(texts: str) -> str:
         SELECT visit_text, lower(unnest(regexp_extract_all(visit_text, '[A-Za-z0-9]+'))) AS word
         FROM {texts}
     ), totals AS (
-        SELECT visit_text, position, count(*) AS known_words, sum(CAST(value AS DOUBLE)) AS total
+        SELECT visit_text, position, CAST(sum(uses) AS BIGINT) AS known_words,
+               sum(uses * CAST(value AS DOUBLE)) AS total
         FROM (
-            SELECT visit_text, unnest(embedding) AS value,
+            SELECT visit_text, uses, unnest(embedding) AS value,
                    generate_subscripts(embedding, 1) AS position
-            FROM words JOIN word_vectors USING (word)
+            FROM (SELECT *, count(*) AS uses FROM words GROUP BY ALL) JOIN word_vectors USING (word)
         ) GROUP BY ALL
     ), sums AS (
         SELECT visit_text, max(known_words) AS known_words, sqrt(sum(total * total)) AS norm,

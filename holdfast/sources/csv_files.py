@@ -27,6 +27,8 @@ _HEADINGS = {"event_time": "timestamp"}
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, this is the NUL character, which is then dropped from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegerType, LongType, StringType, TimestampType
@@ -9,14 +11,25 @@ from pyspark.sql.types import DataType, DateType, IntegerType, LongType, StringT
 # The spellings of a missing value.
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "null", "NULL")
 
-# What a field must look like: ids are digits, flags are 0 or 1, and times are UTC. Spark's casts
-# alone would also take signs, padding and partial dates.
-_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_SHAPES = {
+_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?"
+_ZONE = "(Z|[+-][0-9]{2}:[0-9]{2})"
+
+# What a field of a delivery must look like: ids are digits, flags are 0 or 1, and times are UTC.
+# Spark's casts alone would also take padding and partial dates.
+STRICT_SHAPES = {
     LongType(): "[0-9]+",
     IntegerType(): "[01]",
-    DateType(): _DATE,
-    TimestampType(): _DATE + r" [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?",
+    DateType(): f"(?!0000){_DATE}",
+    TimestampType(): f"(?!0000){_DATE} {_TIME}",
+}
+
+# A file may also hold any other id or year that a table can, and ISO 8601 times with a zone.
+FILE_SHAPES = {
+    **STRICT_SHAPES,
+    LongType(): "-?[0-9]+",
+    DateType(): f"([+-][0-9]*)?{_DATE}",
+    TimestampType(): f"([+-][0-9]*)?{_DATE}[ T]{_TIME}{_ZONE}?",
 }
 
 
@@ -25,15 +38,21 @@ def null_if_missing(text: Column) -> Column:
     return F.when(~text.isin(*NULL_TOKENS), text)
 
 
-def parse_field(text: Column, kind: DataType) -> Column:
+def parse_field(
+    text: Column, kind: DataType, shapes: Mapping[DataType, str] = STRICT_SHAPES
+) -> Column:
     """The value of a field that is not missing; null if it is unreadable."""
     if kind == StringType():
         return text
-    complete = F.concat(text, F.lit("Z")) if kind == TimestampType() else text
-    return F.when(text.rlike(rf"\A{_SHAPES[kind]}\z"), complete.try_cast(kind))
+    complete = text
+    if kind == TimestampType():
+        has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+        complete = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(rf"\A{shapes[kind]}\z"), complete.try_cast(kind))
 
 
 def require_field(text: Column, kind: DataType, name: str) -> Column:
-    """The value of any field; an unreadable one fails the job with a message that names it."""
+    """The value of a file's field; an unreadable one fails the job with a message that names it."""
     complaint = F.raise_error(F.concat(F.lit(f"Unreadable value in {name}: "), text))
-    return F.when(~text.isin(*NULL_TOKENS), F.coalesce(parse_field(text, kind), complaint))
+    value = parse_field(text, kind, FILE_SHAPES)
+    return F.when(~text.isin(*NULL_TOKENS), F.coalesce(value, complaint))

@@ -2,6 +2,7 @@
 
 import csv
 import math
+import random
 import shutil
 from datetime import date
 
@@ -9,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.dataset import Dataset
+from holdfast.functions.times import utc_date
 from holdfast.operators.members import MemberSplit
 from holdfast.plans import datasets, exploration, features
-from holdfast.sources.csv_files import read_csv_dataset
+from holdfast.sources.csv_files import read_csv_dataset, write_csv_dataset
 from holdfast.sources.deliveries import DESTINATIONS, parse_lines
 from holdfast.sources.schemas import DATASET_SCHEMAS
 from holdfast.sources.tables import read_dataset, write_partitions
@@ -83,10 +85,33 @@ def test_exported_files_are_ordinary_csv(spark, awkward_data, tmp_path):
     assert sorted((record[3], record[4]) for record in records) == sorted(expected)
 
 
+def test_any_value_survives_export_and_reload(spark, tmp_path):
+    # Made-up noise from the characters that CSV writers and readers treat specially.
+    pick, alphabet = random.Random(3), "\"\\,'#a \t\r\n\0\x1a\x85\u2028\ufeff\uffff"
+    noise = ["".join(pick.choices(alphabet, k=pick.randint(1, 6))) for _ in range(6_000)]
+    ids = [-(2**63), -1, 0, 2**63 - 1]
+    visits = [(pick.choice(ids), *noise[i : i + 3], None) for i in range(0, len(noise), 3)]
+    micros = F.xxhash64("url", "title") % 10**18
+    web_visits = rows_of(spark, "web_visits", visits)
+    web_visits = web_visits.withColumn("event_time", F.timestamp_micros(micros))
+    claims = web_visits.select("member_id", "url", utc_date("event_time"))
+    written = Dataset(
+        web_visits,
+        rows_of(spark, "app_usage", [(None, None, None)]),
+        claims.toDF(*DATASET_SCHEMAS["claims"].names),
+        rows_of(spark, "churn_labels", []),
+    )
+    write_csv_dataset(written, str(tmp_path))
+    for name, reloaded in read_csv_dataset(spark, str(tmp_path), line_ending="\n").tables.items():
+        assert reloaded.count() == written.tables[name].count()
+        assert reloaded.exceptAll(written.tables[name]).count() == 0
+
+
 def test_importing_files_from_other_tools(spark, tmp_path):
     folder = write_csv_files(
         tmp_path,
         web_visits=['1,/a,NA,"two\r\nlines, ""quoted""",2025-06-02 23:59:59.5'],
+        app_usage=["1,,2025-06-02T02:00:00+02:00", "1,,2025-06-02T00:00:00Z"],
         churn_labels=["1,2024-01-31,1,0", "2,N/A,0,1"],
     )
     output = str(tmp_path / "tables")
@@ -95,6 +120,8 @@ def test_importing_files_from_other_tools(spark, tmp_path):
     loaded = read_dataset(spark, output)
     visit = loaded.web_visits.select("title", "description", F.unix_micros("event_time")).first()
     assert visit == (None, 'two\nlines, "quoted"', 1_748_908_799_500_000)
+    opened = loaded.app_usage.select(F.unix_seconds("event_time")).distinct()
+    assert opened.collect() == [(1_748_822_400,)]
     assert sorted(loaded.churn_labels.collect()) == [(1, date(2024, 1, 31), 1, 0), (2, None, 0, 1)]
 
 
