@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 from holdfast.operators.basis import DIMENSIONS, Basis
 from holdfast.operators.encoders import TextEncoder, encode, encoder_width
 from holdfast.operators.texts import TEXT_KEY, TextLookup
-from holdfast.runtime import shuffle_partitions
+from holdfast.runtime import materialize, shuffle_partitions
+
+_MIN_TEXTS_PER_TASK = 1_500
 
 
 def embed_texts(texts: DataFrame, encoder: TextEncoder) -> DataFrame:
     """Add the `embedding` of each `visit_text`, at the encoder's full width.
 
-    Texts are few bytes and much work, so they are dealt out before Spark can merge them into too
-    few tasks.
+    Texts are few bytes and much work. Spark would size the tasks by bytes, so they are counted and
+    dealt out here.
     """
-    spread = texts.repartition(shuffle_partitions(texts.sparkSession), F.xxhash64("visit_text"))
+    texts = materialize(texts)
+    tasks = min(texts.count() // _MIN_TEXTS_PER_TASK + 1, shuffle_partitions(texts.sparkSession))
+    spread = texts.repartition(tasks, "visit_text")
     return spread.withColumn("embedding", encode("visit_text", encoder))
 
 

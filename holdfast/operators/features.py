@@ -49,10 +49,15 @@ def visit_summary(visits: DataFrame | SkewSplit) -> DataFrame:
 
 def activity_summary(dataset: Dataset) -> DataFrame:
     """The features that need nothing fitted, zero-filled, for every member of any table."""
+    members = distinct_members(*dataset.tables.values())
+    visits, usage = concurrently(
+        members.sparkSession,
+        lambda: visit_summary(dataset.web_visits),
+        lambda: gap_features(dataset.app_usage, "usage"),
+    )
     return (
-        distinct_members(*dataset.tables.values())
-        .join(visit_summary(dataset.web_visits).hint("merge"), "member_id", "left")
-        .join(gap_features(dataset.app_usage, "usage").hint("merge"), "member_id", "left")
+        members.join(visits.hint("merge"), "member_id", "left")
+        .join(usage.hint("merge"), "member_id", "left")
         .fillna(0)
     )
 
@@ -61,7 +66,7 @@ def activity_summary(dataset: Dataset) -> DataFrame:
 class Activity:
     """A dataset with the work done that needs nothing fitted, which can run during the fitting.
 
-    `visits` carry a `text_key`. `members` holds both sets of gap features, and any labels.
+    `visits` carry a text key. `members` holds both sets of gap features, and any labels.
     """
 
     visits: SkewSplit
@@ -80,9 +85,12 @@ class Activity:
         cls, visits: SkewSplit, usage: SkewSplit, claims: SkewSplit, labels: DataFrame | None = None
     ) -> Activity:
         """Prepare rows whose heavy members are already known."""
-        members = gap_features(visits, "visits").join(
-            gap_features(usage, "usage"), "member_id", "full"
+        visit_gaps, usage_gaps = concurrently(
+            visits.light.sparkSession,
+            lambda: gap_features(visits, "visits"),
+            lambda: gap_features(usage, "usage"),
         )
+        members = visit_gaps.join(usage_gaps, "member_id", "full")
         if labels is not None:
             members = members.join(with_member(labels), "member_id", "full")
         return cls(visits, claims, materialize(members))
@@ -130,19 +138,21 @@ class FeatureLayout:
         dimensions: int = DIMENSIONS,
     ) -> FeatureLayout:
         """Fit a layout alone."""
-        embedded = embed_texts(distinct_texts(visits), encoder)
+        texts = distinct_texts(visits)
         embedding, vocabularies = concurrently(
             visits.sparkSession,
-            lambda: TextEmbedding.fit(embedded, encoder, dimensions),
+            lambda: TextEmbedding.fit(embed_texts(texts, encoder), encoder, dimensions),
             lambda: collect_vocabularies(vocabulary_table(category_rows(visits, claims))),
         )
         return cls(vocabularies[PAGE], vocabularies[CODE], embedding)
 
     def transform(self, dataset: Dataset) -> DataFrame:
         """The feature table of any dataset. A member's row depends on their own rows alone."""
-        texts = self.embedding.vectors(distinct_texts(dataset.web_visits))
+        texts = distinct_texts(dataset.web_visits)
         activity, vectors = concurrently(
-            texts.sparkSession, lambda: Activity.of(dataset), lambda: self.embedding.lookup(texts)
+            texts.sparkSession,
+            lambda: Activity.of(dataset),
+            lambda: self.embedding.lookup(self.embedding.vectors(texts)),
         )
         return self.assemble(activity, vectors)
 

@@ -9,6 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from holdfast.operators import ordering
 from holdfast.operators.ordering import SLICE, OrderedRows, exact_medians, plan_slices
 from holdfast.runtime import local_frame
 
@@ -43,6 +44,13 @@ def test_ranks_and_sums_do_not_depend_on_the_partitioning(spark, grouped_rows, p
     assert sorted(ordered.at([0, 1, 200]).collect()) == [r for r in expected if r[4] in (1, 200)]
 
 
+def test_thousands_of_slices_give_the_right_ranks(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_SLICE_ROWS", 25)
+    ordered = OrderedRows(spark.range(55_000), [-F.col("id")])
+    picked = ordered.at([1, 30_000, 55_000]).select("rank", "id")
+    assert sorted(picked.collect()) == [(1, 54_999), (30_000, 25_000), (55_000, 0)]
+
+
 def test_text_keys_follow_code_point_order_with_nulls_first(spark):
     texts = [None, "", " ", '"', "Z", "\\", "a", "a\n", "\N{FULLWIDTH TILDE}", "\N{GREEN SALAD}"]
     frame = local_frame(spark, zip(reversed(texts)), "text string")
