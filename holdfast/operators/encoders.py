@@ -80,13 +80,25 @@ class WordVectorEncoder:
         return counts
 
 
-def sentence_encoder(name_or_path: str = DEFAULT_SENTENCE_MODEL) -> TextEncoder:
-    """A pretrained sentence model. It needs the optional `sentence-transformers` package."""
-    try:
-        from sentence_transformers import SentenceTransformer
-    except ImportError as error:
-        raise ImportError("Install holdfast[sentence-model] to use a sentence model") from error
-    return SentenceTransformer(name_or_path, device="cpu")
+class SentenceEncoder:
+    """A pretrained sentence model, by name or path. It needs `sentence-transformers`.
+
+    The weights are loaded once, here, and travel to the executors with the job.
+    """
+
+    def __init__(self, name: str = DEFAULT_SENTENCE_MODEL) -> None:
+        try:
+            from sentence_transformers import SentenceTransformer
+        except ImportError as error:
+            raise ImportError(
+                "Install holdfast[sentence-model], or supply word vectors or an encoder"
+            ) from error
+        self.name = name
+        self._model = SentenceTransformer(name, device="cpu")
+
+    def encode(self, texts: list[str]) -> np.ndarray:
+        """A matrix with one row per text."""
+        return self._model.encode(texts)
 
 
 def encoder_width(encoder: TextEncoder) -> int:

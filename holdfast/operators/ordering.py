@@ -47,32 +47,42 @@ class _Span(NamedTuple):
 class Slices:
     """Consecutive ranges of a sort key. Slice `i` ends with cut `i`, and the last has no end.
 
-    `has_large_tie` tells whether the rows of a single key would fill half a slice or more.
+    The cuts are keys written as JSON. `has_large_tie` tells whether the rows of a single key would
+    fill half a slice or more.
     """
 
     key: Column
-    cuts: Column
-    count: int
+    key_type: StructType
+    cuts: Sequence[str]
     has_large_tie: bool
 
+    @property
+    def count(self) -> int:
+        """The number of slices."""
+        return len(self.cuts) + 1
+
     def assign(self, frame: DataFrame) -> DataFrame:
-        """Add each row's `SLICE`, by a binary search unrolled so that it stays in generated code.
+        """Add each row's `SLICE`, by a binary search that finds one bit of it per step.
 
         Select slices with `between` beforehand. A filter on the new column would be pushed down
-        through the steps, and grow threefold with each.
+        through the steps, and double in size with each.
         """
-        frame, below = frame.withColumn(SLICE, F.lit(0)), F.col(SLICE)
-        for power in reversed(range(max(self.count - 1, 1).bit_length())):
-            is_beyond = F.get(self.cuts, below + (2**power - 1)) < self.key
-            frame = frame.withColumn(SLICE, F.when(is_beyond, below + 2**power).otherwise(below))
+        frame, found = frame.withColumn(SLICE, F.lit(0)), F.col(SLICE)
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            candidates = ",".join(self.cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            cut = F.get(F.from_json(F.lit(f"[{candidates}]"), ArrayType(self.key_type)), found)
+            frame = frame.withColumn(SLICE, 2 * found + F.when(cut < self.key, 1).otherwise(0))
         return frame
 
     def between(self, first: int, last: int) -> Column:
         """Whether a row lies in one of the slices from `first` to `last`."""
-        after_start = F.get(self.cuts, first - 1) < self.key if first > 0 else F.lit(True)
-        before_end = self.key <= F.get(self.cuts, last) if last < self.count - 1 else F.lit(True)
+        after_start = self._cut(first - 1) < self.key if first > 0 else F.lit(True)
+        before_end = self.key <= self._cut(last) if last < len(self.cuts) else F.lit(True)
         return after_start & before_end
 
+    def _cut(self, index: int) -> Column:
+        return F.from_json(F.lit(self.cuts[index]), self.key_type)
+
 
 def plan_slices(frame: DataFrame, order: Sequence[Column | str]) -> Slices:
     """Cut the ascending order of a frame into slices of similar size. Equal keys stay together."""
@@ -91,10 +101,8 @@ def plan_slices(frame: DataFrame, order: Sequence[Column | str]) -> Slices:
         .collect()
     )
     picked = [sample[len(sample) * i // wanted][0] for i in range(1, wanted) if sample]
-    distinct = list(dict.fromkeys(picked))
-    cuts = F.from_json(F.lit(f"[{','.join(distinct)}]"), ArrayType(keys.schema["key"].dataType))
-    largest_tie = max(Counter(sample).values(), default=0)
-    return Slices(key, cuts, len(distinct) + 1, 2 * largest_tie >= _SAMPLED_KEYS_PER_SLICE)
+    has_large_tie = 2 * max(Counter(sample).values(), default=0) >= _SAMPLED_KEYS_PER_SLICE
+    return Slices(key, keys.schema["key"].dataType, list(dict.fromkeys(picked)), has_large_tie)
 
 
 class OrderedRows:

@@ -27,6 +27,8 @@ SESSION_SETTINGS = {
     # Training, the holdout and every batch of a stream run the same few hundred generated classes.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Partitioned outputs have few partitions, so tasks can write them without sorting their rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 def list_folder(spark: SparkSession, folder: str) -> set[str]:
-    """The names in a folder; none if it does not exist yet."""
+    """The names in a folder, or that of a single file; none if the path does not exist."""
     files, path = _open(spark, folder)
     if not files.exists(path):
         return set()

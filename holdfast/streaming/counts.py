@@ -82,7 +82,8 @@ class DailyEngagement(StreamStore):
         seen = self._read(self._SEEN)
         if not self.batches:
             return seen
-        listed = [row.event_date for row in days.limit(_MAX_PRUNING_DAYS + 1).collect()]
+        listed = days.select(F.unix_date("event_date")).limit(_MAX_PRUNING_DAYS + 1).collect()
         if len(listed) > _MAX_PRUNING_DAYS:
             return seen
-        return seen.where(F.col("event_date").isin(listed))
+        dates = [F.date_from_unix_date(F.lit(day)) for (day,) in listed]
+        return seen.where(F.col("event_date").isin(dates))

@@ -1,7 +1,9 @@
 """The session and the data that the tests share."""
 
 import os
+import sys
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -10,6 +12,7 @@ from holdfast.operators.skew import HEAVY_ROWS_SETTING
 from holdfast.operators.texts import BROADCAST_BYTES_SETTING
 from holdfast.runtime import build_session
 from tests.awkward import write_awkward_tables
+from tests.support import LengthEncoder
 
 
 @pytest.fixture(scope="session")
@@ -58,6 +61,13 @@ def awkward_data(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture
+def sentence_model(monkeypatch):
+    """A made-up stand-in for the optional sentence model package."""
+    package = SimpleNamespace(SentenceTransformer=lambda name, device: LengthEncoder())
+    monkeypatch.setitem(sys.modules, "sentence_transformers", package)
+
+
 @pytest.fixture
 def large_scale_plans(spark, monkeypatch):
     """Make small data take the plans for heavy members, huge dictionaries and many slices."""

@@ -1,6 +1,7 @@
 """Building inputs, running SQL statements and comparing results."""
 
 import inspect
+import sys
 from pathlib import Path
 
 import duckdb
@@ -9,12 +10,22 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from holdfast.runtime import local_frame
 from holdfast.sources.schemas import SCHEMAS
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+class LengthEncoder:
+    """Encodes a text as its length and a 1."""
+
+    def encode(self, texts):
+        return np.array([[len(text), 1.0] for text in texts])
+
 
 def rows_of(spark, table, rows):
     """A frame with the schema of an input table."""

@@ -17,14 +17,7 @@ from holdfast.operators.features import GAP_COLUMNS, FeatureLayout
 from holdfast.operators.texts import DEFAULT_BROADCAST_BYTES, TextLookup, distinct_texts, text_key
 from holdfast.plans import features, texts
 from holdfast.sources.tables import read_dataset
-from tests.support import collect, load, rows_of
-
-
-class LengthEncoder:
-    """Two numbers per text, made up for the tests."""
-
-    def __init__(self):
-        self.encode = lambda texts: np.array([[len(text), 1.0] for text in texts])
+from tests.support import LengthEncoder, collect, load, rows_of
 
 
 def text_of(visits):
@@ -203,9 +196,7 @@ def test_word_vectors_ignore_case_order_and_punctuation():
     np.testing.assert_allclose(vectors, [[0.6, 0.8], [0.6, 0.8], [0, 0], [0, 0]])
 
 
-def test_a_sentence_model_is_used_where_its_package_is_installed(spark, awkward_data, monkeypatch):
-    package = SimpleNamespace(SentenceTransformer=lambda name, device: LengthEncoder())
-    monkeypatch.setitem(sys.modules, "sentence_transformers", package)
+def test_a_sentence_model_is_used_where_it_is_installed(spark, awkward_data, sentence_model):
     rows = texts.embed_with_sentence_model(spark, awkward_data, "a-model").collect()
     assert all(row[1:] == ("a-model", [len(row.visit_text), 1]) for row in rows)
 

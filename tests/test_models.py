@@ -19,11 +19,10 @@ from holdfast.models.training import OneClassError, TrainingSet, score
 from holdfast.models.tuning import Search
 from holdfast.operators.ranking import SCORE
 from holdfast.plans import campaigns, modelling, texts
-from holdfast.plans.steps import holdout_experiment
+from holdfast.plans.steps import choose_encoder, holdout_experiment
 from holdfast.runtime import local_frame
 from holdfast.sources.tables import read_dataset
-from tests.support import assert_same_rows, collect, load, pairwise_auc
-from tests.test_features import LengthEncoder
+from tests.support import LengthEncoder, assert_same_rows, collect, load, pairwise_auc
 
 
 def logistic(log_odds):
@@ -156,6 +155,15 @@ def test_a_model_with_a_callers_encoder_needs_it_again(spark, awkward_data, tmp_
     assert_same_rows(loaded.score(dataset), model.score(dataset))
 
 
+def test_data_without_word_vectors_gets_the_sentence_model_also_after_saving(
+    spark, awkward_data, tmp_path, sentence_model
+):
+    encoder = choose_encoder(spark, str(tmp_path), None)
+    model = ChurnModel.train(read_dataset(spark, awkward_data), encoder, Boosting(trees=1))
+    model.save(spark, str(tmp_path))
+    assert ChurnModel.load(spark, str(tmp_path)).layout.embedding.encoder.name == encoder.name
+
+
 def test_the_rules_reproduce_the_scores(spark, medium_data, experiment, holdout_scores, tmp_path):
     rules = collect(modelling.train_boosted_stumps(spark, medium_data, str(tmp_path)), "tree")
     assert rules.tree.tolist() == list(range(1, 51))

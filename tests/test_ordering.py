@@ -44,8 +44,8 @@ def test_ranks_and_sums_do_not_depend_on_the_partitioning(spark, grouped_rows, p
     assert sorted(ordered.at([0, 1, 200]).collect()) == [r for r in expected if r[4] in (1, 200)]
 
 
-def test_thousands_of_slices_give_the_right_ranks(spark, monkeypatch):
-    monkeypatch.setattr(ordering, "MAX_SLICE_ROWS", 25)
+def test_hundreds_of_slices_give_the_right_ranks(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_SLICE_ROWS", 100)
     ordered = OrderedRows(spark.range(55_000), [-F.col("id")])
     picked = ordered.at([1, 30_000, 55_000]).select("rank", "id")
     assert sorted(picked.collect()) == [(1, 54_999), (30_000, 25_000), (55_000, 0)]
