@@ -24,22 +24,18 @@ class MemberCalculation:
     that may be empty, and returns the results by name.
 
     A heavy member's times do not belong in one task. `calculate_heavy` gets the events of all such
-    members as a frame, and returns `member_id` with the same results.
+    members as a frame, and returns `member_id` with the same results. Without it, a job that meets
+    a heavy member fails, unless `gather_heavy` accepts that one task holds all of their times.
     """
 
     results: str
     calculate: Callable[[np.ndarray], Mapping[str, object]]
     calculate_heavy: Callable[[DataFrame], DataFrame] | None = None
+    gather_heavy: bool = False
 
 
-def member_statistics(
-    events: DataFrame, calculation: MemberCalculation, gather_heavy: bool = False
-) -> DataFrame:
-    """Run a calculation for every member with an event, and spread its results into columns.
-
-    If there are heavy members and the calculation has no form for them, this fails, unless
-    `gather_heavy` accepts that one task holds all the times of each.
-    """
+def member_statistics(events: DataFrame, calculation: MemberCalculation) -> DataFrame:
+    """Run a calculation for every member with an event, and spread its results into columns."""
     results = StructType.fromDDL(calculation.results)
     result_type, calculate = to_arrow_type(results), calculation.calculate
 
@@ -59,7 +55,7 @@ def member_statistics(
         )
 
     split = split_heavy(events.select("member_id", "event_time"))
-    if split.heavy_members and not (calculation.calculate_heavy or gather_heavy):
+    if split.heavy_members and not (calculation.calculate_heavy or calculation.gather_heavy):
         raise ValueError(
             f"Members such as {split.heavy_members[0]} have too many events for one task: "
             "give the calculation a calculate_heavy form, or set gather_heavy"

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.numbers import sum_or_zero
 from holdfast.programme import SEED
 from holdfast.runtime import materialize, shuffle_partitions
 
@@ -26,8 +27,9 @@ ALWAYS_HEAVY_FROM = 5_000_000
 # Only the largest members are listed, so no other holds over 1/50,000 of a table.
 MAX_HEAVY_MEMBERS = 50_000
 
-MAX_BROADCAST_MEMBERS = 5_000_000
+MAX_BROADCAST_KEY_BYTES = 128 * 2**20
 
+_OVERHEAD_BYTES_PER_KEY = 24
 _SAMPLED_ROWS_PER_HEAVY_MEMBER = 200
 
 Step = Callable[[DataFrame], DataFrame]
@@ -80,12 +82,15 @@ def with_member(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("member_id").isNotNull())
 
 
-def rows_of_members(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """The rows of some distinct members. Unless those are very many, no row is shuffled."""
-    members = materialize(members)
-    if members.count() <= MAX_BROADCAST_MEMBERS:
-        return rows.join(F.broadcast(members), "member_id", "left_semi")
-    return split_heavy(rows).join(members, "left_semi").union()
+def rows_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of some keys. If the keys fit in a broadcast, no row is shuffled."""
+    keys = materialize(keys.distinct())
+    size = sum_or_zero(F.octet_length(F.concat_ws("", *keys.columns)) + _OVERHEAD_BYTES_PER_KEY)
+    if keys.agg(size).first()[0] <= MAX_BROADCAST_KEY_BYTES:
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    if keys.columns == ["member_id"]:
+        return split_heavy(rows).join(keys, "left_semi").union()
+    return rows.join(keys, keys.columns, "left_semi")
 
 
 def find_heavy_members(rows: DataFrame) -> tuple[int, ...]:

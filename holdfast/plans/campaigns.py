@@ -35,7 +35,8 @@ def validation_run(
 ) -> DataFrame:
     """Train on 90% of the active members, then score and rank both subsets.
 
-    Class counts, ROC AUC and class reports go to the log; no output file is written.
+    Class counts, ROC AUC and class reports go to the log; no output file is written. To have the
+    metrics as a table, pass the result to `metrics_table` with `by=["subset"]`.
     """
     scored = _validation_scores(spark, data_dir, seed, encoder)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.models.training import shuffled_matrix
@@ -125,11 +127,16 @@ def member_tenure_recency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_feature_snapshots(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: str | None = None
 ) -> DataFrame:
-    """Backfill features as they stood at the end of each week, in one partition per `as_of`."""
+    """Backfill features as they stood at the end of each week, in one partition per `as_of`.
+
+    Given one Monday as YYYY-MM-DD, it replaces that snapshot and leaves the others as they are.
+    """
     folder = output_folder(spark, output_dir, "snapshots")
     snapshots = feature_snapshots(read_dataset(spark, data_dir, labels=False))
+    if as_of:
+        snapshots = snapshots.where(snapshots.as_of == date.fromisoformat(as_of))
     return write_partitions(snapshots, folder, "feature_snapshots", "as_of")
 
 

@@ -96,7 +96,8 @@ class CurrentLabels(StreamStore):
         return self._read(_TABLES[QUARANTINE])
 
     def _update(self, batch: DataFrame) -> None:
-        unseen = batch.join(self._read(self._TAKEN), self._TAKEN.columns, "left_anti")
+        taken = self._read(self._TAKEN, among=batch.select("file_name"))
+        unseen = batch.join(taken, taken.columns, "left_anti")
         lacks_member = (F.col("status") == OK) & F.isnull("member_id")
         records = materialize(
             parse_lines(unseen)
@@ -113,7 +114,7 @@ class CurrentLabels(StreamStore):
 
     def _merged(self, records: DataFrame) -> DataFrame:
         key = list(self._LABELS.key)
-        stored = self._read(self._LABELS, among=records.select(key).distinct())
+        stored = self._read(self._LABELS, among=records.select(key))
         arrived = records.withColumn("versions", F.lit(1)).select(self._LABELS.columns)
         latest = F.max(F.struct("file_name", "line_no", "signup_date", "churn", "outreach"))
         return (

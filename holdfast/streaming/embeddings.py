@@ -32,8 +32,9 @@ class TextVectorStore(StreamStore):
         return texts.select("visit_text", "first_load", "visit_count", "embedding")
 
     def _update(self, batch: DataFrame) -> None:
-        known = self._read(self._COUNTS).toDF("visit_text", "earlier")
-        texts = materialize(distinct_texts(batch).join(known, "visit_text", "left"))
+        arrived = materialize(distinct_texts(batch))
+        known = self._read(self._COUNTS, among=arrived.select("visit_text"))
+        texts = materialize(arrived.join(known.toDF("visit_text", "earlier"), "visit_text", "left"))
         unseen = texts.where(F.isnull("earlier")).withColumn("first_load", F.lit(self.batches + 1))
         counts = texts.withColumn("visit_count", F.col("visit_count") + F.zeroifnull("earlier"))
         concurrently(

@@ -57,13 +57,14 @@ class ActivityFeatures(BatchStore[Dataset]):
         return self._read(self._FEATURES)
 
     def _update(self, batch: Dataset) -> None:
-        new_titles, gaps = concurrently(
+        stored, new_titles, gaps = concurrently(
             self.spark,
+            lambda: self._read(self._FEATURES, among=distinct_members(*batch.activity.values())),
             lambda: self._add_titles(batch.web_visits),
             lambda: gap_features(self._extend_histories(_SESSION_TIMES, batch.app_usage), "usage"),
         )
         additions = [
-            self._read(self._FEATURES, among=distinct_members(*batch.activity.values())),
+            stored,
             batch.web_visits.select("member_id", one_if_present("title").alias("title_count")),
             new_titles.select("member_id", one_if_present("title").alias("title_nunique")),
             batch.claims.select("member_id", one_if_present("icd_code").alias("claim_count")),
@@ -81,5 +82,5 @@ class ActivityFeatures(BatchStore[Dataset]):
         """Record the titles that members read for the first time, and return them."""
         pair = self._TITLES_READ.columns
         read = visits.select(pair).dropna().distinct()
-        first_reads = read.join(self._read(self._TITLES_READ), pair, "left_anti")
-        return self._append(self._TITLES_READ, first_reads)
+        earlier = self._read(self._TITLES_READ, among=visits.select("member_id"))
+        return self._append(self._TITLES_READ, read.join(earlier, pair, "left_anti"))

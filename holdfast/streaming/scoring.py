@@ -13,8 +13,8 @@ from holdfast.models.training import model_input, score
 from holdfast.operators.features import Activity
 from holdfast.operators.ranking import SCORE
 from holdfast.operators.skew import with_member
-from holdfast.operators.texts import TEXT_KEY, distinct_texts, text_key
-from holdfast.runtime import concurrently
+from holdfast.operators.texts import TEXT_KEY, TextLookup, distinct_texts, text_key
+from holdfast.runtime import concurrently, materialize
 from holdfast.streaming.store import StoredTable, StreamStore
 
 _KEY_SCHEMA = ", ".join(f"{half} bigint" for half in TEXT_KEY)
@@ -53,17 +53,16 @@ class MemberScores(StreamStore):
 
     def _update(self, batch: DataFrame) -> None:
         rows, layout = with_member(batch), self.model.layout
-        history, vectors = concurrently(
+        history, new_vectors = concurrently(
             self.spark,
             lambda: self._extend_histories(self._ACTIVITY, rows.select("*", *text_key())),
             lambda: self._add_vectors(_from_source("web_visits", rows)),
         )
         visits, usage, claims = (history.map(partial(_from_source, t)) for t in ACTIVITY_TABLES)
-        texts_read = visits.union().groupBy(TEXT_KEY).agg(F.count("*").alias("visit_count"))
         activity, lookup = concurrently(
             self.spark,
             lambda: Activity.of_splits(visits, usage, claims),
-            lambda: layout.embedding.lookup(vectors.hint("merge").join(texts_read, TEXT_KEY)),
+            lambda: self._lookup(visits.union(), new_vectors),
         )
         scores = score(model_input(layout.assemble(activity, lookup)), self.model.classifier)
         rows_seen = F.count("*").alias("rows_seen")
@@ -71,11 +70,17 @@ class MemberScores(StreamStore):
         self._upsert(self._SCORES, scores.join(counts, "member_id", "left"))
 
     def _add_vectors(self, visits: DataFrame) -> DataFrame:
-        """Encode and record the texts that are new, and return the vectors of all texts."""
-        known = self._read(self._vectors)
-        unseen = distinct_texts(visits).join(known.select(TEXT_KEY), TEXT_KEY, "left_anti")
-        added = self._append(self._vectors, self.model.layout.embedding.vectors(unseen))
-        return known.unionByName(added)
+        """Encode and record the texts that are new, and return their vectors."""
+        texts = materialize(distinct_texts(visits))
+        known = self._read(self._vectors, among=texts.select(TEXT_KEY))
+        unseen = texts.join(known, TEXT_KEY, "left_anti")
+        return self._append(self._vectors, self.model.layout.embedding.vectors(unseen))
+
+    def _lookup(self, visits: DataFrame, new_vectors: DataFrame) -> TextLookup:
+        """The vectors, old and new, of the texts of some visits."""
+        read = materialize(visits.groupBy(TEXT_KEY).agg(F.count("*").alias("visit_count")))
+        vectors = self._read(self._vectors, among=read.select(TEXT_KEY)).unionByName(new_vectors)
+        return self.model.layout.embedding.lookup(vectors.hint("merge").join(read, TEXT_KEY))
 
 
 def _from_source(table: str, rows: DataFrame) -> DataFrame:

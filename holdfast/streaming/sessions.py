@@ -33,7 +33,7 @@ class VisitSessions(StreamStore):
         return self._read(self._SESSIONS)
 
     def _update(self, batch: DataFrame) -> None:
-        stored = self._read(self._SESSIONS, among=batch.select("member_id").distinct())
+        stored = self._read(self._SESSIONS, among=batch.select("member_id"))
         stored = stored.withColumn("stored_start", F.col("session_start"))
         sessions = merge_sessions(
             union_all([stored, session_pieces(batch)]),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from holdfast.operators.skew import SkewSplit, rows_of_members, split_heavy, with_member
+from holdfast.operators.skew import SkewSplit, rows_matching, split_heavy, with_member
 from holdfast.runtime import local_frame, materialize
 from holdfast.sources.folders import claim, leave_marker, list_folder
 from holdfast.sources.tables import table_path
@@ -75,12 +75,15 @@ class BatchStore(ABC, Generic[Batch]):
         return True
 
     def _read(self, table: StoredTable, among: DataFrame | None = None) -> DataFrame:
-        """A table as of the last applied batch; with `among`, only the rows that match it."""
+        """A table as of the last applied batch; with `among`, only the rows that match it.
+
+        Matching comes first, so that what a batch shuffles grows with the batch, not the table.
+        """
         last_snapshot = max(self.batches - 1, 0) // SNAPSHOT_INTERVAL * SNAPSHOT_INTERVAL
         batches = range(last_snapshot if table.key else 0, self.batches)
         rows = self._scan(table, batches)
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
+        if batches and among is not None:
+            rows = rows_matching(rows, among)
         if table.key and len(batches) > 1:
             rows = _latest(rows, table.key)
         return rows.select(table.columns)
@@ -94,7 +97,7 @@ class BatchStore(ABC, Generic[Batch]):
         """Append members' rows, and return all their rows so far. Earlier ones are scanned once."""
         history = arrived = self._append(table, with_member(rows))
         if self.batches:
-            earlier = rows_of_members(self._read(table), arrived.select("member_id").distinct())
+            earlier = self._read(table, among=arrived.select("member_id"))
             history = materialize(earlier).unionByName(arrived)
         return split_heavy(history)
 

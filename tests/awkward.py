@@ -47,6 +47,7 @@ DESCRIPTIONS = [
 CODES = [None, "", "E11.9", "e11.9", "E11_9", " I10", "I10", "Z71.3", "NULL"]
 WORDS = ["sleep", "apnea", "diet", "heart", "blood", "pressure", "kale", "fiber", "hba1c", "caf"]
 
+# Made-up CSV fields by kind. The first of each is sound, and many others are broken on purpose.
 CSV_FIELDS = {
     "id": ["7", "007", '"8"', "NA", "", "9223372036854775807", "9223372036854775808", "-1", " 7"],
     "text": ["a", '"a,b"', '"say ""hi"""', 'in"side', '"NULL"', '""', '"open', '"a"b', " NA"],

@@ -17,10 +17,10 @@ from tests.support import LengthEncoder
 
 @pytest.fixture(scope="session")
 def spark():
-    """A local session in a time zone far from UTC, which no result may depend on."""
+    """A local session that retries tasks, in a time zone that no result may depend on."""
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.sql.shuffle.partitions": "8",
@@ -72,7 +72,7 @@ def sentence_model(monkeypatch):
 def large_scale_plans(spark, monkeypatch):
     """Make small data take the plans for heavy members, huge dictionaries and many slices."""
     monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", 3)
-    monkeypatch.setattr(skew, "MAX_BROADCAST_MEMBERS", 3)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEY_BYTES", 100)
     settings = {HEAVY_ROWS_SETTING: "12", BROADCAST_BYTES_SETTING: "7000"}
     for name, value in settings.items():
         spark.conf.set(name, value)

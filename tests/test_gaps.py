@@ -1,5 +1,6 @@
 """Gap statistics against hand-worked values and pandas, and the handling of heavy members."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 import numpy as np
@@ -104,4 +105,4 @@ def test_a_heavy_member_is_gathered_only_on_request(spark, large_scale_plans):
     usage = sessions(spark, {1: range(0, 3601, 60)})
     with pytest.raises(ValueError, match="too many events"):
         member_statistics(usage, SPAN)
-    assert member_statistics(usage, SPAN, gather_heavy=True).first()[:3] == (1, 61, 1.0)
+    assert member_statistics(usage, replace(SPAN, gather_heavy=True)).first()[:3] == (1, 61, 1.0)

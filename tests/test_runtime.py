@@ -4,10 +4,12 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from holdfast import cli
 from holdfast.plans import evaluation, exploration, features, outreach, texts
 from holdfast.runtime import collect_bounded, concurrently, shared_folder
+from tests.support import LengthEncoder, assert_same_rows
 
 
 def session_stub(master, setting):
@@ -46,6 +48,23 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
         concurrently(spark, spark.range(5).count, lambda: 1 / 0)
 
 
+def test_results_survive_failed_tasks_and_the_loss_of_cached_blocks(spark, awkward_data):
+    steady = LengthEncoder()
+
+    def encode_on_retry(batch):
+        task = TaskContext.get()
+        if task and task.attemptNumber() == 0:
+            raise OSError("made to fail by the test")
+        return steady.encode(batch)
+
+    expected = features.training_matrix(spark, awkward_data, encoder=steady).toArrow()
+    flaky = SimpleNamespace(encode=encode_on_retry)
+    matrix = features.training_matrix(spark, awkward_data, encoder=flaky)
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_same_rows(matrix, expected)
+
+
 def test_the_command_line_runs_a_job_with_options(spark, small_data, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     result = tmp_path / "result"

@@ -130,6 +130,7 @@ def test_a_missing_file_fails_at_once(spark, tmp_path):
         read_csv_dataset(spark, str(tmp_path))
 
 
+# Made-up claim lines, each broken on purpose.
 @pytest.mark.parametrize(
     "line, complaint",
     [
@@ -186,6 +187,12 @@ def test_one_snapshot_can_be_replaced_alone(spark, awkward_data, tmp_path):
     after = write_partitions(corrected, str(tmp_path), "feature_snapshots", "as_of")
     assert_same_rows(after, before.where(~is_chosen).union(corrected))
 
+    other_week = tmp_path / "feature_snapshots.parquet" / "as_of=2025-06-23"
+    files = set(other_week.iterdir())
+    rebuilt = features.weekly_feature_snapshots(spark, awkward_data, str(tmp_path), "2025-06-16")
+    assert_same_rows(rebuilt, before)
+    assert set(other_week.iterdir()) == files
+
 
 def test_the_exploration_job_delivers_its_side_tables(spark, awkward_data, tmp_path):
     exploration.outreach_effect_report(spark, awkward_data, str(tmp_path))
