@@ -50,13 +50,15 @@ def as_vectors(inputs: DataFrame) -> DataFrame:
     return inputs.withColumn("features", array_to_vector(F.col("features")))
 
 
-def in_stable_order(members: DataFrame, count: int) -> DataFrame:
+def in_stable_order(members: DataFrame, count: int, fits: int = 1) -> DataFrame:
     """Store one row per member in a layout that depends on the members alone.
 
     MLlib samples by partition and position. In this layout a seed gives the same model whatever
-    the files, the row order or the size of the cluster.
+    the files, the row order or the size of the cluster. Several `fits` that are to run side by side
+    share the tasks.
     """
-    tasks = max(2, *(min(math.ceil(count / size), most) for size, most in _TASK_SIZES.items()))
+    wanted = max(min(count / size, most / fits) for size, most in _TASK_SIZES.items())
+    tasks = max(math.ceil(wanted), 2)
     return materialize(members.repartition(tasks, "member_id").sortWithinPartitions("member_id"))
 
 
@@ -92,10 +94,11 @@ class TrainingSet:
         classes = _count_classes(stored)
         return cls(in_stable_order(stored, sum(classes)), *classes)
 
-    def where(self, condition: Column) -> TrainingSet:
-        """Some of the members, with class weights of their own."""
+    def where(self, condition: Column, fits: int = 1) -> TrainingSet:
+        """Some of the members with class weights of their own, for one of several `fits`."""
         part = self.inputs.where(condition)
-        return TrainingSet(part, *_count_classes(part))
+        classes = _count_classes(part)
+        return TrainingSet(in_stable_order(part, sum(classes), fits), *classes)
 
     def rows(self) -> DataFrame:
         """The rows to fit an MLlib estimator on."""

@@ -35,7 +35,7 @@ class UpliftModel:
         members = TrainingSet.of(_tamed(labelled_inputs))
 
         def fit_arm(outreach: int) -> LogisticRegressionModel:
-            arm = members.where(F.col("outreach") == outreach)
+            arm = members.where(F.col("outreach") == outreach, fits=2)
             penalty = max(_PRIOR_MEMBERS / (arm.churners + arm.stayers), _LEAST_PENALTY)
             return LogisticRegression(labelCol="churn", regParam=penalty, tol=1e-4).fit(arm.rows())
 
