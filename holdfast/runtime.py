@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 12
+MAX_MODEL_BYTES = 1 << 30
 MAX_REPORT_ROWS = 1_000
 
 SESSION_SETTINGS = {
@@ -96,6 +97,26 @@ def constant(value: Any, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), kind)
 
 
+def once_per_worker(spark: SparkSession, build: Callable[[], Any]) -> Callable[[], Any]:
+    """Broadcast a factory, and return a function that gives tasks what it builds.
+
+    The factory and the data it holds reach an executor once, and each Python worker calls it once,
+    however many tasks it serves.
+    """
+    recipe = cloudpickle.dumps(build)
+    if len(recipe) > MAX_MODEL_BYTES:
+        raise ValueError(f"A model of {len(recipe):,} bytes is too large to broadcast")
+    shared = spark.sparkContext.broadcast({"recipe": recipe})
+
+    def built() -> Any:
+        state = shared.value
+        if "built" not in state:
+            state["built"] = cloudpickle.loads(state["recipe"])()
+        return state["built"]
+
+    return built
+
+
 def report(log: logging.Logger, title: str, summary: DataFrame) -> None:
     """Log a small summary table, one line per row."""
     rows = collect_bounded(summary, MAX_REPORT_ROWS, f"rows in the report '{title}'")
