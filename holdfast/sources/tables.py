@@ -62,4 +62,5 @@ def _replace(frame: DataFrame, path: str, partition_by: Sequence[str], mode: str
     spark = frame.sparkSession
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", mode)
     writer.partitionBy(*partition_by).parquet(claim(spark, path))
-    return spark.read.schema(frame.schema).parquet(path).select(frame.columns)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    return stored.select(frame.columns) if partition_by else stored
