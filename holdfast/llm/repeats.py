@@ -82,8 +82,9 @@ def _cleaned(documents: DataFrame, min_bytes: int, whole_characters: bool) -> Da
         columns = [pa.array(removed, _SPANS), pa.array(kept, pa.binary())]
         return pa.StructArray.from_arrays(columns, ["removed", "kept"])
 
-    joined = placed.join(by_document, "key", "left")
-    return joined.select("doc", cut_out("doc", "runs").alias("result"))
+    # Marked so that a caller's filter on the result does not make Spark run it a second time.
+    result = cut_out.asNondeterministic()("doc", "runs")
+    return placed.join(by_document, "key", "left").select("doc", result.alias("result"))
 
 
 def _spans(runs: pa.StructArray, length: int) -> list[tuple[int, int]]:
