@@ -15,6 +15,8 @@ DEFAULT_BROADCAST_KEYS = 1_000_000
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 8 << 20
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def keyed(documents: DataFrame) -> DataFrame:
     """Each row as a struct `doc`, beside a unique `key` that sorts like `doc_id`.
@@ -40,6 +42,17 @@ def joinable_keys(stored: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= limit else keys
 
 
+def settle(frame: DataFrame) -> DataFrame:
+    """Store a frame, and have Spark free the shuffles behind it at once rather than eventually."""
+    conf = frame.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP_SETTING)
+    conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return materialize(frame.select("*"))
+    finally:
+        conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def bound_batches(spark: SparkSession) -> None:
     """Hand Python workers a few megabytes of text at a time, unless the session says otherwise."""
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:

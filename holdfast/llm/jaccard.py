@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.components import connected_components
-from holdfast.llm.corpus import bound_batches, joinable_keys, keyed
+from holdfast.llm.corpus import bound_batches, joinable_keys, keyed, settle
 from holdfast.llm.shingles import DEFAULT_SHINGLE_WORDS, shingle_hashes, shingle_sets
 from holdfast.llm.signatures import prefix_signatures
 from holdfast.runtime import materialize
@@ -140,7 +140,7 @@ def _contenders(texts: DataFrame, sets: DataFrame, words: int, percent: int) ->
     )
     most_shared = F.col("n_shingles") - F.coalesce("own", F.lit(0))
     contenders = sets.join(own, "key", "left").where(_can_link(most_shared, percent))
-    return materialize(contenders.select("key", "copies"))
+    return settle(contenders.select("key", "copies"))
 
 
 def _probes(
@@ -180,8 +180,8 @@ def _signed(shingled: DataFrame, percent: int) -> DataFrame:
     postings = shingled.select(
         "key", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("shingle")
     )
-    frequencies = materialize(postings.groupBy("shingle").count().where(F.col("count") > 1))
-    return materialize(
+    frequencies = settle(postings.groupBy("shingle").count().where(F.col("count") > 1))
+    return settle(
         postings.join(frequencies, "shingle")
         .groupBy("key", "n_shingles")
         .agg(F.collect_list(F.struct("count", "shingle")).alias("shared"))
