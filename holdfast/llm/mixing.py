@@ -124,8 +124,9 @@ class Mixture:
             "shard long, position long, stream long, epoch long, block long, room long",
         )
         n_words = F.least("n_words", F.col("room") - F.col("offset"))
-        spans = slots.join(self._packed(), ["stream", "block"]).withColumn("n_words", n_words)
-        return spans.where(F.col("n_words") > 0).drop("stream", "room")
+        # Spark would size the slots by the few shards they come from, and broadcast them.
+        spans = slots.hint("merge").join(self._packed(), ["stream", "block"])
+        return spans.withColumn("n_words", n_words).where(F.col("n_words") > 0).drop("stream", "room")
 
     def _packed(self) -> DataFrame:
         """The spans of every block. Running totals are kept in lanes, so no source is one task."""
