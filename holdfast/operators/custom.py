@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,15 +23,14 @@ class MemberCalculation:
     gets one member's non-null times, repeats included, as a sorted `datetime64[us]` array in UTC
     that may be empty, and returns the results by name.
 
-    A heavy member's times do not belong in one task. `calculate_heavy` gets the events of all such
-    members as a frame, and returns `member_id` with the same results. Without it, a job that meets
-    a heavy member fails, unless `gather_heavy` accepts that one task holds all of their times.
+    A heavy member's times are sorted and packed by many tasks, and then handed to `calculate` in
+    one, which needs about 24 bytes per event. To spread that work as well, give `calculate_heavy`:
+    it gets the events of all such members as a frame, and returns `member_id` with the same results.
     """
 
     results: str
     calculate: Callable[[np.ndarray], Mapping[str, object]]
     calculate_heavy: Callable[[DataFrame], DataFrame] | None = None
-    gather_heavy: bool = False
 
 
 def member_statistics(events: DataFrame, calculation: MemberCalculation) -> DataFrame:
@@ -54,10 +53,29 @@ def member_statistics(events: DataFrame, calculation: MemberCalculation) -> Data
             .select("member_id", "results.*")
         )
 
-    split = split_heavy(events.select("member_id", "event_time"))
-    if split.heavy_members and not (calculation.calculate_heavy or calculation.gather_heavy):
-        raise ValueError(
-            f"Members such as {split.heavy_members[0]} have too many events for one task: "
-            "give the calculation a calculate_heavy form, or set gather_heavy"
+    def of_chunks(chunks: pa.Table) -> pa.Table:
+        times = np.concatenate([np.frombuffer(c.as_buffer(), "M8[us]") for c in chunks["times"]])
+        times.sort(kind="stable")
+        found = pa.array([calculate(times)], result_type)
+        return pa.table({"member_id": chunks["member_id"][:1], "results": found})
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        return (
+            rows.select("member_id", F.unix_micros("event_time").alias("micros"))
+            .mapInArrow(_packed_times, "member_id bigint, times binary")
+            .groupBy("member_id")
+            .applyInArrow(of_chunks, StructType().add("member_id", "long").add("results", results))
+            .select("member_id", "results.*")
         )
-    return split.map(in_python, calculation.calculate_heavy).union()
+
+    split = split_heavy(events.select("member_id", "event_time"))
+    return split.map(in_python, calculation.calculate_heavy or gathered).union()
+
+
+def _packed_times(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each member's sorted times within a batch, at eight bytes each."""
+    for batch in batches:
+        members = pa.table(batch).group_by("member_id").aggregate([("micros", "list")])
+        times = [np.sort(own.values.drop_null()).tobytes() for own in members["micros_list"]]
+        ids = members["member_id"].combine_chunks().cast(pa.int64())
+        yield pa.record_batch({"member_id": ids, "times": pa.array(times, pa.binary())})

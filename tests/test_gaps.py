@@ -1,6 +1,5 @@
 """Gap statistics against hand-worked values and pandas, and the handling of heavy members."""
 
-from dataclasses import replace
 from datetime import timedelta
 
 import numpy as np
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.operators import gaps
 from holdfast.operators.custom import MemberCalculation, member_statistics
 from holdfast.operators.gaps import event_gaps, gap_features, heavy_timeline
-from holdfast.operators.skew import find_heavy_members, split_heavy
+from holdfast.operators.skew import HEAVY_ROWS_SETTING, find_heavy_members, split_heavy
 from tests.awkward import START
 from tests.support import collect, rows_of
 
@@ -101,8 +100,17 @@ def test_a_callers_calculation_sees_sorted_times_and_names_its_results(spark):
     ]
 
 
-def test_a_heavy_member_is_gathered_only_on_request(spark, large_scale_plans):
-    usage = sessions(spark, {1: range(0, 3601, 60)})
-    with pytest.raises(ValueError, match="too many events"):
-        member_statistics(usage, SPAN)
-    assert member_statistics(usage, replace(SPAN, gather_heavy=True)).first()[:3] == (1, 61, 1.0)
+@pytest.mark.parametrize("heavy_rows, partitions", [(None, 8), (None, 3), (10**9, 8)])
+def test_any_calculation_runs_for_a_member_with_a_million_events(spark, heavy_rows, partitions):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    if heavy_rows:
+        session.conf.set(HEAVY_ROWS_SETTING, heavy_rows)
+    usage = session.range(1_000_002).selectExpr(
+        "id div 1000001 AS member_id", "timestamp_seconds(-36 * nullif(id, 7)) AS event_time"
+    )
+    assert find_heavy_members(usage) == (() if heavy_rows else (0,))
+    assert sorted(member_statistics(usage, SPAN).collect()) == [
+        (0, 1_000_000, 10_000.0, "datetime64[us]"),
+        (1, 1, 0.0, "datetime64[us]"),
+    ]
