@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,15 +42,23 @@ def load_csv_dataset(
     return records.drop("line_text", "destination")
 
 
-def import_csv_dataset(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+def import_csv_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    one_line_tables: Sequence[str] = ("app_usage", "claims", "churn_labels"),
+) -> DataFrame:
     """Turn the `train` and `test` CSV folders into the Parquet tables that the other jobs read.
 
-    Any unreadable value fails the job. Returns the number of rows in each table.
+    Large files of `one_line_tables` are read in parallel; name `web_visits` too if none of its
+    values holds a line break. Any unreadable value fails the job.
+
+    Returns the number of rows in each table.
     """
     tables = {
         prefix + name: rows
         for dataset, prefix in DATASET_PREFIXES.items()
-        for name, rows in read_csv_dataset(spark, data_dir, dataset).tables.items()
+        for name, rows in read_csv_dataset(spark, data_dir, dataset, one_line_tables).tables.items()
     }
     writes = [partial(write_table, rows, output_dir, name) for name, rows in tables.items()]
     sizes = [written.groupBy().count() for written in concurrently(spark, *writes)]
@@ -100,13 +109,14 @@ def split_dataset(
     """Split the four training tables by member into a training and a validation subset.
 
     One scan writes both copies of a table, as `subset=train` and `subset=validation`. Returns each
-    member's subset and row counts as written, and logs the class counts.
+    member's subset and row counts as written. The `class_counts` are written and logged.
     """
     folder = output_folder(spark, output_dir, "split")
     dataset = read_dataset(spark, data_dir)
     tagged = MemberSplit.draw(dataset, share, seed).tag(dataset).tables
     writes = [partial(write_table, rows, folder, name, ["subset"]) for name, rows in tagged.items()]
     written = concurrently(spark, *writes)
-    report(log, "Labelled members", class_counts(Dataset(*written)))
+    classes = write_table(class_counts(Dataset(*written)), folder, "class_counts")
+    report(log, "Labelled members", classes)
     names = ("visit_rows", "usage_rows", "claim_rows", "label_rows")
     return rows_per_member(dict(zip(names, written)), by=("subset",))

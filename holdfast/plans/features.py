@@ -24,9 +24,9 @@ from holdfast.operators.habits import HABITS
 from holdfast.operators.imputation import impute_mean_gaps
 from holdfast.operators.members import distinct_members, tenure_and_recency
 from holdfast.plans.steps import choose_encoder, event_tables
-from holdfast.programme import SEED
+from holdfast.programme import SEED, SNAPSHOT_DAYS
 from holdfast.runtime import output_folder
-from holdfast.sources.tables import read_dataset, read_table, write_partitions, write_table
+from holdfast.sources.tables import read_dataset, read_table, write_day, write_table
 
 
 def member_features(
@@ -133,11 +133,14 @@ def weekly_feature_snapshots(
 
     Given one Monday as YYYY-MM-DD, it replaces that snapshot and leaves the others as they are.
     """
+    day = date.fromisoformat(as_of) if as_of else None
+    if day and day not in SNAPSHOT_DAYS:
+        raise ValueError(f"A snapshot is of a Monday from {SNAPSHOT_DAYS[0]} to {SNAPSHOT_DAYS[-1]}")
     folder = output_folder(spark, output_dir, "snapshots")
     snapshots = feature_snapshots(read_dataset(spark, data_dir, labels=False))
-    if as_of:
-        snapshots = snapshots.where(snapshots.as_of == date.fromisoformat(as_of))
-    return write_partitions(snapshots, folder, "feature_snapshots", "as_of")
+    if day:
+        return write_day(snapshots, folder, "feature_snapshots", "as_of", day)
+    return write_table(snapshots, folder, "feature_snapshots", ["as_of"])
 
 
 def imputed_gap_features(spark: SparkSession, data_dir: str) -> DataFrame:

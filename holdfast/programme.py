@@ -6,6 +6,7 @@ from datetime import date, timedelta
 WINDOW_START = date(2025, 6, 2)
 WINDOW_WEEKS = 8
 WINDOW_END = WINDOW_START + timedelta(weeks=WINDOW_WEEKS)
+SNAPSHOT_DAYS = tuple(WINDOW_START + timedelta(weeks=week + 1) for week in range(WINDOW_WEEKS))
 
 # The ICD-10 codes that care pathways put first, and the condition each one stands for.
 PRIORITY_CONDITIONS = {

@@ -65,7 +65,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     """The folder that the caller chose for a job's outputs, or a new one in the shared folder."""
-    return chosen or f"{shared_folder(spark)}/holdfast/{job}-{uuid.uuid4().hex}"
+    if chosen:
+        return chosen
+    folder = f"{shared_folder(spark)}/holdfast/{job}-{uuid.uuid4().hex}"
+    logging.getLogger(__name__).warning("No output folder was given, so outputs go to %s", folder)
+    return folder
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ A dataset lies in `train/<table>.csv` or `test/test_<table>.csv`, each a file or
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -73,21 +74,23 @@ def read_csv_dataset(
     spark: SparkSession,
     folder: str,
     dataset: str = "train",
-    multi_line: bool = True,
+    one_line_tables: Collection[str] = (),
     line_ending: str | None = None,
 ) -> Dataset:
     """Load the 'train' or the 'test' dataset from the CSV folder layout.
 
     A missing file fails at once; a wrong header or an unreadable value fails when it is read.
-    If no value holds a line break, turn `multi_line` off so that Spark can split large files.
+    Spark splits the large files of `one_line_tables`, in which no value holds a line break. Any
+    other file is read by one task, since only a reader from the start knows where a record ends.
     Line endings are detected, at the price of normalising those inside values; naming the
     `line_ending` keeps them as they are.
     """
-    options = {"multiLine": multi_line, **({"lineSep": line_ending} if line_ending else {})}
-    tables = {
-        table: _read_typed(spark, csv_path(folder, dataset, table), schema, options)
-        for table, schema in DATASET_SCHEMAS.items()
-    }
+    if unknown := set(one_line_tables) - set(DATASET_SCHEMAS):
+        raise ValueError(f"A dataset has no table {min(unknown)}")
+    ending, tables = {"lineSep": line_ending} if line_ending else {}, {}
+    for table, schema in DATASET_SCHEMAS.items():
+        options = {"multiLine": table not in one_line_tables, **ending}
+        tables[table] = _read_typed(spark, csv_path(folder, dataset, table), schema, options)
     return Dataset(**tables)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,17 +51,16 @@ def write_table(
     frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Write a table in place of any earlier one of that name, and return it as stored."""
-    return _replace(frame, table_path(folder, name), partition_by, "static")
-
-
-def write_partitions(frame: DataFrame, folder: str, name: str, partition_by: str) -> DataFrame:
-    """Replace the partitions that a frame has rows for, keep the others, and return the table."""
-    return _replace(frame, table_path(folder, name), [partition_by], "dynamic")
+    path = claim(frame.sparkSession, table_path(folder, name))
+    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(path)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return stored.select(frame.columns) if partition_by else stored
 
 
-def _replace(frame: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> DataFrame:
-    spark = frame.sparkSession
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", mode)
-    writer.partitionBy(*partition_by).parquet(claim(spark, path))
-    stored = spark.read.schema(frame.schema).parquet(path)
-    return stored.select(frame.columns) if partition_by else stored
+def write_day(frame: DataFrame, folder: str, name: str, column: str, day: date) -> DataFrame:
+    """Replace one day's partition by a frame's rows of that day, if any, and return the table."""
+    path = claim(frame.sparkSession, table_path(folder, name))
+    rows = frame.where(frame[column] == day).drop(column)
+    rows.write.mode("overwrite").parquet(f"{path}/{column}={day}")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)

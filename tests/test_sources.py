@@ -16,7 +16,7 @@ from holdfast.plans import datasets, exploration, features
 from holdfast.sources.csv_files import read_csv_dataset, write_csv_dataset
 from holdfast.sources.deliveries import DESTINATIONS, parse_lines
 from holdfast.sources.schemas import DATASET_SCHEMAS
-from holdfast.sources.tables import read_dataset, write_partitions
+from holdfast.sources.tables import read_dataset, write_day, write_table
 from tests.support import assert_same_rows, collect, load, rows_of
 
 HEADERS = {
@@ -184,7 +184,7 @@ def test_one_snapshot_can_be_replaced_alone(spark, awkward_data, tmp_path):
     before = features.weekly_feature_snapshots(spark, awkward_data, str(tmp_path)).checkpoint()
     is_chosen = F.col("as_of") == F.lit(date(2025, 6, 16))
     corrected = before.where(is_chosen & (F.col("member_id") == 1))
-    after = write_partitions(corrected, str(tmp_path), "feature_snapshots", "as_of")
+    after = write_day(corrected, str(tmp_path), "feature_snapshots", "as_of", date(2025, 6, 16))
     assert_same_rows(after, before.where(~is_chosen).union(corrected))
 
     other_week = tmp_path / "feature_snapshots.parquet" / "as_of=2025-06-23"
@@ -194,6 +194,32 @@ def test_one_snapshot_can_be_replaced_alone(spark, awkward_data, tmp_path):
     assert set(other_week.iterdir()) == files
 
 
+@pytest.mark.parametrize("as_of", [None, "2025-06-09"])
+def test_a_snapshot_that_has_become_empty_is_replaced_too(spark, awkward_data, tmp_path, as_of):
+    data, output, first_week = f"{tmp_path}/data", f"{tmp_path}/output", "as_of = '2025-06-09'"
+    assert features.weekly_feature_snapshots(spark, awkward_data, output).where(first_week).count()
+    for name, rows in read_dataset(spark, awkward_data).activity.items():
+        write_table(rows.limit(0), data, name)
+    assert features.weekly_feature_snapshots(spark, data, output, as_of).where(first_week).isEmpty()
+    with pytest.raises(ValueError, match="Monday"):
+        features.weekly_feature_snapshots(spark, data, output, "2025-06-10")
+
+
+def test_a_large_file_without_line_breaks_is_imported_by_several_tasks(spark, small_data, tmp_path):
+    for dataset, prefix in {"train": "", "test": "test_"}.items():
+        (tmp_path / dataset).mkdir()
+        for name in DATASET_SCHEMAS:
+            rows = load(small_data, prefix + name).rename(columns={"event_time": "timestamp"})
+            rows = rows.replace("[\r\n]", " ", regex=True)
+            rows.to_csv(tmp_path / dataset / f"{prefix}{name}.csv", index=False)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    datasets.import_csv_dataset(session, str(tmp_path), f"{tmp_path}/out", tuple(DATASET_SCHEMAS))
+    assert len(list(tmp_path.glob("out/web_visits.parquet/*.parquet"))) > 3
+    imported, original = (load(folder, "web_visits") for folder in (f"{tmp_path}/out", small_data))
+    assert imported.member_id.equals(original.member_id)
+
+
 def test_the_exploration_job_delivers_its_side_tables(spark, awkward_data, tmp_path):
     exploration.outreach_effect_report(spark, awkward_data, str(tmp_path))
     assert len(load(tmp_path, "claims_preview")) == len(load(tmp_path, "labels_preview")) == 5
