@@ -65,15 +65,18 @@ class SkewSplit:
         return self.light if self.heavy is None else self.light.unionByName(self.heavy)
 
 
-def split_heavy(rows: DataFrame | SkewSplit) -> SkewSplit:
-    """Divide the rows that have a member by that member's volume. A split passes through."""
+def split_heavy(rows: DataFrame | SkewSplit, costly: bool = False) -> SkewSplit:
+    """Divide the rows that have a member by that member's volume. A split passes through.
+
+    Rows that are `costly` to compute are stored if there are two parts to read them.
+    """
     if isinstance(rows, SkewSplit):
         return rows
     rows = with_member(rows)
     members = find_heavy_members(rows)
     if not members:
         return SkewSplit(rows)
-    is_heavy = F.col("member_id").isin(*members)
+    rows, is_heavy = materialize(rows) if costly else rows, F.col("member_id").isin(*members)
     return SkewSplit(rows.where(~is_heavy), rows.where(is_heavy), members)
 
 
@@ -83,8 +86,7 @@ def with_member(rows: DataFrame) -> DataFrame:
 
 
 def rows_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that have one of some keys. If the keys fit in a broadcast, no row is shuffled."""
-    keys = materialize(keys.distinct())
+    """The rows with one of some stored, distinct keys. If those fit a broadcast, none moves."""
     size = sum_or_zero(F.octet_length(F.concat_ws("", *keys.columns)) + _OVERHEAD_BYTES_PER_KEY)
     if keys.agg(size).first()[0] <= MAX_BROADCAST_KEY_BYTES:
         return rows.join(F.broadcast(keys), keys.columns, "left_semi")

@@ -15,7 +15,13 @@ from holdfast.operators.encoders import TextEncoder
 from holdfast.plans.steps import choose_encoder, train_and_save
 from holdfast.runtime import output_folder
 from holdfast.sources.schemas import DATASET_PREFIXES
-from holdfast.sources.tables import FILES_PER_BATCH, read_dataset, read_table, stream_table
+from holdfast.sources.tables import (
+    ALL_FILES,
+    FILES_PER_BATCH,
+    read_dataset,
+    read_table,
+    stream_table,
+)
 from holdfast.streaming.counts import DailyEngagement, MemberCounts, engagement_rows
 from holdfast.streaming.deliveries import CsvIngest, CurrentLabels
 from holdfast.streaming.embeddings import TextVectorStore
@@ -121,11 +127,15 @@ def incremental_text_embeddings(
     output_dir: str | None = None,
     encoder: TextEncoder | None = None,
 ) -> DataFrame:
-    """Load the training and then the holdout visits into a store that encodes each text once."""
+    """Load the training and then the holdout visits into a store that encodes each text once.
+
+    A load is all files of a table that the store has not seen.
+    """
     folder = output_folder(spark, output_dir, "vectors")
     store = TextVectorStore(spark, folder, choose_encoder(spark, data_dir, encoder))
     for dataset in DATASET_PREFIXES:
-        store.apply(dataset, read_table(spark, data_dir, "web_visits", dataset))
+        visits = stream_table(spark, data_dir, "web_visits", ALL_FILES, dataset)
+        store.follow(visits, feed=dataset).awaitTermination()
     return store.current()
 
 

@@ -12,6 +12,7 @@ from holdfast.sources.folders import claim
 from holdfast.sources.schemas import DATASET_PREFIXES, DATASET_SCHEMAS, SCHEMAS
 
 FILES_PER_BATCH = 10_000
+ALL_FILES = 2**31 - 1
 
 
 def table_path(folder: str, name: str) -> str:

@@ -21,7 +21,7 @@ from holdfast.sources.deliveries import (
     stage_records,
 )
 from holdfast.sources.schemas import DATASET_PREFIXES, DATASET_SCHEMAS
-from holdfast.streaming.store import StoredTable, StreamStore
+from holdfast.streaming.store import BY_MEMBER, StoredTable, StreamStore
 
 NO_MEMBER = "no_member"
 
@@ -35,6 +35,7 @@ class CsvIngest(StreamStore):
         "receipts",
         "file_name string, ok_rows bigint, malformed_rows bigint, bad_value_rows bigint",
         key=("file_name",),
+        found_by=("file_name",),
     )
 
     def current(self) -> DataFrame:
@@ -80,12 +81,13 @@ class CurrentLabels(StreamStore):
     that has been taken in before is ignored, whichever batch brings it again.
     """
 
-    _TAKEN = StoredTable("lines_taken", "file_name string, line_no bigint")
+    _TAKEN = StoredTable("lines_taken", "file_name string, line_no bigint", found_by=("file_name",))
     _LABELS = StoredTable(
         "current_labels",
         "dataset string, member_id bigint, signup_date date, churn int, outreach int, "
         "file_name string, line_no bigint, versions bigint",
         key=("dataset", "member_id"),
+        found_by=BY_MEMBER,
     )
 
     def current(self) -> DataFrame:

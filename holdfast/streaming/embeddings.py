@@ -21,7 +21,12 @@ class TextVectorStore(StreamStore):
     _VECTORS = StoredTable(
         "text_vectors", "visit_text string, first_load int, embedding array<double>"
     )
-    _COUNTS = StoredTable("text_counts", "visit_text string, visit_count bigint", ("visit_text",))
+    _COUNTS = StoredTable(
+        "text_counts",
+        "visit_text string, visit_count bigint",
+        key=("visit_text",),
+        found_by=("visit_text",),
+    )
 
     def __init__(self, spark: SparkSession, folder: str, encoder: TextEncoder) -> None:
         super().__init__(spark, folder)

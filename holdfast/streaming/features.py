@@ -15,11 +15,13 @@ from holdfast.operators.gaps import gap_columns, gap_features
 from holdfast.operators.members import distinct_members
 from holdfast.operators.skew import with_member
 from holdfast.runtime import concurrently
-from holdfast.streaming.store import BatchStore, StoredTable, StreamStore
+from holdfast.streaming.store import BY_MEMBER, BatchStore, StoredTable, StreamStore
 
 _GAP_COLUMNS = gap_columns("usage")
 _GAP_SCHEMA = ", ".join(f"{name} double" for name in _GAP_COLUMNS)
-_SESSION_TIMES = StoredTable("session_times", "member_id bigint, event_time timestamp")
+_SESSION_TIMES = StoredTable(
+    "session_times", "member_id bigint, event_time timestamp", found_by=BY_MEMBER
+)
 
 
 class UsageFeatures(StreamStore):
@@ -28,7 +30,8 @@ class UsageFeatures(StreamStore):
     _FEATURES = StoredTable(
         "usage_features",
         f"member_id bigint, session_count bigint, last_session timestamp, {_GAP_SCHEMA}",
-        key=("member_id",),
+        key=BY_MEMBER,
+        found_by=BY_MEMBER,
     )
 
     def current(self) -> DataFrame:
@@ -45,12 +48,13 @@ class ActivityFeatures(BatchStore[Dataset]):
     """Each member's title and claim counts and usage gaps, from batches of the activity tables."""
 
     _COUNT_COLUMNS = ("title_count", "title_nunique", "claim_count")
-    _TITLES_READ = StoredTable("titles_read", "member_id bigint, title string")
+    _TITLES_READ = StoredTable("titles_read", "member_id bigint, title string", found_by=BY_MEMBER)
     _FEATURES = StoredTable(
         "activity_features",
         "member_id bigint, title_count bigint, title_nunique bigint, claim_count bigint, "
         + _GAP_SCHEMA,
-        key=("member_id",),
+        key=BY_MEMBER,
+        found_by=BY_MEMBER,
     )
 
     def current(self) -> DataFrame:

@@ -15,7 +15,7 @@ from holdfast.operators.ranking import SCORE
 from holdfast.operators.skew import with_member
 from holdfast.operators.texts import TEXT_KEY, TextLookup, distinct_texts, text_key
 from holdfast.runtime import concurrently, materialize
-from holdfast.streaming.store import StoredTable, StreamStore
+from holdfast.streaming.store import BY_MEMBER, StoredTable, StreamStore
 
 _KEY_SCHEMA = ", ".join(f"{half} bigint" for half in TEXT_KEY)
 
@@ -37,6 +37,7 @@ class MemberScores(StreamStore):
         "activity",
         "member_id bigint, source string, event_time timestamp, title string, icd_code string, "
         + _KEY_SCHEMA,
+        found_by=BY_MEMBER,
     )
     _SCORES = StoredTable(
         "member_scores", f"member_id bigint, rows_seen bigint, {SCORE} double", ("member_id",)
@@ -45,8 +46,8 @@ class MemberScores(StreamStore):
     def __init__(self, spark: SparkSession, folder: str, model: ChurnModel) -> None:
         super().__init__(spark, folder)
         self.model = model
-        vector_type = model.layout.embedding.vector_type
-        self._vectors = StoredTable("text_vectors", f"{_KEY_SCHEMA}, vector {vector_type}")
+        schema = f"{_KEY_SCHEMA}, vector {model.layout.embedding.vector_type}"
+        self._vectors = StoredTable("text_vectors", schema, found_by=tuple(TEXT_KEY))
 
     def current(self) -> DataFrame:
         return self._read(self._SCORES)

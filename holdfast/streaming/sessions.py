@@ -13,7 +13,7 @@ from holdfast.operators.sessions import (
     silent_spells,
 )
 from holdfast.runtime import materialize
-from holdfast.streaming.store import StoredTable, StreamStore
+from holdfast.streaming.store import BY_MEMBER, StoredTable, StreamStore
 
 
 class VisitSessions(StreamStore):
@@ -27,6 +27,7 @@ class VisitSessions(StreamStore):
         "visit_sessions",
         "member_id bigint, session_start timestamp, session_end timestamp, visit_count bigint",
         key=("member_id", "session_start"),
+        found_by=BY_MEMBER,
     )
 
     def current(self) -> DataFrame:
@@ -56,6 +57,7 @@ class InactivitySpells(StreamStore):
         "inactivity_spells",
         "member_id bigint, silent_from timestamp, returned_at timestamp, silent_seconds double",
         key=("member_id", "silent_from"),
+        found_by=BY_MEMBER,
     )
 
     def current(self) -> DataFrame:

@@ -3,16 +3,21 @@
 A batch writes its changes to `<table>.parquet/batch=<n>` and then leaves a marker. Readers see only
 marked batches, so a batch that stops half-way has no effect and is simply written again, and one
 that was already applied is skipped. A batch writes only the rows that it changes.
+
+What a batch costs follows the batch, not the store. Rows lie in the order of a hash of what they are
+looked up by, in small pages, so a lookup reads only the pages that hold its keys. And batches are
+merged in tiers, so a row is rewritten a logarithmic number of times.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Generic, TypeVar
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -22,27 +27,42 @@ from holdfast.runtime import local_frame, materialize
 from holdfast.sources.folders import claim, leave_marker, list_folder
 from holdfast.sources.tables import table_path
 
-# Every so many batches a keyed table is written whole, so a read never merges more than that.
-SNAPSHOT_INTERVAL = 16
+# Every 16th batch takes in the batches since the last such one, every 256th likewise, and so on.
+MERGE_INTERVAL = 16
+
+BY_MEMBER = ("member_id",)
+PAGE_ROWS = 500
 
-_WITHDRAWN = "withdrawn"
+# A batch with more keys than this would read a good part of the pages anyway, and reads all.
+MAX_LOOKED_UP_KEYS = 5_000
+
+_WITHDRAWN, _PLACE = "withdrawn", "key_hash"
 
 Batch = TypeVar("Batch")
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table of a store. With a `key` it is upserted; without one it is only appended to."""
+    """A table of a store. With a `key` it is upserted; without one it is only appended to.
+
+    `found_by` names the columns by which batches look its rows up.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    found_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
         """The names of the columns."""
         return StructType.fromDDL(self.schema).names
 
+    @property
+    def place(self) -> Column:
+        """Where a row lies in the stored order."""
+        return F.xxhash64(*self.found_by)
+
 
 class BatchStore(ABC, Generic[Batch]):
     """A result that is kept current in one folder, by one writer at a time."""
@@ -79,19 +99,24 @@ class BatchStore(ABC, Generic[Batch]):
 
         Matching comes first, so that what a batch shuffles grows with the batch, not the table.
         """
-        last_snapshot = max(self.batches - 1, 0) // SNAPSHOT_INTERVAL * SNAPSHOT_INTERVAL
-        batches = range(last_snapshot if table.key else 0, self.batches)
+        batches = _live_batches(self.batches - 1)
         rows = self._scan(table, batches)
         if batches and among is not None:
-            rows = rows_matching(rows, among)
+            keys = materialize(among.distinct())
+            rows = rows_matching(_near(rows, table, keys), keys)
         if table.key and len(batches) > 1:
-            rows = _latest(rows, table.key)
+            rows = _newest(rows, table.key).where(~F.col(_WITHDRAWN))
         return rows.select(table.columns)
 
     def _append(self, table: StoredTable, rows: DataFrame) -> DataFrame:
         """Add this batch's rows to a table, and return them as stored."""
-        self._write(table, rows.select(table.columns))
-        return self._scan(table, range(self.batches, self.batches + 1)).select(table.columns)
+        rows = rows.select(table.columns)
+        if merged := _merged_into(self.batches):
+            rows = materialize(rows)
+            self._write(table, self._scan(table, merged).select(table.columns).union(rows))
+            return rows
+        self._write(table, rows)
+        return self._scan(table, [self.batches]).select(table.columns)
 
     def _extend_histories(self, table: StoredTable, rows: DataFrame) -> SkewSplit:
         """Append members' rows, and return all their rows so far. Earlier ones are scanned once."""
@@ -109,14 +134,16 @@ class BatchStore(ABC, Generic[Batch]):
         if self.batches and replacing is not None:
             withdrawals = replacing.select(*table.key, F.lit(True).alias(_WITHDRAWN))
             changes = changes.unionByName(withdrawals, allowMissingColumns=True)
-        if self.batches and self.batches % SNAPSHOT_INTERVAL == 0:
-            earlier = self._scan(table, range(self.batches - SNAPSHOT_INTERVAL, self.batches))
-            versions = earlier.unionByName(changes.withColumn("batch", F.lit(self.batches)))
-            changes = _latest(versions, table.key).drop("batch")
+        if merged := _merged_into(self.batches):
+            changes = changes.withColumn("batch", F.lit(self.batches))
+            versions = self._scan(table, merged).drop(_PLACE).unionByName(changes)
+            changes = _newest(versions, table.key).drop("batch")
+            if len(_live_batches(self.batches)) == 1:
+                changes = changes.where(~F.col(_WITHDRAWN))
         self._write(table, changes)
 
-    def _scan(self, table: StoredTable, batches: range) -> DataFrame:
-        schema = f"{table.schema}, {_WITHDRAWN} boolean, batch int"
+    def _scan(self, table: StoredTable, batches: Sequence[int]) -> DataFrame:
+        schema = f"{table.schema}, {_WITHDRAWN} boolean, {_PLACE} bigint, batch int"
         if not batches:
             return local_frame(self.spark, [], schema)
         root = table_path(self.folder, table.name)
@@ -125,20 +152,30 @@ class BatchStore(ABC, Generic[Batch]):
 
     def _write(self, table: StoredTable, rows: DataFrame) -> None:
         root = claim(self.spark, table_path(self.folder, table.name))
-        rows.write.mode("overwrite").parquet(f"{root}/batch={self.batches}")
+        options = {}
+        if table.found_by:
+            # Rebalancing joins small stretches of the order, and splits that of a heavy member.
+            stretch = F.shiftright(table.place, 48)
+            placed = rows.withColumns({_PLACE: table.place, "_stretch": stretch})
+            rows = placed.hint("rebalance", "_stretch").drop("_stretch").sortWithinPartitions(_PLACE)
+            options = {"parquet.page.row.count.limit": PAGE_ROWS}
+        rows.write.mode("overwrite").options(**options).parquet(f"{root}/batch={self.batches}")
 
 
 class StreamStore(BatchStore[DataFrame]):
     """A store that a stream feeds. No watermark is set, so no row is ever too late."""
 
-    def follow(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    def follow(self, stream: DataFrame, every: str | None = None, feed: str = "") -> StreamingQuery:
         """Apply a stream's batches, from where it last stopped.
 
         The query ends once it has caught up, unless `every` gives an interval like '5 minutes'.
+        Streams that take turns feeding one store each need a `feed` name of their own.
         """
+        prefix = f"{feed}-" if feed else ""
 
         def apply_batch(batch: DataFrame, batch_id: int) -> None:
-            if not self.apply(f"stream-{batch_id}", batch):
+            self._bind(f"{self.folder}/{prefix}stream")
+            if not self.apply(f"{prefix}stream-{batch_id}", batch):
                 # A replayed batch still has to run for Spark to advance the stream's own state.
                 batch.write.format("noop").mode("append").save()
 
@@ -146,7 +183,7 @@ class StreamStore(BatchStore[DataFrame]):
             self._aggregate(stream)
             .writeStream.foreachBatch(apply_batch)
             .outputMode("update")
-            .option("checkpointLocation", f"{self.folder}/progress")
+            .option("checkpointLocation", f"{self.folder}/{prefix}progress")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
         )
@@ -156,12 +193,49 @@ class StreamStore(BatchStore[DataFrame]):
         self.follow(stream).awaitTermination()
         return self.current()
 
+    def _bind(self, folder: str) -> None:
+        """Tie the store to the running stream. Another would number its batches from 0 again."""
+        running = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        bound = list_folder(self.spark, folder)
+        if not bound:
+            leave_marker(self.spark, folder, running)
+        elif running not in bound:
+            raise RuntimeError(f"{self.folder} has lost the progress of the stream that filled it")
+
     def _aggregate(self, stream: DataFrame) -> DataFrame:
         """Any aggregation that Spark's state store keeps. Batches then hold its changed rows."""
         return stream
 
 
-def _latest(versions: DataFrame, key: tuple[str, ...]) -> DataFrame:
+def _live_batches(last: int) -> list[int]:
+    """The batches that together hold a table as of batch `last`."""
+    live = []
+    while last >= 0:
+        live.append(last)
+        span = 1
+        while last and last % (span * MERGE_INTERVAL) == 0:
+            span *= MERGE_INTERVAL
+        # A merge that reaches back to the first batch takes that one in as well.
+        last -= span + (last == span > 1)
+    return live
+
+
+def _merged_into(batch: int) -> list[int]:
+    """The earlier batches whose rows a batch takes in."""
+    return sorted(set(_live_batches(batch - 1)) - set(_live_batches(batch)))
+
+
+def _near(rows: DataFrame, table: StoredTable, keys: DataFrame) -> DataFrame:
+    """At least the stored rows with these keys, by a filter that Parquet's page index serves."""
+    if not table.found_by:
+        return rows
+    places = keys.select(table.place).limit(MAX_LOOKED_UP_KEYS + 1).toArrow()[0].to_pylist()
+    if len(places) > MAX_LOOKED_UP_KEYS:
+        return rows
+    return rows.where(F.col(_PLACE).isin(places) | F.col(_PLACE).isNull())
+
+
+def _newest(versions: DataFrame, key: tuple[str, ...]) -> DataFrame:
     newest_first = Window.partitionBy(*key).orderBy(F.desc("batch"), _WITHDRAWN)
     ranked = versions.withColumn("_age", F.row_number().over(newest_first))
-    return ranked.where((F.col("_age") == 1) & ~F.col(_WITHDRAWN)).drop("_age")
+    return ranked.where(F.col("_age") == 1).drop("_age")

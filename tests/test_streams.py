@@ -23,7 +23,7 @@ from holdfast.streaming.deliveries import CsvIngest, CurrentLabels
 from holdfast.streaming.embeddings import TextVectorStore
 from holdfast.streaming.features import ActivityFeatures
 from holdfast.streaming.store import BatchStore, StoredTable
-from tests.support import assert_same_rows, load, run_sql
+from tests.support import LengthEncoder, assert_same_rows, load, run_sql
 
 STREAMED_TABLES = {
     "stream_csv_ingest": ["csv_lines"],
@@ -37,8 +37,8 @@ PARTS = 4
 
 
 @pytest.fixture(autouse=True)
-def frequent_snapshots(monkeypatch):
-    monkeypatch.setattr(store, "SNAPSHOT_INTERVAL", 2)
+def frequent_merges(monkeypatch):
+    monkeypatch.setattr(store, "MERGE_INTERVAL", 2)
 
 
 def deliver(source, target, tables, parts):
@@ -112,7 +112,7 @@ def test_streamed_scores_equal_batch_scores(spark, awkward_data, tmp_path, reque
 
 
 def test_features_refresh_only_for_each_batchs_members(spark, awkward_data, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "SNAPSHOT_INTERVAL", PARTS - 1)
+    monkeypatch.setattr(store, "MERGE_INTERVAL", PARTS - 1)
     output = str(tmp_path / "output")
     batches = [str(tmp_path / str(part)) for part in range(PARTS)]
     for part, batch in enumerate(batches):
@@ -163,6 +163,24 @@ def test_a_text_is_encoded_only_in_its_first_load(spark, awkward_data, tmp_path)
     assert stored.agg(F.sum("visit_count")).first()[0] == visits
 
 
+def test_a_rerun_loads_the_texts_of_new_files(spark, awkward_data, tmp_path):
+    data, output, tables = f"{tmp_path}/data", f"{tmp_path}/output", ["web_visits", "test_web_visits"]
+    for parts in ([0], [1, 2, 3]):
+        deliver(awkward_data, data, tables, parts)
+        stored = streams.incremental_text_embeddings(spark, data, output, LengthEncoder())
+        assert stored.agg(F.sum("visit_count")).first()[0] == sum(len(load(data, t)) for t in tables)
+
+
+def test_a_store_that_has_lost_its_progress_refuses_the_stream(spark, awkward_data, tmp_path):
+    data, output, restored = (str(tmp_path / name) for name in ("data", "output", "restored"))
+    deliver(awkward_data, data, ["app_usage"], [0])
+    streams.stream_usage_gap_features(spark, data, output)
+    shutil.copytree(output, restored, ignore=shutil.ignore_patterns("progress"))
+    deliver(awkward_data, data, ["app_usage"], [1])
+    with pytest.raises(StreamingQueryException, match="lost the progress"):
+        streams.stream_usage_gap_features(spark, data, restored)
+
+
 class Settings(BatchStore):
     """A store of named values, in which a null value withdraws its name."""
 
@@ -186,3 +204,12 @@ def test_a_keyed_table_needs_nothing_from_before_its_last_snapshot(spark, tmp_pa
     for number in range(4):
         shutil.rmtree(tmp_path / "settings.parquet" / f"batch={number}")
     assert dict(Settings(spark, str(tmp_path)).current().collect()) == expected
+
+
+def test_a_partial_merge_keeps_the_withdrawals_of_older_rows(spark, tmp_path):
+    settings = Settings(spark, str(tmp_path))
+    for number, batch in enumerate([{"a": 1, "b": 2}, {}, {}, {}, {}, {"a": None}, {"c": 3}]):
+        settings.apply(str(number), batch)
+    assert dict(settings.current().collect()) == {"b": 2, "c": 3}
+    merged = pq.read_table(tmp_path / "settings.parquet" / "batch=6")
+    assert sorted(merged["name"].to_pylist()) == ["a", "c"]
