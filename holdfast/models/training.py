@@ -15,7 +15,7 @@ from holdfast.dataset import Dataset
 from holdfast.functions.draws import member_draw
 from holdfast.operators.basis import DIMENSIONS
 from holdfast.operators.encoders import TextEncoder
-from holdfast.operators.features import FeatureLayout, feature_array, label_columns
+from holdfast.operators.features import Activity, FeatureLayout, feature_array, label_columns
 from holdfast.operators.ordering import OrderedRows
 from holdfast.operators.ranking import SCORE
 from holdfast.programme import SEED
@@ -88,11 +88,9 @@ class TrainingSet:
         require_both_classes(self.churners, self.stayers)
 
     @classmethod
-    def of(cls, inputs: DataFrame) -> TrainingSet:
-        """Store and check model input."""
-        stored = materialize(inputs)
-        classes = _count_classes(stored)
-        return cls(in_stable_order(stored, sum(classes)), *classes)
+    def of(cls, stored: DataFrame) -> TrainingSet:
+        """Count and check the classes of model input that `in_stable_order` has stored."""
+        return cls(stored, *_count_classes(stored))
 
     def where(self, condition: Column, fits: int = 1) -> TrainingSet:
         """Some of the members with class weights of their own, for one of several `fits`."""
@@ -110,11 +108,18 @@ class TrainingSet:
 
 
 def prepare_training(
-    dataset: Dataset, encoder: TextEncoder, dimensions: int = DIMENSIONS
+    dataset: Dataset,
+    encoder: TextEncoder,
+    dimensions: int = DIMENSIONS,
+    activity: Activity | None = None,
 ) -> tuple[FeatureLayout, TrainingSet]:
-    """Fit the feature layout on a labelled dataset, and store all its members as model input."""
-    layout, features = FeatureLayout.fit_transform(dataset, encoder, dimensions)
-    return layout, TrainingSet.of(materialize(model_input(features)))
+    """Fit the feature layout on a labelled dataset, and store all its members as model input.
+
+    The labels tell about how many members there are, so the matrix is written only once.
+    """
+    layout, features = FeatureLayout.fit_transform(dataset, encoder, dimensions, activity=activity)
+    stored = in_stable_order(model_input(features), dataset.churn_labels.count())
+    return layout, TrainingSet.of(stored)
 
 
 def with_probability(
@@ -127,7 +132,7 @@ def with_probability(
 
 def score(inputs: DataFrame, classifier: ProbabilisticClassificationModel) -> DataFrame:
     """Each member's `prioritization_score`, with their labels if the input has any."""
-    labels = [name for name in ("churn", "outreach", "signup_date") if name in inputs.columns]
+    labels = [c for c in ("churn", "outreach", "signup_date", "subset") if c in inputs.columns]
     scored = with_probability(as_vectors(inputs), classifier, SCORE)
     return scored.select("member_id", SCORE, *labels)
 

@@ -31,7 +31,7 @@ class UpliftModel:
 
     @classmethod
     def fit(cls, labelled_inputs: DataFrame) -> UpliftModel:
-        """Fit on the model input of labelled members. Each arm needs both classes."""
+        """Fit on stored model input of labelled members. Each arm needs both classes."""
         members = TrainingSet.of(_tamed(labelled_inputs))
 
         def fit_arm(outreach: int) -> LogisticRegressionModel:

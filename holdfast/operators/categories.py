@@ -6,19 +6,19 @@ Values compare exactly. Case, white space and Unicode form matter, and an empty
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.dataset import union_tagged
+from holdfast.functions.text import fingerprint
 from holdfast.operators.ordering import OrderedRows
-from holdfast.operators.skew import SkewSplit, split_heavy
-from holdfast.runtime import collect_bounded, local_frame, materialize
+from holdfast.operators.texts import broadcast_rows
+from holdfast.runtime import materialize
 
 PAGE, CODE = "page", "icd_code"
-
-# Every member's feature row has a slot for each value. Larger lists need the long form.
-MAX_VOCABULARY_SIZE = 200_000
+CATEGORY_KEY = ["category_high", "category_low"]
 
 _NAME_STEM_LENGTH = 40
 
@@ -67,52 +67,57 @@ def vocabulary_table(categories: DataFrame) -> DataFrame:
     )
 
 
+def category_key(value: Column | str) -> list[Column]:
+    """The `CATEGORY_KEY` columns that stand in for a title or code of any length, or for null."""
+    return [half.alias(name) for half, name in zip(fingerprint(value), CATEGORY_KEY)]
+
+
+def category_counts(rows: DataFrame) -> DataFrame:
+    """Each member's number of `rows` per category key, with 0 for the key of null."""
+    of_null = F.array(*CATEGORY_KEY) == F.array(*fingerprint(F.lit(None)))
+    return rows.groupBy("member_id", *CATEGORY_KEY).agg(F.count_if(~of_null).alias("rows"))
+
+
+def category_totals() -> list[Column]:
+    """Aggregates of `category_counts`: the `total` and the `distinct` non-null values."""
+    return [F.sum("rows").alias("total"), F.count_if(F.col("rows") > 0).alias("distinct")]
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """The values of one kind that have a feature slot, and the names of those slots."""
+    """The stored rows of one kind in a vocabulary table. The values stay on the executors."""
 
-    values: tuple[str, ...]
-    column_names: tuple[str, ...]
+    table: DataFrame
+    size: int
 
     def __len__(self) -> int:
-        return len(self.values)
+        return self.size
+
+    @cached_property
+    def column_names(self) -> list[str]:
+        """The short name of each slot, for results that have a column or a weight for each."""
+        names = self.table.select("slot", "column_name").toArrow().sort_by("slot")
+        return names["column_name"].to_pylist()
 
-    def indicators(self, column: str) -> list[Column]:
-        """A 0-or-1 column for each value. A null or unknown value sets none of them."""
-        return [
-            F.col(column).eqNullSafe(value).cast("int").alias(name)
-            for value, name in zip(self.values, self.column_names)
-        ]
+    def with_indicators(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add a 0-or-1 column for each value. A null or unknown value sets none of them."""
+        flags = [f"int(slot <=> {slot}) AS {name}" for slot, name in enumerate(self.column_names)]
+        keyed = rows.select(F.struct("*").alias("original"), *category_key(column))
+        return self._with_slots(keyed).selectExpr("original.*", *flags)
 
-    def count(self, rows: DataFrame | SkewSplit, column: str) -> DataFrame:
-        """Per member: sparse `slot_counts`, and the `total` and `distinct` non-null values.
+    def count(self, rows: DataFrame) -> DataFrame:
+        """Per member: sparse `slot_counts` and the `category_totals` of rows with a category key.
 
-        A value without a slot is left out of the first but counts in the other two.
+        A value without a slot is left out of the first but counts in the others.
         """
-        split = split_heavy(rows)
-        schema = f"slot int, {column} string"
-        slots = F.broadcast(local_frame(split.light.sparkSession, enumerate(self.values), schema))
-        has_slot = F.col("slot").isNotNull()
-
-        def narrow(part: DataFrame) -> DataFrame:
-            unknown = F.when(~has_slot, F.col(column)).alias("unknown")
-            return part.join(slots, column, "left").select("member_id", "slot", unknown)
-
-        def tally(part: DataFrame) -> DataFrame:
-            entries = F.collect_list(F.when(has_slot, F.struct("slot", "rows")))
-            return (
-                part.groupBy("member_id", "slot", "unknown")
-                .agg(F.count_if(has_slot | F.col("unknown").isNotNull()).alias("rows"))
-                .groupBy("member_id")
-                .agg(
-                    F.sort_array(entries).alias("slot_counts"),
-                    F.sum("rows").alias("total"),
-                    F.count_if(F.col("rows") > 0).alias("distinct"),
-                )
-            )
-
-        # One shuffle by member serves both aggregations, except for heavy members.
-        return split.map(narrow).map(lambda r: tally(r.repartition("member_id")), tally).union()
+        entries = F.collect_list(F.when(F.col("slot").isNotNull(), F.struct("slot", "rows")))
+        members = self._with_slots(category_counts(rows)).groupBy("member_id")
+        return members.agg(F.sort_array(entries).alias("slot_counts"), *category_totals())
+
+    def _with_slots(self, rows: DataFrame) -> DataFrame:
+        fits = self.size <= broadcast_rows(rows.sparkSession, value_bytes=8)
+        slots = self.table.select(*category_key("category"), "slot")
+        return rows.join(slots.hint("broadcast" if fits else "merge"), CATEGORY_KEY, "left")
 
     def dense(self, slot_counts: str) -> Column:
         """Sparse counts as an array with every slot. Null gives zeros."""
@@ -131,14 +136,10 @@ class Vocabulary:
         return F.coalesce(F.concat(F.flatten(runs), rest), rest)
 
 
-def collect_vocabularies(table: DataFrame) -> dict[str, Vocabulary]:
-    """The page and the code vocabulary of a vocabulary table, by kind."""
-    entries = table.select("kind", "slot", "category", "column_name")
-    rows = sorted(collect_bounded(entries, MAX_VOCABULARY_SIZE, "titles and codes"))
-    return {
-        kind: Vocabulary(
-            tuple(row.category for row in rows if row.kind == kind),
-            tuple(row.column_name for row in rows if row.kind == kind),
-        )
-        for kind in (PAGE, CODE)
-    }
+def store_vocabularies(table: DataFrame) -> tuple[Vocabulary, Vocabulary]:
+    """The page and the code vocabulary of a vocabulary table."""
+    stored = materialize(table.select("kind", "category", "slot", "column_name"))
+    kinds = [F.col("kind") == kind for kind in (PAGE, CODE)]
+    sizes = stored.agg(*map(F.count_if, kinds)).first()
+    pages, codes = map(Vocabulary, map(stored.where, kinds), sizes)
+    return pages, codes

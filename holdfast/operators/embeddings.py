@@ -16,15 +16,14 @@ _MIN_TEXTS_PER_TASK = 1_500
 
 
 def embed_texts(texts: DataFrame, encoder: TextEncoder) -> DataFrame:
-    """Add the `embedding` of each `visit_text`, at the encoder's full width.
+    """Add the `embedding` of each `visit_text` at the encoder's full width, and `known_words`.
 
     Texts are few bytes and much work. Spark would size the tasks by bytes, so they are counted and
     dealt out here.
     """
     texts = materialize(texts)
     tasks = min(texts.count() // _MIN_TEXTS_PER_TASK + 1, shuffle_partitions(texts.sparkSession))
-    spread = texts.repartition(tasks, "visit_text")
-    return spread.withColumn("embedding", encode("visit_text", encoder))
+    return encode(texts.repartition(tasks, "visit_text"), encoder)
 
 
 @dataclass(frozen=True)

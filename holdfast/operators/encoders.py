@@ -4,22 +4,30 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
+from dataclasses import dataclass
 from typing import Protocol
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.vectors import from_matrix, to_matrix
+from holdfast.functions.vectors import from_matrix, map_vectors, to_matrix
+from holdfast.operators.texts import TEXT_KEY
+from holdfast.runtime import once_per_worker
 
 DEFAULT_SENTENCE_MODEL = "all-MiniLM-L6-v2"
 
-# Word vectors are model weights that every task holds. Beyond this many, supply an encoder that
-# loads its own weights on the executors.
-MAX_WORDS = 250_000
+# Word vectors up to this size are broadcast. Larger tables are joined, with the same result.
+MAX_BROADCAST_WORD_BYTES = 128 * 2**20
 
 _WORD = re.compile(r"[A-Za-z0-9]+")
+_OVERHEAD_BYTES_PER_WORD = 128
+_broadcasts: WeakKeyDictionary = WeakKeyDictionary()
 
 
 class TextEncoder(Protocol):
@@ -41,49 +49,73 @@ class WordVectorEncoder:
         self.vectors = vectors
         self._positions = {word: position for position, word in enumerate(words)}
 
-    @classmethod
-    def from_table(cls, word_vectors: DataFrame) -> WordVectorEncoder:
-        """Load the weights from a frame of `word` and `embedding`."""
-        table = word_vectors.select("word", "embedding").limit(MAX_WORDS + 1).toArrow()
-        if not 0 < len(table) <= MAX_WORDS:
-            raise ValueError(f"Expected between 1 and {MAX_WORDS:,} word vectors")
-        table = table.sort_by("word")
-        return cls(table["word"].to_pylist(), to_matrix(table["embedding"].combine_chunks()))
-
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """The inverse of `from_table`."""
+        """The weights as a frame of `word` and `embedding`."""
         embeddings = from_matrix(self.vectors).cast(pa.list_(pa.float32()))
         return spark.createDataFrame(pa.table({"word": self.words, "embedding": embeddings}))
 
     def encode(self, texts: list[str]) -> np.ndarray:
         """A matrix with one row, of length 1 or 0, per text."""
-        sums = np.zeros((len(texts), self.vectors.shape[1]))
+        return self.encode_and_count(texts)[0]
+
+    def encode_and_count(self, texts: list[str]) -> tuple[np.ndarray, list[int]]:
+        """The same matrix, and how many word occurrences of each text have a vector."""
+        sums, known = np.zeros((len(texts), self.vectors.shape[1])), []
         for row, text in enumerate(texts):
-            counts = self._known_words(text)
+            counts = Counter(map(self._positions.get, map(str.lower, _WORD.findall(text))))
+            del counts[None]
             positions = sorted(counts)
             sums[row] = np.array([counts[p] for p in positions], float) @ self.vectors[positions]
-        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        return np.divide(sums, lengths, out=sums, where=lengths > 0)
+            known.append(counts.total())
+        return _unit_rows(sums), known
 
-    def count_known_words(self, texts: Column | str) -> Column:
-        """How many word occurrences of each text have a vector."""
 
-        @F.arrow_udf("bigint")
-        def known(batch: pa.Array) -> pa.Array:
-            return pa.array([self._known_words(t).total() for t in batch.to_pylist()], pa.int64())
+@dataclass(frozen=True)
+class WordTableEncoder:
+    """Encodes like `WordVectorEncoder`, by a join with a table of word vectors of any size."""
 
-        return known(texts)
+    table: DataFrame
+    width: int
 
-    def _known_words(self, text: str) -> Counter[int]:
-        counts = Counter(map(self._positions.get, map(str.lower, _WORD.findall(text))))
-        del counts[None]
-        return counts
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The weights as a frame of `word` and `embedding`."""
+        return self.table
+
+    def join(self, texts: DataFrame) -> DataFrame:
+        """Add `known_words` and `embedding` to stored distinct texts."""
+        words = F.explode(F.regexp_extract_all("visit_text", F.lit(_WORD.pattern), 0))
+        total = Summarizer.sum(array_to_vector(F.col("embedding")), F.col("count").cast("double"))
+        sums = (
+            texts.withColumn("word", words)
+            .groupBy(*TEXT_KEY, F.lower("word").alias("word"))
+            .count()
+            .join(self.table.hint("merge"), "word")
+            .groupBy(TEXT_KEY)
+            .agg(F.sum("count").alias("known_words"), vector_to_array(total).alias("embedding"))
+        )
+        summed = F.coalesce("embedding", F.array_repeat(F.lit(0.0), self.width))
+        joined = texts.join(sums, TEXT_KEY, "left").fillna({"known_words": 0})
+        return joined.withColumn("embedding", map_vectors(summed, _unit_rows))
+
+
+def word_encoder(word_vectors: DataFrame) -> WordVectorEncoder | WordTableEncoder:
+    """An encoder for a frame of `word` and `embedding`: in memory if it fits, else by a join."""
+    width = F.size("embedding")
+    row_bytes = 4 * width + F.octet_length("word") + _OVERHEAD_BYTES_PER_WORD
+    size, width = word_vectors.agg(F.sum(row_bytes), F.max(width)).first()
+    if not size:
+        raise ValueError("Expected at least one word vector")
+    if size > MAX_BROADCAST_WORD_BYTES:
+        return WordTableEncoder(word_vectors.select("word", "embedding"), width)
+    table = word_vectors.select("word", "embedding").toArrow().sort_by("word")
+    vectors = to_matrix(table["embedding"].combine_chunks())
+    return WordVectorEncoder(table["word"].to_pylist(), vectors)
 
 
 class SentenceEncoder:
     """A pretrained sentence model, by name or path. It needs `sentence-transformers`.
 
-    The weights are loaded once, here, and travel to the executors with the job.
+    The weights are loaded once, here, and broadcast once.
     """
 
     def __init__(self, name: str = DEFAULT_SENTENCE_MODEL) -> None:
@@ -103,18 +135,45 @@ class SentenceEncoder:
 
 def encoder_width(encoder: TextEncoder) -> int:
     """The length of an encoder's vectors."""
-    return len(encoder.encode([" "])[0])
+    return encoder.width if isinstance(encoder, WordTableEncoder) else len(encoder.encode([" "])[0])
 
 
-def encode(texts: Column | str, encoder: TextEncoder) -> Column:
-    """The vector of each text. The encoder runs on the executors, a batch of texts at a time."""
-    width = encoder_width(encoder)
+def encode(texts: DataFrame, encoder: TextEncoder) -> DataFrame:
+    """Add each `visit_text`'s `embedding`, and its `known_words` if the encoder works by words.
+
+    The encoder runs on the executors, a batch of texts at a time.
+    """
+    if isinstance(encoder, WordTableEncoder):
+        return encoder.join(texts)
+    width, in_task = encoder_width(encoder), _shipped(texts.sparkSession, encoder)
+    counts_words = isinstance(encoder, WordVectorEncoder)
 
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf("known_words bigint, embedding array<double>")
     def encoded(batch: pa.Array) -> pa.Array:
-        vectors = np.asarray(encoder.encode(batch.to_pylist()), dtype=np.float64)
+        if counts_words:
+            vectors, known = in_task().encode_and_count(batch.to_pylist())
+        else:
+            vectors, known = in_task().encode(batch.to_pylist()), [None] * len(batch)
+        vectors = np.asarray(vectors, dtype=np.float64)
         if vectors.shape != (len(batch), width) or not np.isfinite(vectors).all():
             raise ValueError(f"The encoder must give {width} finite numbers for every text")
-        return from_matrix(vectors)
+        columns = [pa.array(known, pa.int64()), from_matrix(vectors)]
+        return pa.StructArray.from_arrays(columns, ["known_words", "embedding"])
+
+    result = encoded("visit_text")
+    return texts.withColumns({name: result[name] for name in ("known_words", "embedding")})
+
+
+def _shipped(spark: SparkSession, encoder: TextEncoder) -> Callable[[], TextEncoder]:
+    """Give tasks the encoder. One of ours is broadcast once, however many plans use it."""
+    if not isinstance(encoder, (WordVectorEncoder, SentenceEncoder)):
+        return lambda: encoder
+    sent, application = _broadcasts.setdefault(encoder, {}), spark.sparkContext.applicationId
+    if application not in sent:
+        sent[application] = once_per_worker(spark, lambda: encoder)
+    return sent[application]
+
 
-    return encoded(texts)
+def _unit_rows(matrix: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.where(lengths > 0, lengths, 1)

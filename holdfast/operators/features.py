@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.dataset import Dataset
+from holdfast.functions.text import visit_text
 from holdfast.operators.basis import DIMENSIONS
 from holdfast.operators.categories import (
-    CODE,
-    PAGE,
+    CATEGORY_KEY,
     Vocabulary,
+    category_counts,
+    category_key,
     category_rows,
-    collect_vocabularies,
+    category_totals,
+    store_vocabularies,
     vocabulary_table,
 )
 from holdfast.operators.embeddings import TextEmbedding, embed_texts
@@ -24,27 +26,39 @@ from holdfast.operators.gaps import gap_columns, gap_features
 from holdfast.operators.members import distinct_members
 from holdfast.operators.profiles import reading_profiles
 from holdfast.operators.skew import SkewSplit, split_heavy, with_member
-from holdfast.operators.texts import TextLookup, distinct_texts, text_key
+from holdfast.operators.texts import TEXT_KEY, TextLookup, distinct_texts, text_key
 from holdfast.runtime import concurrently, materialize
 
 TITLE_COLUMNS = ("title_count", "title_nunique")
 GAP_COLUMNS = (*gap_columns("visits"), *gap_columns("usage"))
-LABEL_COLUMNS = ("signup_date", "churn", "outreach")
+LABEL_COLUMNS = ("signup_date", "churn", "outreach", "subset")
 
 
-def title_counts(visits: DataFrame) -> DataFrame:
-    """Each member's number of titled visits and of different titles."""
-    per_title = with_member(visits).groupBy("member_id", "title").agg(F.count("title").alias("n"))
-    return per_title.groupBy("member_id").agg(
-        F.sum("n").alias("title_count"), F.count("title").alias("title_nunique")
-    )
+def visit_summary(visits: DataFrame) -> DataFrame:
+    """Each member's title counts and the gap features of their visits."""
+    split = _by_member(_packed(visits), CATEGORY_KEY)
+    titles = split.map(lambda v: category_counts(v).groupBy("member_id").agg(*category_totals()))
+    counts = titles.union().toDF("member_id", *TITLE_COLUMNS)
+    return counts.hint("merge").join(gap_features(split, "visits"), "member_id", "left")
 
 
-def visit_summary(visits: DataFrame | SkewSplit) -> DataFrame:
-    """Each member's title counts and the gap features of their visits."""
-    split = split_heavy(visits)
-    titles = split.map(lambda light: title_counts(light.repartition("member_id")), title_counts)
-    return titles.union().hint("merge").join(gap_features(split, "visits"), "member_id", "left")
+def _packed(visits: DataFrame, *more_keys: Column | str) -> DataFrame:
+    """Each visit as its member and one array: its time, its title's key and any further keys.
+
+    Spark cannot prune an array, so all features that read it share one scan and one shuffle.
+    """
+    numbers = F.array(F.unix_micros("event_time"), *category_key("title"), *more_keys)
+    return visits.select("member_id", numbers.alias("numbers"))
+
+
+def _by_member(packed: DataFrame | SkewSplit, keys: list[str]) -> SkewSplit:
+    """Packed visits with their columns back, and those of each ordinary member in one partition."""
+    numbers = F.col("numbers")
+    columns = [F.zeroifnull(numbers[at]).alias(key) for at, key in enumerate(keys, 1)]
+    time = F.timestamp_micros(numbers[0]).alias("event_time")
+    split = split_heavy(packed, costly=True)
+    split = replace(split, light=split.light.repartition("member_id"))
+    return split.map(lambda part: part.select("member_id", time, *columns))
 
 
 def activity_summary(dataset: Dataset) -> DataFrame:
@@ -66,34 +80,47 @@ def activity_summary(dataset: Dataset) -> DataFrame:
 class Activity:
     """A dataset with the work done that needs nothing fitted, which can run during the fitting.
 
-    `visits` carry a text key. `members` holds both sets of gap features, and any labels.
+    `visits` carry a category and a text key, and `claims` a category key. `members` holds the usage
+    gaps and any labels. Several layouts can build their feature tables from one `Activity`.
     """
 
     visits: SkewSplit
-    claims: SkewSplit
+    visit_gaps: DataFrame
+    claims: DataFrame
     members: DataFrame
 
     @classmethod
     def of(cls, dataset: Dataset) -> Activity:
         """Prepare the tables of a dataset."""
-        visits = dataset.web_visits.select("member_id", "title", "event_time", *text_key())
-        splits = [partial(split_heavy, t) for t in (visits, dataset.app_usage, dataset.claims)]
-        return cls.of_splits(*concurrently(visits.sparkSession, *splits), dataset.churn_labels)
+        visits = _packed(dataset.web_visits, *text_key())
+        return cls._prepare(visits, dataset.app_usage, dataset.claims, dataset.churn_labels)
+
+    @classmethod
+    def of_splits(cls, visits: SkewSplit, usage: SkewSplit, claims: SkewSplit) -> Activity:
+        """Prepare rows whose heavy members are known, and whose visits have a text key."""
+        return cls._prepare(visits.map(lambda v: _packed(v, *TEXT_KEY)), usage, claims.union())
 
     @classmethod
-    def of_splits(
-        cls, visits: SkewSplit, usage: SkewSplit, claims: SkewSplit, labels: DataFrame | None = None
+    def _prepare(
+        cls,
+        packed: DataFrame | SkewSplit,
+        usage: DataFrame | SkewSplit,
+        claims: DataFrame,
+        labels: DataFrame | None = None,
     ) -> Activity:
-        """Prepare rows whose heavy members are already known."""
-        visit_gaps, usage_gaps = concurrently(
-            visits.light.sparkSession,
-            lambda: gap_features(visits, "visits"),
-            lambda: gap_features(usage, "usage"),
-        )
-        members = visit_gaps.join(usage_gaps, "member_id", "full")
-        if labels is not None:
-            members = members.join(with_member(labels), "member_id", "full")
-        return cls(visits, claims, materialize(members))
+        def prepare_visits() -> tuple[SkewSplit, DataFrame]:
+            visits = _by_member(packed, CATEGORY_KEY + TEXT_KEY)
+            return visits, gap_features(visits, "visits")
+
+        def prepare_members() -> DataFrame:
+            members = gap_features(usage, "usage")
+            if labels is not None:
+                members = members.join(with_member(labels), "member_id", "full")
+            return materialize(members)
+
+        visits, members = concurrently(claims.sparkSession, prepare_visits, prepare_members)
+        claims = with_member(claims).select("member_id", *category_key("icd_code"))
+        return cls(*visits, claims, members)
 
 
 @dataclass(frozen=True)
@@ -109,42 +136,55 @@ class FeatureLayout:
     embedding: TextEmbedding
 
     @classmethod
-    def fit_transform(
-        cls, dataset: Dataset, encoder: TextEncoder, dimensions: int = DIMENSIONS
-    ) -> tuple[FeatureLayout, DataFrame]:
-        """Fit a layout and build the same dataset's feature table, encoding each text once."""
-        visits = dataset.web_visits
+    def fit(
+        cls,
+        dataset: Dataset,
+        encoder: TextEncoder,
+        dimensions: int = DIMENSIONS,
+        on: Column | None = None,
+    ) -> tuple[FeatureLayout, TextLookup]:
+        """Fit a layout, and return it with the vectors of all the dataset's texts.
+
+        `on` is a condition on `member_id`; the rows of other members then affect nothing fitted.
+        The visits are read once, and each text is encoded once.
+        """
+        on, fitting = F.lit(True) if on is None else on, F.col("fitting")
+        pages = dataset.web_visits.groupBy("title", "description")
+        pages = materialize(pages.agg(F.count("*").alias("visits"), F.bool_or(on).alias("fitting")))
 
         def embed() -> tuple[TextEmbedding, TextLookup]:
-            embedded = materialize(embed_texts(distinct_texts(visits), encoder).drop("visit_text"))
-            embedding = TextEmbedding.fit(embedded, encoder, dimensions)
+            texts = pages.groupBy(visit_text().alias("visit_text")).agg(
+                F.sum("visits").alias("visit_count"), F.bool_or(fitting).alias("fitting")
+            )
+            embedded = embed_texts(texts.select("*", *text_key("visit_text")), encoder)
+            embedded = materialize(embedded.drop("visit_text"))
+            embedding = TextEmbedding.fit(embedded.where(fitting), encoder, dimensions)
             return embedding, embedding.lookup(embedding.vectors(embedded))
 
-        (embedding, vectors), vocabularies, activity = concurrently(
-            visits.sparkSession,
-            embed,
-            lambda: collect_vocabularies(vocabulary_table(category_rows(visits, dataset.claims))),
-            lambda: Activity.of(dataset),
+        categories = category_rows(
+            pages.where(fitting).withColumn("member_id", F.lit(None)), dataset.claims.where(on)
         )
-        layout = cls(vocabularies[PAGE], vocabularies[CODE], embedding)
-        return layout, layout.assemble(activity, vectors)
+        (embedding, vectors), vocabularies = concurrently(
+            pages.sparkSession, embed, lambda: store_vocabularies(vocabulary_table(categories))
+        )
+        return cls(*vocabularies, embedding), vectors
 
     @classmethod
-    def fit(
+    def fit_transform(
         cls,
-        visits: DataFrame,
-        claims: DataFrame,
+        dataset: Dataset,
         encoder: TextEncoder,
         dimensions: int = DIMENSIONS,
-    ) -> FeatureLayout:
-        """Fit a layout alone."""
-        texts = distinct_texts(visits)
-        embedding, vocabularies = concurrently(
-            visits.sparkSession,
-            lambda: TextEmbedding.fit(embed_texts(texts, encoder), encoder, dimensions),
-            lambda: collect_vocabularies(vocabulary_table(category_rows(visits, claims))),
+        on: Column | None = None,
+        activity: Activity | None = None,
+    ) -> tuple[FeatureLayout, DataFrame]:
+        """Fit a layout and build the whole dataset's feature table, from its `activity` if given."""
+        (layout, vectors), activity = concurrently(
+            dataset.web_visits.sparkSession,
+            lambda: cls.fit(dataset, encoder, dimensions, on),
+            lambda: activity or Activity.of(dataset),
         )
-        return cls(vocabularies[PAGE], vocabularies[CODE], embedding)
+        return layout, layout.assemble(activity, vectors)
 
     def transform(self, dataset: Dataset) -> DataFrame:
         """The feature table of any dataset. A member's row depends on their own rows alone."""
@@ -160,17 +200,17 @@ class FeatureLayout:
         """The feature table of prepared activity, given the vectors of its texts.
 
         Each table is reduced to one row per member before anything is joined, and counts stay
-        sparse until after the joins. Only the last join adds members, so all share one stage.
+        sparse until after the joins. Only the last join adds members, so wide rows move once.
         """
-        pages = self.pages.count(activity.visits, "title")
+        pages = activity.visits.map(self.pages.count).union()
         pages = pages.toDF("member_id", "pages", *TITLE_COLUMNS)
-        codes = self.codes.count(activity.claims, "icd_code")
-        profiles = reading_profiles(activity.visits, vectors, self.embedding.width)
+        codes = self.codes.count(activity.claims).select("member_id", "slot_counts")
+        profiles = reading_profiles(activity.visits, vectors, self.embedding.width, by_member=True)
         zeros = F.array_repeat(F.lit(0.0), self.embedding.width)
         return (
-            activity.members.join(pages.hint("merge"), "member_id", "left")
+            activity.visit_gaps.join(pages.hint("merge"), "member_id", "left")
             .join(profiles.hint("merge"), "member_id", "left")
-            .join(codes.select("member_id", "slot_counts"), "member_id", "full")
+            .join(activity.members.join(codes, "member_id", "full"), "member_id", "full")
             .select(
                 "member_id",
                 F.coalesce("emb_mean", zeros).alias("emb_mean"),

@@ -70,7 +70,7 @@ def timeline(events: SkewSplit) -> SkewSplit:
 
 def heavy_timeline(events: DataFrame) -> DataFrame:
     """The timeline of a few members with any number of events each, stored for repeated reading."""
-    ordered = OrderedRows(_times(events), ["micros"], ["member_id"], lag="micros")
+    ordered = OrderedRows(materialize(_times(events)), ["micros"], ["member_id"], lag="micros")
     rows = _expand_instants(ordered.merged()) if ordered.has_large_tie else ordered.rows()
     seq, gap = F.col("rank").alias("seq"), (F.col("micros") - F.col("previous")).alias("gap")
     return materialize(rows.select("member_id", "micros", seq, gap))

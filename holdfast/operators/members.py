@@ -119,12 +119,6 @@ class MemberSplit:
         )
 
 
-def select_subset(tagged: Dataset, subset: str) -> Dataset:
-    """One subset of a tagged dataset, with the tables' own schemas."""
-    chosen = F.col("subset") == subset
-    return Dataset(**{name: t.where(chosen).drop("subset") for name, t in tagged.tables.items()})
-
-
 def class_counts(tagged: Dataset) -> DataFrame:
     """The number of labelled members of each class in each subset."""
     return tagged.churn_labels.groupBy("subset", "churn").agg(F.count("*").alias("members"))

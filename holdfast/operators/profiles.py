@@ -32,11 +32,14 @@ _NOISE = 1e-14
 _Reader = Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
-def reading_profiles(visits: DataFrame | SkewSplit, vectors: TextLookup, width: int) -> DataFrame:
+def reading_profiles(
+    visits: DataFrame | SkewSplit, vectors: TextLookup, width: int, by_member: bool = False
+) -> DataFrame:
     """Per member: `visit_count`, and `emb_mean` and the sample `emb_std` of each dimension.
 
     `visits` has `member_id` and a text key, and `vectors` has a `vector` for each of those texts.
-    The deviation is 0 for one visit, and for visits that share one vector.
+    The deviation is 0 for one visit, and for visits that share one vector. `by_member` says that
+    the visits of ordinary members are partitioned by member already.
     """
     read = _vector_reader(vectors.popular, width)
 
@@ -46,7 +49,8 @@ def reading_profiles(visits: DataFrame | SkewSplit, vectors: TextLookup, width:
 
     def fold_light(rows: DataFrame) -> DataFrame:
         if vectors.rare is None:
-            return _fold(readings(rows.repartition("member_id")), read, width)
+            rows = rows if by_member else rows.repartition("member_id")
+            return _fold(readings(rows), read, width)
         return _fold(readings(rows).repartition("member_id"), read, width)
 
     def fold_heavy(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.text import fingerprint, visit_text
@@ -24,6 +24,12 @@ _BYTES_PER_KEY = 64
 _POPULARITY_LEVELS_PER_DOUBLING = 4
 
 
+def broadcast_rows(spark: SparkSession, value_bytes: int) -> int:
+    """How many keys, with values of that size, a lookup may broadcast."""
+    setting = spark.conf.get(BROADCAST_BYTES_SETTING, None)
+    return int(setting or DEFAULT_BROADCAST_BYTES) // (_BYTES_PER_KEY + value_bytes)
+
+
 def text_key(text: Column | str | None = None) -> list[Column]:
     """The `TEXT_KEY` columns of a text; by default, of a visit's text."""
     halves = fingerprint(visit_text() if text is None else text)
@@ -61,8 +67,7 @@ class TextLookup:
     @classmethod
     def of(cls, table: DataFrame, value_bytes: int) -> TextLookup:
         """Store a frame of text keys, `visit_count` and values of at most `value_bytes` a row."""
-        setting = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, None)
-        room = int(setting or DEFAULT_BROADCAST_BYTES) // (_BYTES_PER_KEY + value_bytes)
+        room = broadcast_rows(table.sparkSession, value_bytes)
         popularity = F.floor(F.log2("visit_count") * _POPULARITY_LEVELS_PER_DOUBLING)
         table = materialize(table)
         # A 64-bit count allows only 256 levels of popularity.

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from holdfast.dataset import union_tagged
 from holdfast.functions.numbers import format_metric, share_size
 from holdfast.models.churn import ChurnModel
-from holdfast.models.experiments import Experiment
+from holdfast.models.experiments import Experiment, validation_scores
 from holdfast.models.training import score
 from holdfast.operators.costs import campaign_costs, cheapest_campaigns
 from holdfast.operators.encoders import TextEncoder
-from holdfast.operators.members import TRAIN, VALIDATION, MemberSplit, class_counts, select_subset
+from holdfast.operators.features import Activity
+from holdfast.operators.members import VALIDATION, MemberSplit, class_counts
 from holdfast.operators.metrics import metrics_table
 from holdfast.operators.ranking import SCORE, Ranking, predicted, with_rank
 from holdfast.plans.steps import choose_encoder, holdout_experiment, train_and_save
@@ -35,19 +36,38 @@ def validation_run(
 ) -> DataFrame:
     """Train on 90% of the active members, then score and rank both subsets.
 
-    Class counts, ROC AUC and class reports go to the log; no output file is written. To have the
-    metrics as a table, pass the result to `metrics_table` with `by=["subset"]`.
+    The table of `validation_report` goes to the log; no output file is written.
     """
-    scored = _validation_scores(spark, data_dir, seed, encoder)
+    tagged, scored = _validate(spark, data_dir, seed, encoder)
 
     def log_metrics() -> None:
         metrics = metrics_table(scored, threshold, by=["subset"])
         report(log, "Metrics", metrics.withColumn("metric_value", format_metric("metric_value")))
 
-    ranked, _ = concurrently(spark, lambda: with_rank(scored, by=["subset"]), log_metrics)
+    ranked, *_ = concurrently(
+        spark,
+        lambda: with_rank(scored, by=["subset"]),
+        lambda: report(log, "Labelled members", class_counts(tagged)),
+        log_metrics,
+    )
     return ranked.select("member_id", "subset", SCORE, "churn", "outreach", "signup_date", "rank")
 
 
+def validation_report(
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = CHURN_THRESHOLD,
+    seed: int = SEED,
+    encoder: TextEncoder | None = None,
+) -> DataFrame:
+    """Give each validation subset's labelled members, ROC AUC and class report as one table."""
+    tagged, scored = _validate(spark, data_dir, seed, encoder)
+    counts = class_counts(tagged).select(
+        "subset", F.lit("labelled_members"), F.col("churn").cast("string"), "members"
+    )
+    return metrics_table(scored, threshold, by=["subset"]).union(counts)
+
+
 def holdout_run(
     spark: SparkSession,
     data_dir: str,
@@ -57,10 +77,44 @@ def holdout_run(
     encoder: TextEncoder | None = None,
 ) -> DataFrame:
     """Train on all training data and rank the holdout, writing its metrics and outreach list."""
-    ranking = _holdout_ranking(spark, data_dir, encoder)
+    ranking = _holdout_ranking(holdout_experiment(spark, data_dir, encoder))
     return _publish(ranking, output_folder(spark, output_dir, "holdout"), threshold, share)
 
 
+def final_model_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    threshold: float = CHURN_THRESHOLD,
+    encoder: TextEncoder | None = None,
+) -> DataFrame:
+    """Score training and holdout members with the final model, to show how much it overfits.
+
+    Each row carries the figures of its dataset and class. All figures are written as `metrics`.
+    """
+    experiment = holdout_experiment(spark, data_dir, encoder)
+    inputs = {"train": experiment.training.inputs, "test": experiment.holdout}
+    scores = {name: score(rows, experiment.model) for name, rows in inputs.items()}
+    scored = materialize(union_tagged("dataset", scores))
+    folder = output_folder(spark, output_dir, "final_model")
+    metrics = write_table(metrics_table(scored, threshold, by=["dataset"]), folder, "metrics")
+
+    entry = F.struct(F.concat_ws(" ", "metric", "label"), "metric_value")
+    figures = F.map_from_entries(F.collect_list(entry)).alias("figures")
+    one_row_per_dataset = F.broadcast(metrics.groupBy("dataset").agg(figures))
+    figure = F.col("figures")
+    ranked = with_rank(scored, by=["dataset"]).join(one_row_per_dataset, "dataset")
+    return ranked.select(
+        *("dataset", "member_id", "churn", SCORE, predicted(threshold), "rank"),
+        (F.zeroifnull(figure["support 1"]) / figure["support macro avg"]).alias("churn_rate"),
+        *[figure[f"{name} all"].alias(name) for name in ("roc_auc", "accuracy")],
+        *[
+            figure[F.concat_ws(" ", F.lit(name), "churn")].alias(f"class_{name}")
+            for name in ("precision", "recall", "f1")
+        ],
+    )
+
+
 def outreach_campaign_plan(
     spark: SparkSession,
     data_dir: str,
@@ -75,15 +129,20 @@ def outreach_campaign_plan(
     Writes the validation cost curve, the holdout's metrics and the outreach list. Nothing is
     written until both models are trained, and a rerun replaces all three.
     """
-    encoder = choose_encoder(spark, data_dir, encoder)
+    encoder, train = choose_encoder(spark, data_dir, encoder), read_dataset(spark, data_dir)
+    split = MemberSplit.draw(train, seed=seed)
+    tagged = split.tag(train)
+    activity = Activity.of(tagged)
 
     def validation_costs() -> DataFrame:
-        scored = _validation_scores(spark, data_dir, seed, encoder)
+        scored = validation_scores(tagged, split, encoder, activity)
         return campaign_costs(Ranking(scored.where(F.col("subset") == VALIDATION)), [cost_ratio])
 
-    costs, ranking = concurrently(
-        spark, validation_costs, lambda: _holdout_ranking(spark, data_dir, encoder)
-    )
+    def holdout_ranking() -> Ranking:
+        holdout = read_dataset(spark, data_dir, "test")
+        return _holdout_ranking(Experiment.run(train, holdout, encoder, activity=activity))
+
+    costs, ranking = concurrently(spark, validation_costs, holdout_ranking)
     folder = output_folder(spark, output_dir, "campaign")
     best_pct = cheapest_campaigns(write_table(costs, folder, "validation_costs")).first().best_pct
     ranked, outcome = concurrently(
@@ -128,25 +187,20 @@ def score_with_saved_model(
     return score_new_members(spark, data_dir, f"{folder}/model", folder, threshold, encoder)
 
 
-def _validation_scores(
+def _validate(
     spark: SparkSession, data_dir: str, seed: int, encoder: TextEncoder | None
-) -> DataFrame:
-    """The scores of both subsets, under a model that has seen only the training subset."""
+) -> tuple[Dataset, DataFrame]:
     dataset = read_dataset(spark, data_dir)
-    tagged = MemberSplit.draw(dataset, seed=seed).tag(dataset)
-    train, validation = select_subset(tagged, TRAIN), select_subset(tagged, VALIDATION)
-    experiment, _ = concurrently(
+    split, chosen = concurrently(
         spark,
-        lambda: Experiment.run(train, validation, choose_encoder(spark, data_dir, encoder)),
-        lambda: report(log, "Labelled members", class_counts(tagged)),
+        lambda: MemberSplit.draw(dataset, seed=seed),
+        lambda: choose_encoder(spark, data_dir, encoder),
     )
-    inputs = {TRAIN: experiment.training.inputs, VALIDATION: experiment.holdout}
-    scores = {subset: score(rows, experiment.model) for subset, rows in inputs.items()}
-    return materialize(union_tagged("subset", scores))
+    tagged = split.tag(dataset)
+    return tagged, validation_scores(tagged, split, chosen)
 
 
-def _holdout_ranking(spark: SparkSession, data_dir: str, encoder: TextEncoder | None) -> Ranking:
-    experiment = holdout_experiment(spark, data_dir, encoder)
+def _holdout_ranking(experiment: Experiment) -> Ranking:
     return Ranking(materialize(score(experiment.holdout, experiment.model)))
 
 

@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.models.training import shuffled_matrix
 from holdfast.operators.basis import DIMENSIONS
 from holdfast.operators.categories import (
-    CODE,
     category_rows,
-    collect_vocabularies,
     count_per_member,
+    store_vocabularies,
     vocabulary_table,
 )
 from holdfast.operators.custom import MemberCalculation, member_statistics
@@ -61,8 +60,8 @@ def holdout_features(
     encoder: TextEncoder | None = None,
 ) -> DataFrame:
     """Build the holdout's feature table with the vocabularies and basis of the training data."""
-    visits, claims = (read_table(spark, data_dir, name) for name in ("web_visits", "claims"))
-    layout = FeatureLayout.fit(visits, claims, choose_encoder(spark, data_dir, encoder), dimensions)
+    training = read_dataset(spark, data_dir, labels=False)
+    layout, _ = FeatureLayout.fit(training, choose_encoder(spark, data_dir, encoder), dimensions)
     return layout.transform(read_dataset(spark, data_dir, "test"))
 
 
@@ -101,8 +100,8 @@ def claim_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def claim_code_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every holdout claim one 0-or-1 column for each diagnosis code known from training."""
     claimed = category_rows(claims=read_table(spark, data_dir, "claims"))
-    codes = collect_vocabularies(vocabulary_table(claimed))[CODE]
-    return read_table(spark, data_dir, "claims", "test").select("*", *codes.indicators("icd_code"))
+    _, codes = store_vocabularies(vocabulary_table(claimed))
+    return codes.with_indicators(read_table(spark, data_dir, "claims", "test"), "icd_code")
 
 
 def feature_vocabulary(

@@ -10,18 +10,13 @@ from holdfast.models.boosting import Boosting
 from holdfast.models.churn import ChurnModel
 from holdfast.models.experiments import Experiment, Model
 from holdfast.models.training import TrainingSet
-from holdfast.operators.encoders import SentenceEncoder, TextEncoder, WordVectorEncoder
-from holdfast.sources.folders import list_folder
-from holdfast.sources.tables import read_dataset, read_table, table_path
+from holdfast.operators.encoders import TextEncoder, word_encoder
+from holdfast.sources.tables import read_dataset, read_table
 
 
 def choose_encoder(spark: SparkSession, data_dir: str, chosen: TextEncoder | None) -> TextEncoder:
-    """The caller's encoder, the word vectors that come with the data, or the sentence model."""
-    if chosen is not None:
-        return chosen
-    if not list_folder(spark, table_path(data_dir, "word_vectors")):
-        return SentenceEncoder()
-    return WordVectorEncoder.from_table(read_table(spark, data_dir, "word_vectors"))
+    """The caller's encoder, or else one for the word vectors that come with the data."""
+    return word_encoder(read_table(spark, data_dir, "word_vectors")) if chosen is None else chosen
 
 
 def event_tables(

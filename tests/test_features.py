@@ -1,23 +1,23 @@
 """The feature table, its vocabularies and its text vectors against pandas and NumPy."""
 
 import re
-import sys
 from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import AnalysisException, PythonException
+from pyspark.sql import functions as F
 
 from holdfast.dataset import Dataset
-from holdfast.operators import categories
+from holdfast.operators import encoders
 from holdfast.operators.basis import Basis
-from holdfast.operators.encoders import WordVectorEncoder
+from holdfast.operators.encoders import SentenceEncoder, WordVectorEncoder, word_encoder
 from holdfast.operators.features import GAP_COLUMNS, FeatureLayout
 from holdfast.operators.texts import DEFAULT_BROADCAST_BYTES, TextLookup, distinct_texts, text_key
 from holdfast.plans import features, texts
 from holdfast.sources.tables import read_dataset
-from tests.support import LengthEncoder, collect, load, rows_of
+from tests.support import LengthEncoder, assert_same_rows, collect, load, rows_of
 
 
 def text_of(visits):
@@ -131,12 +131,6 @@ def test_indicators_keep_the_training_columns(spark, awkward_data):
     assert all(list(row[3:]) == [int(row.icd_code == code) for code in codes] for row in rows)
 
 
-def test_a_vocabulary_too_large_for_slots_is_refused(spark, awkward_data, monkeypatch):
-    monkeypatch.setattr(categories, "MAX_VOCABULARY_SIZE", 5)
-    with pytest.raises(ValueError, match="at most 5 titles and codes"):
-        features.member_features(spark, awkward_data)
-
-
 def test_training_without_visits_gives_a_layout_that_still_takes_them(spark, awkward_data):
     full = read_dataset(spark, awkward_data)
     bare = Dataset(rows_of(spark, "web_visits", []), full.app_usage, rows_of(spark, "claims", []))
@@ -196,17 +190,30 @@ def test_word_vectors_ignore_case_order_and_punctuation():
     np.testing.assert_allclose(vectors, [[0.6, 0.8], [0.6, 0.8], [0, 0], [0, 0]])
 
 
-def test_a_sentence_model_is_used_where_it_is_installed(spark, awkward_data, sentence_model):
-    rows = texts.embed_with_sentence_model(spark, awkward_data, "a-model").collect()
-    assert all(row[1:] == ("a-model", [len(row.visit_text), 1]) for row in rows)
+def test_a_sentence_model_is_used_only_when_asked_for(spark, awkward_data, sentence_model):
+    rows = texts.embed_visit_texts(spark, awkward_data, SentenceEncoder("a-model")).collect()
+    assert all(row[1:] == (None, [len(row.visit_text), 1]) for row in rows)
+    with pytest.raises(AnalysisException, match="mistyped/word_vectors"):
+        texts.embed_visit_texts(spark, f"{awkward_data}/mistyped")
+
+
+def test_joined_word_vectors_give_what_broadcast_ones_give(spark, awkward_data, monkeypatch):
+    expected = texts.embed_visit_texts(spark, awkward_data).toArrow()
+    monkeypatch.setattr(encoders, "MAX_BROADCAST_WORD_BYTES", 0)
+    assert_same_rows(texts.embed_visit_texts(spark, awkward_data), expected)
 
 
-def test_word_vectors_openly_stand_in_for_a_sentence_model(spark, small_data, monkeypatch, caplog):
-    monkeypatch.setitem(sys.modules, "sentence_transformers", None)
-    result = collect(texts.embed_with_sentence_model(spark, small_data), "visit_text")
-    assert set(result.encoder) == {"word_vectors"} and "instead of" in caplog.text
-    expected = vectors_of(small_data, result.visit_text)
-    np.testing.assert_allclose(np.stack(result.embedding), expected, atol=1e-12)
+def test_hundreds_of_thousands_of_titles_and_words(spark, monkeypatch):
+    monkeypatch.setattr(encoders, "MAX_BROADCAST_WORD_BYTES", 2**20)
+    numbers = spark.range(260_000).withColumn("word", F.concat(F.lit("w"), "id"))
+    encoder = word_encoder(numbers.selectExpr("word", "array(3F, 4F) AS embedding"))
+    visits = numbers.selectExpr(
+        "id % 4 AS member_id", "word AS title", "word AS description", "now() AS event_time"
+    )
+    dataset = Dataset(visits, rows_of(spark, "app_usage", []), rows_of(spark, "claims", []))
+    table = collect(FeatureLayout.fit_transform(dataset, encoder)[1], "member_id")
+    assert np.stack(table.page_counts).sum(axis=0).tolist() == [1] * 260_000
+    np.testing.assert_allclose(np.stack(table.emb_mean), [[0.6, 0.8]] * 4)
 
 
 @pytest.mark.parametrize("room, popular", [(0, 0), (5, 4), (8, 8)])

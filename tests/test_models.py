@@ -17,9 +17,10 @@ from holdfast.models.churn import ChurnModel
 from holdfast.models.segments import content_segments
 from holdfast.models.training import OneClassError, TrainingSet, score
 from holdfast.models.tuning import Search
+from holdfast.operators.encoders import SentenceEncoder
 from holdfast.operators.ranking import SCORE
 from holdfast.plans import campaigns, modelling, texts
-from holdfast.plans.steps import choose_encoder, holdout_experiment
+from holdfast.plans.steps import holdout_experiment
 from holdfast.runtime import local_frame
 from holdfast.sources.tables import read_dataset
 from tests.support import LengthEncoder, assert_same_rows, collect, load, pairwise_auc
@@ -155,10 +156,8 @@ def test_a_model_with_a_callers_encoder_needs_it_again(spark, awkward_data, tmp_
     assert_same_rows(loaded.score(dataset), model.score(dataset))
 
 
-def test_data_without_word_vectors_gets_the_sentence_model_also_after_saving(
-    spark, awkward_data, tmp_path, sentence_model
-):
-    encoder = choose_encoder(spark, str(tmp_path), None)
+def test_a_saved_model_names_its_sentence_model(spark, awkward_data, tmp_path, sentence_model):
+    encoder = SentenceEncoder()
     model = ChurnModel.train(read_dataset(spark, awkward_data), encoder, Boosting(trees=1))
     model.save(spark, str(tmp_path))
     assert ChurnModel.load(spark, str(tmp_path)).layout.embedding.encoder.name == encoder.name
