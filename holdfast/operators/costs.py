@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from holdfast.dataset import union_tagged
 from holdfast.functions.numbers import sum_or_zero
-from holdfast.operators.ranking import Ranking
+from holdfast.operators.ranking import Ranking, with_rank
 from holdfast.programme import COST_RATIOS, OUTREACH_PERCENTS
 from holdfast.runtime import local_frame
 
@@ -40,9 +41,54 @@ def perfect_campaign_costs(
     return _priced(lists.withColumn("fn", F.greatest(churners - F.col("n"), F.lit(0))), ratios)
 
 
-def mark_cheapest(costs: DataFrame) -> DataFrame:
+def uplift_campaign_costs(
+    members: DataFrame,
+    ratios: Sequence[float] = COST_RATIOS,
+    percents: Sequence[int] = OUTREACH_PERCENTS,
+) -> DataFrame:
+    """Costs when a contact lowers a member's `risk_without` only by their `uplift`.
+
+    Lists are cut from a `ranking` by risk and from one by uplift. `observed_saved` checks the
+    estimate against the churn rates of the list's two outreach arms.
+    """
+    size, at_risk = members.agg(F.count("*"), F.sum("risk_without")).first()
+    lengths = _list_lengths(size, percents)
+    orders = {"risk": "risk_without", "uplift": "uplift"}
+    both = {name: members.withColumn("priority", F.col(by)) for name, by in orders.items()}
+    ranked = with_rank(union_tagged("ranking", both), "priority", by=["ranking"])
+
+    # Members are added up in the shortest list that holds them, and those totals in all longer ones.
+    cuts = F.lit(sorted(set(lengths.values())))
+    shortest = F.array_min(F.filter(cuts, lambda n: n >= F.col("rank"))).alias("shortest")
+    sums = {"saved": F.col("uplift")}
+    for arm in (0, 1):
+        in_arm = (F.col("outreach") == arm).cast("long")
+        sums |= {f"members_{arm}": in_arm, f"churners_{arm}": in_arm * F.col("churn")}
+    totals = (
+        ranked.groupBy("ranking", shortest)
+        .agg(*[F.sum(value).alias(name) for name, value in sums.items()])
+        .withColumn("n", F.explode(F.filter(cuts, lambda n: n >= F.col("shortest"))))
+        .groupBy("ranking", "n")
+        .agg(*[F.sum(name).alias(name) for name in sums])
+    )
+    grid = [(name, float(r), *cut) for name in orders for r in ratios for cut in lengths.items()]
+    schema = "ranking string, cost_ratio double, pct int, n bigint"
+    lists = local_frame(members.sparkSession, grid, schema).join(totals, ["ranking", "n"], "left")
+    left = (at_risk or 0.0) - F.zeroifnull("saved")
+    rate_without, rate_with = (F.try_divide(f"churners_{arm}", f"members_{arm}") for arm in (0, 1))
+    priced = lists.withColumn("cost", F.col("n") * F.col("cost_ratio") + left)
+    return mark_cheapest(priced, by=["ranking"]).select(
+        *("ranking", "cost_ratio", "pct", "n"),
+        F.zeroifnull("saved").alias("expected_saved"),
+        left.alias("expected_churners"),
+        *("cost", "is_best"),
+        (F.col("n") * (rate_without - rate_with)).alias("observed_saved"),
+    )
+
+
+def mark_cheapest(costs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add `is_best`: true at each ratio's least cost, and at the smallest percentage on ties."""
-    cheapest_first = Window.partitionBy("cost_ratio").orderBy("cost", "pct")
+    cheapest_first = Window.partitionBy(*by, "cost_ratio").orderBy("cost", "pct")
     return costs.withColumn("is_best", F.row_number().over(cheapest_first) == 1)
 
 

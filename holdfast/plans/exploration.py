@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators.categories import category_rows, value_counts
+from holdfast.operators.cohorts import frequent_code_sets
 from holdfast.operators.diagnoses import activity_around_diagnoses, members_by_code, with_code_flags
 from holdfast.operators.drift import category_drift, feature_drift
 from holdfast.operators.effects import (
@@ -104,6 +105,14 @@ def priority_cohort_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn_by(with_code_flags(labels, claims, flags), *flags.values())
 
 
+def frequent_diagnosis_sets(
+    spark: SparkSession, data_dir: str, min_members: int = 10, one_in: int = 1000
+) -> DataFrame:
+    """Find every set of diagnoses that many members share, and rank the sets by their churn."""
+    claims, labels = (read_table(spark, data_dir, name) for name in ("claims", "churn_labels"))
+    return frequent_code_sets(claims, labels, min_members, one_in)
+
+
 def visits_around_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare members' visits in the week before and the week after each kind of diagnosis."""
     visits, claims = (read_table(spark, data_dir, name) for name in ("web_visits", "claims"))
