@@ -4,9 +4,9 @@ A batch writes its changes to `<table>.parquet/batch=<n>` and then leaves a mark
 marked batches, so a batch that stops half-way has no effect and is simply written again, and one
 that was already applied is skipped. A batch writes only the rows that it changes.
 
-What a batch costs follows the batch, not the store. Rows lie in the order of a hash of what they are
-looked up by, in small pages, so a lookup reads only the pages that hold its keys. And batches are
-merged in tiers, so a row is rewritten a logarithmic number of times.
+Rows lie in the order of a hash of what they are looked up by, in small pages, so a small batch
+reads only the pages that hold its keys. Batches are merged in tiers, so a row is rewritten a
+logarithmic number of times.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from holdfast.operators.skew import SkewSplit, rows_matching, split_heavy, with_member
-from holdfast.runtime import local_frame, materialize
+from holdfast.runtime import local_frame, materialize, shuffle_partitions
 from holdfast.sources.folders import claim, leave_marker, list_folder
 from holdfast.sources.tables import table_path
 
@@ -33,8 +33,11 @@ MERGE_INTERVAL = 16
 BY_MEMBER = ("member_id",)
 PAGE_ROWS = 500
 
-# A batch with more keys than this would read a good part of the pages anyway, and reads all.
-MAX_LOOKED_UP_KEYS = 5_000
+# With more keys than this, a filter that names them all gets too long, and a batch reads all pages.
+MAX_LOOKED_UP_KEYS = 1_000
+
+# Spark hands Parquet a list of up to so many values one by one, and a longer one as a mere range.
+_LISTED_VALUES = 10
 
 _WITHDRAWN, _PLACE = "withdrawn", "key_hash"
 
@@ -154,10 +157,13 @@ class BatchStore(ABC, Generic[Batch]):
         root = claim(self.spark, table_path(self.folder, table.name))
         options = {}
         if table.found_by:
-            # Rebalancing joins small stretches of the order, and splits that of a heavy member.
-            stretch = F.shiftright(table.place, 48)
+            # A file gets a few long stretches of the order, so most files rule a key out at once.
+            # Rebalancing joins small stretches, and splits that of a heavy member.
+            bits = (2 * shuffle_partitions(self.spark)).bit_length()
+            stretch = F.shiftright(table.place, 64 - bits)
             placed = rows.withColumns({_PLACE: table.place, "_stretch": stretch})
-            rows = placed.hint("rebalance", "_stretch").drop("_stretch").sortWithinPartitions(_PLACE)
+            rows = placed.hint("rebalance", "_stretch").drop("_stretch")
+            rows = rows.sortWithinPartitions(_PLACE)
             options = {"parquet.page.row.count.limit": PAGE_ROWS}
         rows.write.mode("overwrite").options(**options).parquet(f"{root}/batch={self.batches}")
 
@@ -232,7 +238,13 @@ def _near(rows: DataFrame, table: StoredTable, keys: DataFrame) -> DataFrame:
     places = keys.select(table.place).limit(MAX_LOOKED_UP_KEYS + 1).toArrow()[0].to_pylist()
     if len(places) > MAX_LOOKED_UP_KEYS:
         return rows
-    return rows.where(F.col(_PLACE).isin(places) | F.col(_PLACE).isNull())
+    return rows.where(_one_of(places) | F.col(_PLACE).isNull())
+
+
+def _one_of(places: list[int]) -> Column:
+    if len(places) <= _LISTED_VALUES:
+        return F.col(_PLACE).isin(places)
+    return _one_of(places[::2]) | _one_of(places[1::2])
 
 
 def _newest(versions: DataFrame, key: tuple[str, ...]) -> DataFrame:

@@ -15,6 +15,7 @@ from holdfast.streaming.embeddings import TextVectorStore
 from holdfast.streaming.features import ActivityFeatures, UsageFeatures
 from holdfast.streaming.scoring import MemberScores, activity_rows
 from holdfast.streaming.sessions import InactivitySpells, VisitSessions
+from holdfast.streaming.store import MAX_LOOKED_UP_KEYS, PAGE_ROWS
 from tests.support import LengthEncoder
 from tests.work import recorded_work
 
@@ -72,3 +73,12 @@ def test_five_rows_read_under_a_tenth_of_a_store(spark, awkward_data, tmp_path,
     with recorded_work(spark, tmp_path) as work:
         store.apply("small", as_batch(made_up_rows(spark, 5)))
     assert 0 < work.read.total() < stored / 10
+
+
+@pytest.mark.parametrize("keys", [30, MAX_LOOKED_UP_KEYS])
+def test_a_batch_reads_about_a_page_per_key(spark, tmp_path, keys):
+    store = VisitSessions(spark, f"{tmp_path}/store")
+    store.apply("large", made_up_rows(spark, 2 * PAGE_ROWS * keys))
+    with recorded_work(spark, tmp_path) as work:
+        store.apply("small", made_up_rows(spark, keys))
+    assert work.read.total() < 1.6 * PAGE_ROWS * keys
