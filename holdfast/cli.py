@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -39,8 +39,10 @@ _JOB_MODULES = (
 # Parameters that take Python objects, and so have no command-line option.
 _PYTHON_ONLY = ("spark", "encoder", "calculation")
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def jobs() -> Jobs:
     """Every job by name."""
     return {
         name: job
@@ -50,10 +52,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, available: Jobs | None = None) -> None:
     """Run one job, then save its result or show the first rows of it."""
-    options = vars(_parser().parse_args(arguments))
-    job, result_path = jobs()[options.pop("job")], options.pop("result")
+    available = available or jobs()
+    options = vars(_parser(available).parse_args(arguments))
+    job, result_path = available[options.pop("job")], options.pop("result")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
     result = job(build_session(), **options)
@@ -63,10 +66,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(available: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("holdfast", description="Member-retention jobs on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in jobs().items():
+    for name, job in available.items():
         description = inspect.getdoc(job)
         summary = description.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)

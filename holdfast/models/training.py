@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import ProbabilisticClassificationModel
@@ -111,7 +111,7 @@ def prepare_training(
     dataset: Dataset,
     encoder: TextEncoder,
     dimensions: int = DIMENSIONS,
-    activity: Activity | None = None,
+    activity: Callable[[], Activity] | None = None,
 ) -> tuple[FeatureLayout, TrainingSet]:
     """Fit the feature layout on a labelled dataset, and store all its members as model input.
 

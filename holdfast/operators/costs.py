@@ -57,7 +57,7 @@ def uplift_campaign_costs(
     both = {name: members.withColumn("priority", F.col(by)) for name, by in orders.items()}
     ranked = with_rank(union_tagged("ranking", both), "priority", by=["ranking"])
 
-    # Members are added up in the shortest list that holds them, and those totals in all longer ones.
+    # Members are added up in the shortest list that holds them, and then in all longer ones.
     cuts = F.lit(sorted(set(lengths.values())))
     shortest = F.array_min(F.filter(cuts, lambda n: n >= F.col("rank"))).alias("shortest")
     sums = {"saved": F.col("uplift")}

@@ -25,7 +25,7 @@ class MemberCalculation:
 
     A heavy member's times are sorted and packed by many tasks, and then handed to `calculate` in
     one, which needs about 24 bytes per event. To spread that work as well, give `calculate_heavy`:
-    it gets the events of all such members as a frame, and returns `member_id` with the same results.
+    it gets the events of all such members as a frame, and returns `member_id` and the results.
     """
 
     results: str

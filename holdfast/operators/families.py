@@ -21,7 +21,7 @@ AGGREGATES = {
 def aggregate_families(
     rows: DataFrame, key: str, aggregates_by_prefix: Mapping[str, Sequence[str]]
 ) -> DataFrame:
-    """Per non-null key, `<column>_<aggregate>` for each aggregate of each prefix of a column's name.
+    """Per non-null key, `<column>_<aggregate>` for every aggregate of a column's prefixes.
 
     Aggregates are named as in `AGGREGATES`, and skip nulls. Counts and sums are never null.
     """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -176,13 +177,13 @@ class FeatureLayout:
         encoder: TextEncoder,
         dimensions: int = DIMENSIONS,
         on: Column | None = None,
-        activity: Activity | None = None,
+        activity: Callable[[], Activity] | None = None,
     ) -> tuple[FeatureLayout, DataFrame]:
-        """Fit a layout and build the whole dataset's feature table, from its `activity` if given."""
+        """Fit a layout and build the whole dataset's feature table. `activity` may be shared."""
         (layout, vectors), activity = concurrently(
             dataset.web_visits.sparkSession,
             lambda: cls.fit(dataset, encoder, dimensions, on),
-            lambda: activity or Activity.of(dataset),
+            activity or (lambda: Activity.of(dataset)),
         )
         return layout, layout.assemble(activity, vectors)
 

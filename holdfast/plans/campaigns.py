@@ -20,7 +20,7 @@ from holdfast.operators.metrics import metrics_table
 from holdfast.operators.ranking import SCORE, Ranking, predicted, with_rank
 from holdfast.plans.steps import choose_encoder, holdout_experiment, train_and_save
 from holdfast.programme import CHURN_THRESHOLD, COST_RATIO, OUTREACH_SHARE, SEED
-from holdfast.runtime import concurrently, materialize, output_folder, report
+from holdfast.runtime import concurrently, materialize, output_folder, report, started
 from holdfast.sources.outreach_lists import write_outreach_list
 from holdfast.sources.tables import read_dataset, write_table
 
@@ -60,7 +60,7 @@ def validation_report(
     seed: int = SEED,
     encoder: TextEncoder | None = None,
 ) -> DataFrame:
-    """Give each validation subset's labelled members, ROC AUC and class report as one table."""
+    """Give both subsets' labelled members, ROC AUC and class report as one table."""
     tagged, scored = _validate(spark, data_dir, seed, encoder)
     counts = class_counts(tagged).select(
         "subset", F.lit("labelled_members"), F.col("churn").cast("string"), "members"
@@ -130,12 +130,11 @@ def outreach_campaign_plan(
     written until both models are trained, and a rerun replaces all three.
     """
     encoder, train = choose_encoder(spark, data_dir, encoder), read_dataset(spark, data_dir)
-    split = MemberSplit.draw(train, seed=seed)
-    tagged = split.tag(train)
-    activity = Activity.of(tagged)
+    split = started(spark, lambda: MemberSplit.draw(train, seed=seed))
+    activity = started(spark, lambda: Activity.of(split().tag(train)))
 
     def validation_costs() -> DataFrame:
-        scored = validation_scores(tagged, split, encoder, activity)
+        scored = validation_scores(split().tag(train), split(), encoder, activity)
         return campaign_costs(Ranking(scored.where(F.col("subset") == VALIDATION)), [cost_ratio])
 
     def holdout_ranking() -> Ranking:

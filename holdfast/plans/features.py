@@ -134,7 +134,7 @@ def weekly_feature_snapshots(
     """
     day = date.fromisoformat(as_of) if as_of else None
     if day and day not in SNAPSHOT_DAYS:
-        raise ValueError(f"A snapshot is of a Monday from {SNAPSHOT_DAYS[0]} to {SNAPSHOT_DAYS[-1]}")
+        raise ValueError(f"Expected a Monday from {SNAPSHOT_DAYS[0]} to {SNAPSHOT_DAYS[-1]}")
     folder = output_folder(spark, output_dir, "snapshots")
     snapshots = feature_snapshots(read_dataset(spark, data_dir, labels=False))
     if day:

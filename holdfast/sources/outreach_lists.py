@@ -13,9 +13,10 @@ LIST_COLUMNS = ("member_id", "prioritization_score", "churn", "outreach", "signu
 def write_outreach_list(listed: DataFrame, folder: str) -> DataFrame:
     """Write ranked members in place of any earlier list, and return the list as read back.
 
-    Ranks rise within each file and across the files in name order.
+    The members come from a `Ranking`, whose partitions are in rank order already. So ranks rise
+    within each file and across the files in name order, without another shuffle.
     """
     path = f"{folder}/{LIST_NAME}"
     rows = listed.select(*LIST_COLUMNS)
-    write_csv(rows.orderBy("rank"), path)
+    write_csv(rows.sortWithinPartitions("rank"), path)
     return read_csv(listed.sparkSession, path, rows.schema)

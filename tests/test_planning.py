@@ -67,7 +67,8 @@ def test_churn_is_predicted_better_from_more_weeks(spark, large_data, tmp_path):
     assert sorted(early.member_id) == sorted(labels.member_id)
     events = pd.concat(load(large_data, f"test_{name}") for name in ("web_visits", "app_usage"))
     claims = load(large_data, "test_claims")
-    seen = events[events.event_time < days[0]], claims[pd.to_datetime(claims.diagnosis_date) < days[0]]
+    claimed = pd.to_datetime(claims.diagnosis_date)
+    seen = events[events.event_time < days[0]], claims[claimed < days[0]]
     assert early.rows_seen.sum() == sum(t.member_id.isin(labels.member_id).sum() for t in seen)
     np.testing.assert_allclose(early.roc_auc, pairwise_auc(early[SCORE], early.churn))
     top = early.churn[: int(0.29 * len(early))]
@@ -122,7 +123,7 @@ def test_frequent_sets_match_counting_every_subset(spark, tmp_path):
 def test_recommended_pages_are_unread_and_beat_the_most_popular(spark, large_data):
     visits = load(large_data, "web_visits").dropna(subset=["member_id", "title", "event_time"])
     is_past = visits.event_time < "2025-07-14"
-    read, later = ({*zip(part.member_id, part.title)} for part in (visits[is_past], visits[~is_past]))
+    read, later = ({*zip(v.member_id, v.title)} for v in (visits[is_past], visits[~is_past]))
     terms = "|".join(sum(TOPIC_TERMS.values(), ()))
     readers = pd.Series(title for _, title in read).value_counts()
     popular = readers.index[readers.index.str.contains(f"(?i)(?<![a-z0-9])(?:{terms})(?![a-z0-9])")]
@@ -141,6 +142,7 @@ def test_recommended_pages_are_unread_and_beat_the_most_popular(spark, large_dat
 def test_families_are_found_by_prefix_and_named_by_aggregate(spark):
     rows = [(1, 1, None, "a"), (1, 3, None, "a"), (2, None, 5, "A"), (None, 9, 9, "b")]
     frame = local_frame(spark, rows, "id int, `x.one` int, x_two int, X string")
-    result = aggregate_families(frame, "id", {"x": ["sum"], "x.": ["sum", "mean"], "X": ["nunique"]})
+    families = {"x": ["sum"], "x.": ["sum", "mean"], "X": ["nunique"]}
+    result = aggregate_families(frame, "id", families)
     assert result.columns == ["id", "x.one_sum", "x_two_sum", "x.one_mean", "X_nunique"]
     assert sorted(result.collect()) == [(1, 4, 0, 2.0, 1), (2, 0, 5, None, 1)]

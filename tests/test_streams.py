@@ -164,11 +164,13 @@ def test_a_text_is_encoded_only_in_its_first_load(spark, awkward_data, tmp_path)
 
 
 def test_a_rerun_loads_the_texts_of_new_files(spark, awkward_data, tmp_path):
-    data, output, tables = f"{tmp_path}/data", f"{tmp_path}/output", ["web_visits", "test_web_visits"]
+    data, output = str(tmp_path / "data"), str(tmp_path / "output")
+    tables = ["web_visits", "test_web_visits"]
     for parts in ([0], [1, 2, 3]):
         deliver(awkward_data, data, tables, parts)
         stored = streams.incremental_text_embeddings(spark, data, output, LengthEncoder())
-        assert stored.agg(F.sum("visit_count")).first()[0] == sum(len(load(data, t)) for t in tables)
+        visits = sum(len(load(data, table)) for table in tables)
+        assert stored.agg(F.sum("visit_count")).first()[0] == visits
 
 
 def test_a_store_that_has_lost_its_progress_refuses_the_stream(spark, awkward_data, tmp_path):
