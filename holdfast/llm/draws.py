@@ -1,4 +1,4 @@
-"""The random parts of a mix. Each is a pure function of a seed, so any task can compute any part."""
+"""The random parts of a mix. Each is a function of a seed, so any task can compute any part."""
 
 from __future__ import annotations
 

@@ -81,7 +81,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each document by the quality rules, with its source as its host."""
-    return QualityReview(read_corpus(spark, data_dir)).verdicts()
+    verdicts = QualityReview(read_corpus(spark, data_dir)).verdicts()
+    return verdicts.select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept", "failed", "host", "host_rate", "host_kept"),
+    )
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,3 +113,16 @@ def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_corpus(spark, data_dir, "labels")
     wanted = labels.where((F.col("quality") == 1) & (F.col("toxic") == 0))
     return score_documents(read_corpus(spark, data_dir), wanted)
+
+
+JOBS = (
+    url_verdicts,
+    page_texts,
+    quality_verdicts,
+    cross_entropy_scores,
+    jaccard_components,
+    repeated_passages,
+    source_mix,
+    token_counts,
+    bpe_round_trip,
+)

@@ -22,7 +22,7 @@ from holdfast.llm.corpus import bound_batches, keyed
 from holdfast.llm.draws import permuted, shard_counts
 from holdfast.runtime import collect_bounded, local_frame, materialize, shuffle_partitions
 
-# Sources are what a caller gives weights to. The driver holds a few numbers for each.
+# Sources are what a caller gives weights to. Planning a mix collects one size for each.
 MAX_SOURCES = 1_000_000
 
 Sizes = Mapping[str | None, int]
@@ -126,7 +126,7 @@ class Mixture:
         n_words = F.least("n_words", F.col("room") - F.col("offset"))
         # Spark would size the slots by the few shards they come from, and broadcast them.
         spans = slots.hint("merge").join(self._packed(), ["stream", "block"])
-        return spans.withColumn("n_words", n_words).where(F.col("n_words") > 0).drop("stream", "room")
+        return spans.where(n_words > 0).withColumn("n_words", n_words).drop("stream", "room")
 
     def _packed(self) -> DataFrame:
         """The spans of every block. Running totals are kept in lanes, so no source is one task."""
@@ -174,7 +174,7 @@ def _slots(
         streams = np.repeat(np.arange(len(counts)), counts)
         epochs, turns = np.divmod(ranges(before, counts), -(-sizes[streams] // length))
         keys = mix(mix(streams.view(np.uint64)) + np.uint64(recipe.seed)) + epochs.view(np.uint64)
-        # A source's short last block stays last in each epoch, so the words before a slot are known.
+        # A source's short block stays last in each epoch, so the words before a slot are known.
         full_blocks, blocks = sizes[streams] // length, turns.copy()
         full = turns < full_blocks
         blocks[full] = permuted(turns[full], full_blocks[full], keys[full])

@@ -24,7 +24,7 @@ _SQUEEZE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": "
 
 
 def read_tokenizer(spark: SparkSession, name: str, folder: str | None = None) -> bytes:
-    """A tokenizer's file, from a folder on the driver or in any store that Spark reads."""
+    """A tokenizer's file, from a local folder or from any store that Spark reads."""
     path = f"{folder or os.environ[TOKENIZER_DIR_VARIABLE]}/{name}"
     if "://" in path:
         return bytes(spark.read.format("binaryFile").load(path).first()["content"])

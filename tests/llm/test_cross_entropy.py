@@ -49,11 +49,13 @@ def test_losses_match_models_counted_without_each_document(spark, monkeypatch, o
     texts += [*ODD_TEXTS, texts[1], "th " * 300]
     targets = range(0, len(texts), 3)
     vocabulary = len({word for text in texts for word in folded_words(text)}) + 1
-    scores = score_documents(documents_of(spark, texts), ids_of(spark, [*targets, 0, None]), settings)
+    named = ids_of(spark, [*targets, 0, None])
+    scores = score_documents(documents_of(spark, texts), named, settings)
     for i, row in enumerate(by_id(scores)):
         target = [texts[j] for j in targets if j != i]
         size = sum(len([*events(text, 1)]) for text in target)
-        for name, corpus in ("target_loss", target), ("background_loss", texts[:i] + texts[i + 1 :]):
+        others = texts[:i] + texts[i + 1 :]
+        for name, corpus in ("target_loss", target), ("background_loss", others):
             expected = plain_loss(texts[i], corpus, size, vocabulary, settings)
             assert row[name] == pytest.approx(expected)
 

@@ -96,7 +96,8 @@ def test_tag_soup_loses_no_text(parts):
 
 
 def test_null_empty_long_and_repeated_pages(spark):
-    pages = documents_of(spark, [None, "", "<p>", f"<p>{long_text()}", "a", "a"], ids=[*range(5), 4])
+    sources = [None, "", "<p>", f"<p>{long_text()}", "a", "a"]
+    pages = documents_of(spark, sources, ids=[*range(5), 4])
     rows = by_id(extract_text(pages, html="text", text="result"))
     assert [row["result"] for row in rows] == [None, "", "", long_text(), "a", "a"]
 

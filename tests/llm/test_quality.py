@@ -31,7 +31,8 @@ def plain_measures(text):
 def test_measures_match_their_definitions(spark):
     generator = random.Random(10)
     texts = [prose(generator, n, vocabulary=2) for n in range(90)]
-    texts += [*ODD_TEXTS, "a " * 8, "a " * 9, "a\n \na\n \na\r\nb$", long_text() + long_text()[:999]]
+    texts += [*ODD_TEXTS, "a " * 8, "a " * 9, "a\n \na\n \na\r\nb$"]
+    texts.append(long_text() + long_text()[:999])
     rows = by_id(QualityReview(documents_of(spark, texts)).verdicts())
     for row, text in zip(rows, texts, strict=True):
         assert row.items() >= plain_measures(text).items()
