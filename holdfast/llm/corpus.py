@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.llm.arrays import text_bytes, word_bounds
 from holdfast.runtime import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -18,6 +21,17 @@ BATCH_BYTES = 8 << 20
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def word_count(text: Column | str) -> Column:
+    """The number of words in a text, and 0 for null."""
+
+    @F.arrow_udf("bigint")
+    def counted(texts: pa.Array) -> pa.Array:
+        data, offsets = text_bytes(texts)
+        return pa.array(np.diff(np.searchsorted(word_bounds(data, offsets)[0], offsets)))
+
+    return counted(text)
+
+
 def keyed(documents: DataFrame) -> DataFrame:
     """Each row as a struct `doc`, beside a unique `key` that sorts like `doc_id`.
 

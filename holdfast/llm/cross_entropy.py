@@ -14,12 +14,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.numbers import sum_or_zero
 from holdfast.llm import ngram_counts
 from holdfast.llm.arrays import GOLDEN, changes, mix, offsets_of, owners, slices, word_hashes
-from holdfast.llm.corpus import bound_batches, joinable_keys, keyed
+from holdfast.llm.corpus import bound_batches, keyed, word_count
 from holdfast.runtime import materialize
 
 BLOCK_NGRAMS = 1_000_000
@@ -60,17 +62,20 @@ def score_documents(
     """
     bound_batches(documents.sparkSession)
     rows = keyed(documents.select("doc_id", "text")).select("key", "doc.*")
-    chosen = materialize(rows.join(targets.select("doc_id"), "doc_id", "left_semi").select("key"))
-    flags = joinable_keys(chosen).withColumn("in_target", F.lit(True))
-    rows = rows.join(flags, "key", "left").fillna({"in_target": False})
+    chosen = rows.join(targets.select("doc_id"), "doc_id", "left_semi")
+    marks = materialize(chosen.select("key", F.lit(True).alias("is_mark")))
+    size = _corpus_size(rows, marks)
 
-    size = _corpus_size(rows)
+    # A target's mark travels to its block as a row of its own, which spares the texts a join.
     blocks = size.tokens * settings.order // BLOCK_NGRAMS + 1
-    blocked = rows.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks))).groupBy("block")
-    asked = blocked.applyInArrow(lambda own: _ask(own, settings, blocks), ngram_counts.REQUESTS)
+    marked = rows.unionByName(marks, allowMissingColumns=True)
+    blocked = marked.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks))).groupBy("block")
+    asked = blocked.applyInArrow(
+        lambda own: _ask(_documents(own), settings, blocks), ngram_counts.REQUESTS
+    )
     answered = asked.groupBy("shard").applyInArrow(ngram_counts.replies, ngram_counts.REPLIES)
     losses = blocked.cogroup(answered.groupBy("block")).applyInArrow(
-        lambda own, replies: _losses(own, replies, settings, size),
+        lambda own, replies: _losses(_documents(own), replies, settings, size),
         "doc_id bigint, in_target boolean, n_tokens bigint, "
         "target_loss double, background_loss double",
     )
@@ -88,22 +93,24 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(tokens), np.concatenate(lengths)
 
 
-def _corpus_size(rows: DataFrame) -> _CorpusSize:
-    def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _corpus_size(rows: DataFrame, marks: DataFrame) -> _CorpusSize:
+    def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens, lengths = _tokens(batch["text"])
-            tokens.sort()
-            words = tokens[changes(tokens)].view(np.int64)
-            # Only the grand totals are needed, so the batch's first word carries them all.
-            totals = np.zeros((2, len(words)), np.int64)
-            totals[:, :1] = [[lengths[np.asarray(batch["in_target"])].sum()], [len(tokens)]]
-            yield pa.record_batch([words, *totals], ["word", "target", "all"])
-
-    words = rows.select("text", "in_target").mapInArrow(
-        word_counts, "word bigint, target bigint, all bigint"
-    )
-    totals = words.agg(F.count_distinct("word"), F.sum("target"), F.sum("all")).first()
-    return _CorpusSize(*(total or 0 for total in totals))
+            tokens = np.sort(_tokens(batch["text"])[0])
+            yield pa.record_batch({"word": tokens[changes(tokens)].view(np.int64)})
+
+    vocabulary = rows.select("text").mapInArrow(distinct_words, "word bigint").distinct()
+    sized = rows.select("key", word_count("text").alias("words")).join(marks, "key", "left")
+    tokens = F.when(F.col("words") > 0, F.col("words") + 1)
+    totals = sized.agg(sum_or_zero(F.when(F.col("is_mark"), tokens)), sum_or_zero(tokens))
+    return _CorpusSize(vocabulary.count(), *totals.first())
+
+
+def _documents(block: pa.Table) -> pa.Table:
+    """A block's documents, with `in_target` from the marks among its rows."""
+    marks = block.filter(block["is_mark"])["key"].combine_chunks()
+    documents = block.filter(block["is_mark"].is_null())
+    return documents.append_column("in_target", pc.is_in(documents["key"], marks))
 
 
 class _Ngrams:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import mix, ranges, text_bytes, word_bounds
-from holdfast.llm.corpus import bound_batches, keyed
+from holdfast.llm.corpus import bound_batches, keyed, word_count
 from holdfast.llm.draws import permuted, shard_counts
 from holdfast.runtime import collect_bounded, local_frame, materialize, shuffle_partitions
 
@@ -67,7 +67,7 @@ class Mixture:
         spark = documents.sparkSession
         bound_batches(spark)
         self._recipe, self._rows = recipe, keyed(documents)
-        size = _word_count("doc.text").alias("size")
+        size = word_count("doc.text").alias("size")
         sized = materialize(self._rows.select("key", "doc.doc_id", "doc.source", size))
         totals = collect_bounded(sized.groupBy("source").agg(F.sum("size")), MAX_SOURCES, "sources")
         sizes = dict(sorted(totals, key=lambda row: (row[0] is None, row[0])))
@@ -190,15 +190,6 @@ def _slots(
         )
 
 
-def _word_count(text: str) -> Column:
-    @F.arrow_udf("bigint")
-    def counted(texts: pa.Array) -> pa.Array:
-        data, offsets = text_bytes(texts)
-        return pa.array(np.diff(np.searchsorted(word_bounds(data, offsets)[0], offsets)))
-
-    return counted(text)
-
-
 def _words_of(text: str, stretches: Column | str) -> Column:
     """Some stretches of a text's words, each word with the white space that follows it."""
 
