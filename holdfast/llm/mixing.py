@@ -91,12 +91,15 @@ class Mixture:
 
     def blocks(self) -> DataFrame:
         """The mix as one row per slot, with the `doc_ids` and `texts` of its spans in order."""
-        stretch = F.array(F.struct("first_word", "n_words"))
-        spans = self._spans().join(self._rows.select("key", "doc.text"), "key")
-        piece = F.struct("offset", "doc_id", _words_of("text", stretch).alias("text"))
         slot = ["shard", "position", "source", "epoch", "block"]
+        span = F.struct("first_word", "n_words", "offset", "doc_id", *slot)
+        taken = self._spans().groupBy("key").agg(F.collect_list(span).alias("spans"))
         return (
-            spans.withColumn("piece", piece)
+            self._rows.join(taken, "key")
+            .select("spans", _words_of("doc.text", "spans").alias("text"))
+            .select(F.explode_outer(F.arrays_zip("spans", "text")).alias("cut"))
+            .select("cut.spans.*", "cut.text")
+            .withColumn("piece", F.struct("offset", "doc_id", "text"))
             .groupBy(slot)
             .agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
             .select(*slot, F.col("pieces.doc_id").alias("doc_ids"), F.expr("pieces.text AS texts"))
@@ -106,7 +109,7 @@ class Mixture:
         """The input rows once per epoch that takes from them, with `text` cut to what it takes."""
         stretches = F.sort_array(F.collect_list(F.struct("first_word", "n_words")))
         taken = self._spans().groupBy("key", "epoch").agg(stretches.alias("stretches"))
-        doc = F.col("doc").withField("text", _words_of("doc.text", "stretches"))
+        doc = F.col("doc").withField("text", F.concat_ws("", _words_of("doc.text", "stretches")))
         return self._rows.join(taken, "key").select(doc.alias("doc")).select("doc.*")
 
     def usage(self) -> DataFrame:
@@ -190,10 +193,10 @@ def _slots(
         )
 
 
-def _words_of(text: str, stretches: Column | str) -> Column:
-    """Some stretches of a text's words, each word with the white space that follows it."""
+def _words_of(text: str, stretches: str) -> Column:
+    """The text of each stretch of words, every word with the white space that follows it."""
 
-    @F.arrow_udf("string")
+    @F.arrow_udf("array<string>")
     def cut(texts: pa.Array, wanted: pa.Array) -> pa.Array:
         data, offsets = text_bytes(texts)
         starts = word_bounds(data, offsets)[0]
@@ -201,8 +204,8 @@ def _words_of(text: str, stretches: Column | str) -> Column:
         for row, own in enumerate(wanted.to_pylist()):
             inner = starts[firsts[row] + 1 : firsts[row + 1]]
             cuts = np.concatenate((offsets[row : row + 1], inner, offsets[row + 1 : row + 2]))
-            pieces = (data[cuts[first] : cuts[first + n]] for first, n in map(dict.values, own))
-            found.append(b"".join(pieces))
-        return pa.array(found, pa.binary()).view(pa.string())
+            words = ((s["first_word"], s["first_word"] + s["n_words"]) for s in own)
+            found.append([data[cuts[low] : cuts[high]].tobytes() for low, high in words])
+        return pa.array(found, pa.list_(pa.string()))
 
     return cut(text, stretches)

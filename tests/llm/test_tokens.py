@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from holdfast.llm import bpe, jobs, token_counts
 from holdfast.llm.pretokens import BeforeLastSpace, json_splitter, read_tokenizer
-from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, long_text, prose
+from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, long_text
 from tests.support import load
 
 JSON_TOKENIZERS = ("word_bpe_49k.json", "byte_bpe_50k.json")
