@@ -7,7 +7,8 @@
 4. They are dealt into bounded blocks, similar sets together. Two blocks that share a signature form
    a tile, in which one task finds the pairs with a common signature and verifies them.
 
-Candidate pairs never become rows, and a large group of near copies is spread over many tiles.
+Candidate pairs never become rows, and a large group of near copies is spread over many tiles. Where
+only components are asked for, the tiles that cannot change them are skipped (see `tiles`).
 """
 
 from __future__ import annotations
@@ -25,11 +26,11 @@ from holdfast.llm.components import connected_components
 from holdfast.llm.corpus import bound_batches, joinable_keys, keyed, settle
 from holdfast.llm.shingles import DEFAULT_SHINGLE_WORDS, shingle_hashes, shingle_sets
 from holdfast.llm.signatures import prefix_signatures
+from holdfast.llm.tiles import MIN_SET_WEIGHT, Tiling
 from holdfast.runtime import materialize
 
-# A block holds about BLOCK_SHINGLES shingles, a set counting as MIN_SET_WEIGHT at least.
-BLOCK_SHINGLES = 1 << 18
-MIN_SET_WEIGHT = 512
+_LINKS = "low bigint, high bigint, n_shared bigint, n_union bigint"
+_FOREST = "high bigint, low bigint, links bigint"
 
 
 class JaccardJoin:
@@ -52,7 +53,8 @@ class JaccardJoin:
         contenders = _contenders(texts, sets, words, percent)
         texts = texts.join(joinable_keys(contenders), "key", "left_semi")
         shingled = materialize(texts.select("key", shingle_hashes("text", words).alias("shingles")))
-        self._tiles = _tiles(_signed(shingled, percent), shingled.join(contenders, "key"))
+        self._sets = shingled.join(contenders, "key")
+        self._tiling = Tiling(_signed(shingled, percent))
 
     def membership(self) -> DataFrame:
         """Each `doc_id` with the `set_id` of the first document that has the same set."""
@@ -60,38 +62,65 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Every link between different sets: `left_id` < `right_id`, `n_shared` and `n_union`."""
-        links = self._per_tile(_links, "low bigint, high bigint, n_shared bigint, n_union bigint")
+        links = self._per_tile(self._tiling.complete(), _links, _LINKS)
         named = self._with_id(self._with_id(links, "low", "left_id"), "high", "right_id")
         return named.select("left_id", "right_id", "n_shared", "n_union")
 
     def components(self) -> DataFrame:
         """`doc_id`, `n_shingles`, the smallest id it reaches as `component_id`, and `n_links`."""
-        named = self._with_id(self._classes, "root", "component_id")
+        named = self._with_id(self._counted, "root", "component_id")
         return named.select("doc_id", "n_shingles", "component_id", "n_links")
 
+    def classes(self) -> DataFrame:
+        """Like `components` without `n_links`, at a cost linear in a dense group of near copies."""
+        named = self._with_id(self._rooted, "root", "component_id")
+        return named.select("doc_id", "n_shingles", "component_id")
+
     def first_of_each_component(self) -> DataFrame:
-        """The input rows that remain when each component keeps only its first document."""
-        later = materialize(self._classes.where(F.col("root") != F.col("key")).select("key"))
+        """The input rows that remain when each of the `classes` keeps only its first document."""
+        later = materialize(self._rooted.where(F.col("root") != F.col("key")).select("key"))
         return self._rows.join(joinable_keys(later), "key", "left_anti").select("doc.*")
 
     @cached_property
-    def _classes(self) -> DataFrame:
-        forest = materialize(self._per_tile(_forest, "high bigint, low bigint, links bigint"))
+    def _counted(self) -> DataFrame:
+        """Every document with its `root` and `n_links`, from all tiles."""
+        forest = materialize(self._per_tile(self._tiling.complete(), _forest, _FOREST))
         roots = connected_components(forest.where("high > low").select("high", "low"))
         degrees = forest.groupBy(F.col("high").alias("node")).agg(F.sum("links").alias("links"))
-        linked = materialize(degrees.join(roots, "node", "left"))
-        return self._members.join(linked, F.col("set_key") == F.col("node"), "left").select(
-            "key",
-            "doc_id",
-            "n_shingles",
-            F.coalesce("root", "set_key").alias("root"),
-            (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-        )
+        members = self._members_of(materialize(degrees.join(roots, "node", "left")))
+        return members.withColumn("n_links", F.col("copies") - 1 + F.coalesce("links", F.lit(0)))
 
-    def _per_tile(self, verify: Callable[[pa.Table, int], pa.Table], schema: str) -> DataFrame:
+    @cached_property
+    def _rooted(self) -> DataFrame:
+        """Every document with its `root`, from the tiles that can connect something."""
+        roots = connected_components(self._edges(self._tiling.opening()))
+        if (seats := self._tiling.closing(roots)) is not None:
+            roots = connected_components(self._edges(seats).union(roots.select("node", "root")))
+        return self._members_of(roots)
+
+    def _edges(self, seats: DataFrame) -> DataFrame:
+        forest = self._per_tile(seats, _forest, _FOREST)
+        return settle(forest.where("high > low").select("high", "low"))
+
+    def _members_of(self, nodes: DataFrame) -> DataFrame:
+        members = self._members.join(nodes, F.col("set_key") == F.col("node"), "left")
+        return members.withColumn("root", F.coalesce("root", "set_key"))
+
+    def _per_tile(
+        self, seats: DataFrame, verify: Callable[[pa.Table, int], pa.Table], schema: str
+    ) -> DataFrame:
         percent = self._percent
-        tiles = self._tiles.groupBy("low_block", "high_block")
-        return tiles.applyInArrow(lambda tile: verify(tile.sort_by("key"), percent), schema)
+        return (
+            seats.join(self._sets, "key")
+            .withColumn("partner", F.explode("partners"))
+            .select(
+                F.least("block", "partner").alias("low_block"),
+                F.greatest("block", "partner").alias("high_block"),
+                *("block", "key", "copies", "signatures", "shingles"),
+            )
+            .groupBy("low_block", "high_block")
+            .applyInArrow(lambda tile: verify(tile.sort_by("key"), percent), schema)
+        )
 
     def _with_id(self, frame: DataFrame, key: str, name: str) -> DataFrame:
         ids = self._members.select(F.col("key").alias(key), F.col("doc_id").alias(name))
@@ -195,38 +224,6 @@ def _signed(shingled: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _tiles(signed: DataFrame, sets: DataFrame) -> DataFrame:
-    """Each set once for every block in which another set has one of its signatures."""
-    parts = F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("parts")
-    block = F.xxhash64("home", F.pmod(F.xxhash64("key"), "parts")).alias("block")
-    placed = signed.join(materialize(signed.groupBy("home").agg(parts)), "home")
-    placed = materialize(placed.select("key", block, "signatures"))
-
-    postings = placed.select("key", "block", F.explode("signatures").alias("signature"))
-    index = materialize(
-        postings.groupBy("signature")
-        .agg(F.collect_set("block").alias("blocks"), F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
-    )
-    partners = (
-        postings.join(index, "signature")
-        .groupBy("key", "block")
-        .agg(
-            F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("partners"),
-            F.collect_list("signature").alias("signatures"),
-        )
-    )
-    return (
-        partners.join(sets, "key")
-        .withColumn("partner", F.explode("partners"))
-        .select(
-            F.least("block", "partner").alias("low_block"),
-            F.greatest("block", "partner").alias("high_block"),
-            *("block", "key", "copies", "signatures", "shingles"),
-        )
-    )
-
-
 def _bit_rows(lists: pa.ChunkedArray) -> np.ndarray:
     """Each list as a row of bits, with one bit for every value that is in several lists."""
     lists = lists.combine_chunks()

@@ -6,8 +6,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from holdfast.llm import corpus, jaccard, jobs, jobs_sql, signatures
+from holdfast.llm import corpus, jobs, jobs_sql, signatures, tiles
 from holdfast.llm.components import connected_components
 from holdfast.llm.jaccard import JaccardJoin
 from holdfast.runtime import local_frame
@@ -65,7 +66,9 @@ def test_similar_sets_always_share_a_signature(monkeypatch, percent):
 @pytest.mark.parametrize(("words", "percent", "crowded"), [(3, 90, False), (5, 80, True)])
 def test_the_join_matches_all_pairs(spark, monkeypatch, words, percent, crowded):
     if crowded:
-        monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", 8_000)
+        monkeypatch.setattr(tiles, "BLOCK_SHINGLES", 8_000)
+        monkeypatch.setattr(tiles, "CROWD_BLOCKS", 1)
+        monkeypatch.setattr(tiles, "LANE_BLOCKS", 2)
         monkeypatch.setattr(signatures, "CLASS_LIMITS", (2, 20))
         monkeypatch.setattr(corpus, "DEFAULT_BROADCAST_KEYS", 0)
     texts = families()
@@ -76,6 +79,7 @@ def test_the_join_matches_all_pairs(spark, monkeypatch, words, percent, crowded)
     assert [tuple(row.values()) for row in by_id(join.components())] == [
         (i, len(own), roots[i], degrees[i]) for i, own in enumerate(sets)
     ]
+    assert [row["component_id"] for row in by_id(join.classes())] == roots
     firsts = [sets.index(own) if own else i for i, own in enumerate(sets)]
     assert [row["set_id"] for row in by_id(join.membership())] == firsts
     assert sorted(join.pairs().collect()) == sorted(
@@ -85,6 +89,53 @@ def test_the_join_matches_all_pairs(spark, monkeypatch, words, percent, crowded)
     )
 
 
+def tiling_of(spark, signed, homes):
+    rows = [(key, 1, key % homes, list(own)) for key, own in enumerate(signed)]
+    schema = "key long, weight long, home long, signatures array<long>"
+    return tiles.Tiling(local_frame(spark, rows, schema))
+
+
+def meetings(seats):
+    """The pairs of keys that sit across a tile from each other, with a common signature."""
+    rows = seats.select("key", "block", F.explode("partners"), "signatures").collect()
+    sides = {}
+    for key, block, partner, own in rows:
+        sides.setdefault((block, partner), []).append((key, set(own)))
+    return {
+        (i, j)
+        for (block, partner), side in sides.items()
+        for i, own in side
+        for j, other in sides.get((partner, block), [])
+        if i < j and own & other
+    }
+
+
+def test_sets_with_a_common_signature_meet_unless_already_connected(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_SHINGLES", 5)
+    monkeypatch.setattr(tiles, "LANE_BLOCKS", 4)
+    generator = random.Random(5)
+    signed = [{generator.randrange(4), generator.randrange(4, 60)} for _ in range(200)]
+    roots = [min(key, generator.choice([0, 0, 0, 0, 1, 1, key])) for key in range(200)]
+    roots[1] = 1
+    tiling, known = tiling_of(spark, signed, 7), [(k, r) for k, r in enumerate(roots) if k != r]
+    opened = meetings(tiling.opening())
+    closed = meetings(tiling.closing(local_frame(spark, known, "node long, root long")))
+    candidates = {(i, j) for i, j in combinations(range(200), 2) if signed[i] & signed[j]}
+    apart = {(i, j) for i, j in candidates if roots[i] != roots[j]}
+    assert meetings(tiling.complete()) == candidates
+    assert apart - opened and apart <= opened | closed
+
+
+def test_seats_for_components_are_linear_in_a_group_with_a_few_strays(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_SHINGLES", 20)
+    size = 4000
+    tiling = tiling_of(spark, [{1, 2, 3}] * size, homes=3)
+    group = [(key, 0) for key in range(1, size) if key % 400]
+    closing = tiling.closing(local_frame(spark, group, "node long, root long"))
+    assert tiling.opening().count() + closing.count() < 5 * size
+    assert tiling.complete().select(F.explode("partners")).count() > 150 * size
+
+
 def test_repeated_rows_and_null_ids_are_documents_of_their_own(spark):
     texts, ids = ["a b", "a b", "c d", "c d", "e", None], [7, 7, 7, None, None, 9]
     documents = documents_of(spark, texts, ids=ids)
@@ -96,7 +147,8 @@ def test_repeated_rows_and_null_ids_are_documents_of_their_own(spark):
 
 
 def test_an_empty_table_has_no_components(spark):
-    assert by_id(JaccardJoin(documents_of(spark, [])).components()) == []
+    join = JaccardJoin(documents_of(spark, []))
+    assert by_id(join.components()) == by_id(join.classes()) == []
 
 
 def test_components_of_a_shuffled_chain_and_a_hub(spark):
