@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.bpe import BpeCodec
+from holdfast.llm.corpus import bound_batches
 from holdfast.llm.cross_entropy import score_documents
+from holdfast.llm.fingerprints import BottomK
 from holdfast.llm.html_text import extract_text
 from holdfast.llm.jaccard import JaccardJoin
 from holdfast.llm.mixing import Mixture, Recipe, Sizes, Weights
@@ -73,6 +75,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document a mergeable sketch, and an estimate of its distinct shingles."""
+    bound_batches(spark)
+    sketches = BottomK()
+    sketched = read_corpus(spark, data_dir).withColumn("sketch", sketches.sketch("text"))
+    distinct_shingles = sketches.distinct_count("sketch").alias("distinct_shingles")
+    return sketched.select("doc_id", "sketch", distinct_shingles)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page by the longest rule that fits its URL."""
     pages = read_corpus(spark, data_dir, "pages").select("page_id", "url")
@@ -122,6 +133,7 @@ JOBS = (
     cross_entropy_scores,
     jaccard_components,
     repeated_passages,
+    document_fingerprints,
     source_mix,
     token_counts,
     bpe_round_trip,

@@ -5,9 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast.llm import jobs
 from holdfast.llm.fingerprints import BottomK, as_hex, from_hex
 from holdfast.runtime import local_frame
 from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, edited, long_text, prose, shingles_of
+from tests.support import load
 
 SKETCHES = BottomK(k=256)
 
@@ -61,3 +63,11 @@ def test_overlapping_parts_merge_into_the_sketch_of_the_whole(spark):
 def test_an_empty_table_has_no_sketches(spark):
     sketched = documents_of(spark, []).withColumn("sketch", SKETCHES.sketch("text"))
     assert SKETCHES.merge(sketched, "source").collect() == []
+
+
+def test_the_job_estimates_every_document(spark, small_data):
+    texts = load(small_data, "documents").sort_values("doc_id")["text"]
+    rows = by_id(jobs.document_fingerprints(spark, small_data))
+    expected = [len(shingles_of(text, 5)) for text in texts]
+    assert [len(row["sketch"]) for row in rows] == [min(n, BottomK().k) for n in expected]
+    assert [row["distinct_shingles"] for row in rows] == pytest.approx(expected, rel=0.4)
