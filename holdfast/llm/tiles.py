@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.corpus import settle
@@ -48,7 +48,7 @@ class Tiling:
             self._postings.join(index, "signature")
             .groupBy("key", "block")
             .agg(
-                F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("partners"),
+                _merged("blocks").alias("partners"),
                 F.collect_list("signature").alias("signatures"),
             )
         )
@@ -123,20 +123,34 @@ def _with_component(sets: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _around_hubs(postings: DataFrame) -> DataFrame:
-    """Seats at which each holder that is a `hub` of a signature meets all holders of it."""
+    """Seats at which each holder that is a `hub` of a signature meets all holders of it.
+
+    A signature's blocks are listed in lanes of bounded length, and a set's lists are merged before
+    they become rows.
+    """
     hub, lanes = F.col("hub"), F.ceil(F.col("blocks") / LANE_BLOCKS)
-    cells = settle(
-        postings.groupBy(
-            "signature", F.col("block").alias("partner"), F.pmod("block", lanes).alias("lane")
-        ).agg(F.max(hub).alias("has_hub"))
+    index = settle(
+        postings.groupBy("signature", F.pmod("block", lanes).alias("lane")).agg(
+            F.collect_set("block").alias("all_blocks"),
+            F.collect_set(F.when(hub, F.col("block"))).alias("hub_blocks"),
+        )
     )
-    seat = ["key", "block", "partner"]
     hubs = postings.where(hub).withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    outward = hubs.join(cells, ["signature", "lane"]).select(*seat, "signature")
-    inward = postings.where(~hub).join(cells.where("has_hub"), "signature")
+    outward = hubs.join(index, ["signature", "lane"])
+    inward = postings.where(~hub).join(index.where(F.size("hub_blocks") > 0), "signature")
+    holder = ["key", "block", "lane"]
     return settle(
-        outward.union(inward.select(*seat, "signature"))
-        .groupBy(seat)
-        .agg(F.collect_list("signature").alias("signatures"))
+        outward.select(*holder, "signature", F.col("all_blocks").alias("met"))
+        .union(inward.select(*holder, "signature", "hub_blocks"))
+        .groupBy(holder)
+        .agg(_merged("met").alias("partners"), F.collect_list("signature").alias("signatures"))
+        .withColumn("partner", F.explode("partners"))
+        .groupBy("key", "block", "partner")
+        .agg(_merged("signatures").alias("signatures"))
         .select("key", "block", F.array("partner").alias("partners"), "signatures")
     )
+
+
+def _merged(lists: str) -> Column:
+    """The distinct elements of a group's arrays."""
+    return F.array_distinct(F.flatten(F.collect_set(lists)))
