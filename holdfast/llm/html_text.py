@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from holdfast.llm.corpus import bound_batches
 from holdfast.llm.html_tree import BLOCKS, CELLS, HEADINGS, Element, parse_html
 
-# Padding to a wider cell would mostly add blanks, so rows with such a cell are stacked instead.
+# Padding to a wider cell or table would mostly add blanks, so such rows are stacked instead.
 MAX_ALIGNED_WIDTH = 120
+MAX_TABLE_WIDTH = 2_000
 MAX_CELL_SPAN = 64
 
 # What the default style sheet of browsers hides, spaces, indents, or leaves as it is written.
@@ -55,7 +56,8 @@ def extract_text(pages: DataFrame, html: str = "html", text: str = "text") -> Da
 def render_html(html: str) -> str:
     """Blocks on their own lines, blank lines around paragraphs, marked lists and aligned tables."""
     page = _Page()
-    _draw(parse_html(html.replace("\r\n", "\n").replace("\0", "")), _Inherited(), page)
+    html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    _draw(parse_html(html), _Inherited(), page)
     return "\n".join(page.lines())
 
 
@@ -223,7 +225,7 @@ def _table_lines(rows: list[list[_Cell]]) -> Iterator[str]:
     for column in range(1, max(ending_at, default=0) + 1):
         starts.append(max([starts[-1], *(starts[c] + width for c, width in ending_at[column])]))
     for row, fits in zip(placed, aligned):
-        if not fits:
+        if not fits or starts[-1] > MAX_TABLE_WIDTH:
             yield from chain.from_iterable(cell.lines for _, cell in row)
             continue
         lines = [""] * max((len(cell.lines) for _, cell in row), default=0)

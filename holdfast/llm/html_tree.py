@@ -26,11 +26,16 @@ _FOREIGN = {"math", "svg"}
 _TABLE_PARTS = CELLS | ROW_GROUPS | {"caption", "colgroup", "tr"}
 _TABLE_SCOPE = {"table", "template"}
 _SCOPE = _TABLE_SCOPE | CELLS | {"caption", "object"}
+_ITEM_SCOPE = _SCOPE | {"menu", "ol", "ul"}
+_INLINE_SCOPE = _SCOPE | BLOCKS
+
+# Embedded content and controls, whose end tag also ends the blocks left open inside them.
+_EMBEDDED = _FOREIGN | {"audio", "button", "canvas", "datalist", "object", "select", "video"}
 
 # The open elements that a start tag ends, and those beyond which it does not look for them.
 _IMPLIED_ENDS = {
-    "a": ({"a"}, _SCOPE | BLOCKS),
-    "li": ({"li"}, _SCOPE | {"menu", "ol", "ul"}),
+    "a": ({"a"}, _INLINE_SCOPE),
+    "li": ({"li"}, _ITEM_SCOPE),
     "option": ({"option"}, _SCOPE | {"select"}),
     "optgroup": ({"optgroup", "option"}, _SCOPE | {"select"}),
     "tr": (_TABLE_PARTS - ROW_GROUPS, _TABLE_SCOPE),
@@ -127,13 +132,20 @@ class _TreeBuilder:
             self.start(tag, {})
         elif tag == "table" or tag in _TABLE_PARTS:
             self._close({tag}, _TABLE_SCOPE)
+        elif tag == "li":
+            self._close({tag}, _ITEM_SCOPE)
         elif tag in BLOCKS:
             if not self._close(HEADINGS if tag in HEADINGS else {tag}, _SCOPE) and tag == "p":
                 self._open[-1].children.append(Element("p"))
         elif any(element.tag == tag for element in self._interrupted):
             self._interrupted = [element for element in self._interrupted if element.tag != tag]
+        elif tag == "template":
+            self._close({tag}, ())
+        elif tag in _FORMATTING:
+            while not self._close({tag}, _INLINE_SCOPE) and (depth := self._find({tag}, _SCOPE)):
+                self._move_into_block(depth)
         else:
-            self._close({tag}, () if tag == "template" else _SCOPE)
+            self._close({tag}, _SCOPE if tag in _EMBEDDED else _INLINE_SCOPE)
 
     def _find(self, tags: Collection[str], scope: Collection[str] = ()) -> int:
         """The depth of the innermost open element with one of the tags, or 0."""
@@ -156,6 +168,19 @@ class _TreeBuilder:
                 self._interrupted = list({element.tag: element for element in unended}.values())
         return bool(depth)
 
+    def _move_into_block(self, depth: int) -> None:
+        """Swap a formatting element with the first block open in it, which can then outlast it."""
+        formatting, *within = self._open[depth:]
+        place = next(n for n, element in enumerate(within) if element.tag in BLOCKS)
+        block = self._open[depth + place].children.pop()
+        del self._open[depth:]
+        for element in within[:place]:
+            if element.tag in _FORMATTING:
+                self._push(Element(element.tag, element.attributes))
+        self._push(Element(block.tag, block.attributes))
+        self._push(Element(formatting.tag, formatting.attributes, block.children))
+        self._open += within[place + 1 :]
+
     def _resume_formatting(self) -> None:
         for element in self._interrupted:
             self._push(Element(element.tag, element.attributes))

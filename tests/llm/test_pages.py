@@ -1,6 +1,7 @@
 """URL rules and HTML rendering. All addresses and pages are made up for the tests."""
 
 import html
+import random
 import re
 
 import pytest
@@ -112,3 +113,36 @@ def test_the_text_job_keeps_all_visible_characters_in_order(spark, medium_data):
 def test_empty_tables(spark):
     nothing = documents_of(spark, [])
     assert by_id(judge_urls(nothing, [], url="text")) == by_id(extract_text(nothing, "text")) == []
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<b><p>one</b> two</p>three", "one two\n\nthree"),
+        ("<font><ol><li>one</font> two<li>three</ol>", "1. one two\n2. three"),
+        ("<b><div hidden>one</b> two</div>three", "three"),
+        ("<b hidden>one<p>two</b>three</p>", "three"),
+        ("<b><i hidden><p>one</b>two</i>three", "three"),
+        ("<span><div hidden>one</span>two</div>three", "three"),
+        ("<video><p>no player</video>one", "one"),
+        ("<ol><li>one<ul><li>two</li></li><li>three</ul></ol>", "1. one\n   * two\n   * three"),
+        ("<pre>one\rtwo\r\nthree</pre>", "one\ntwo\nthree"),
+    ],
+)
+def test_misplaced_end_tags_leave_blocks_whole(page, text):
+    assert render_html(page) == text
+
+
+def test_no_word_is_lost_or_moved_by_misnested_formatting():
+    generator, names = random.Random(8), ("a", "b", "i", "span", "div", "p", "section")
+    for closing in (0.1, 0.3, 0.5) * 20:
+        words = [f"w{n}" for n in range(600)]
+        tags = (f"<{'/' * (generator.random() < closing)}{generator.choice(names)}>" for _ in words)
+        assert render_html(" ".join(map(str.__add__, tags, words))).split() == words
+
+
+def test_padding_stays_in_proportion_to_a_wide_and_tall_table():
+    page = "<table><tr>" + "<td>cell" * 2000 + "<td>" + "line<br>" * 2000
+    text = render_html(page)
+    assert len(text) < len(page)
+    assert text.split() == ["cell"] * 2000 + ["line"] * 2000
