@@ -11,7 +11,7 @@ from holdfast.dataset import union_tagged
 from holdfast.functions.numbers import format_metric, share_size
 from holdfast.models.churn import ChurnModel
 from holdfast.models.experiments import Experiment, validation_scores
-from holdfast.models.training import score
+from holdfast.models.training import fit_side_by_side, score
 from holdfast.operators.costs import campaign_costs, cheapest_campaigns
 from holdfast.operators.encoders import TextEncoder
 from holdfast.operators.features import Activity
@@ -141,7 +141,8 @@ def outreach_campaign_plan(
         holdout = read_dataset(spark, data_dir, "test")
         return _holdout_ranking(Experiment.run(train, holdout, encoder, activity=activity))
 
-    costs, ranking = concurrently(spark, validation_costs, holdout_ranking)
+    members = train.churn_labels.count()
+    costs, ranking = fit_side_by_side(spark, members, validation_costs, holdout_ranking)
     folder = output_folder(spark, output_dir, "campaign")
     best_pct = cheapest_campaigns(write_table(costs, folder, "validation_costs")).first().best_pct
     ranked, outcome = concurrently(
