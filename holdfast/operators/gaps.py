@@ -1,14 +1,17 @@
 """The time between a member's consecutive events, and its statistics.
 
-Ordinary members take one shuffle and two sorts that can spill. A heavy member's events are ordered
-in slices of time, and of their gaps only the slice that holds the median is sorted, so no task sees
-more than a slice of them. Gaps stay whole microseconds until the last step.
+Ordinary members take one shuffle and a sort that can spill, and tasks sum their gaps up a batch at
+a time. A heavy member's events are ordered in slices of time, and of their gaps only the slice that
+holds the median is sorted, so no task sees more than a slice of them. Gaps stay whole microseconds
+until the last step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +24,11 @@ GAP_STATISTICS = ("mean", "median", "min", "max", "skew", "kurt")
 
 _COPIES_PER_CHUNK = 20_000
 
+_MOMENTS = (
+    "member_id bigint, n bigint, total bigint, median double, least bigint, most bigint, "
+    "skewness double, kurtosis double"
+)
+
 
 def gap_columns(prefix: str) -> list[str]:
     """The names of the six gap features of one source, such as `usage_gap_mean`."""
@@ -47,7 +55,11 @@ def gap_features(events: DataFrame | SkewSplit, prefix: str) -> DataFrame:
 
     Every member with an event gets a row, and a statistic that is undefined for them is 0.
     """
-    return summarize_timeline(timeline(split_heavy(events)), prefix)
+    by = ["member_id"]
+    moments = split_heavy(events).map(
+        _light_moments, lambda heavy: _moments(_mark_median_gap(heavy_timeline(heavy), by), by)
+    )
+    return _features(moments.union(), prefix, by)
 
 
 def mean_gaps(events: DataFrame) -> DataFrame:
@@ -86,25 +98,98 @@ def summarize_timeline(
     rows: SkewSplit, prefix: str, by: Sequence[str] = ("member_id",)
 ) -> DataFrame:
     """The six gap features of a timeline, per member or per finer group."""
-    n = F.count("gap").cast("double")
-    varies = F.min("gap") < F.max("gap")
+    placed = rows.map(
+        lambda light: _mark_middle_gaps(light, by), lambda heavy: _mark_median_gap(heavy, by)
+    )
+    return _features(placed.map(lambda part: _moments(part, by)).union(), prefix, by)
 
-    # Measuring from one of the gaps keeps the moments of long, nearly equal gaps accurate. Spark's
-    # skewness and kurtosis describe a population, so they are corrected into sample estimates.
-    offset = F.col("gap") - F.col("origin")
-    skew = F.skewness(offset) * F.sqrt(n * (n - 1)) / (n - 2)
-    kurt = ((n + 1) * F.kurtosis(offset) + 6) * (n - 1) / ((n - 2) * (n - 3))
-    lengths = [F.try_divide(F.sum("gap"), n), F.avg("median"), F.min("gap"), F.max("gap")]
+
+def _features(moments: DataFrame, prefix: str, by: Sequence[str]) -> DataFrame:
+    n = F.col("n").cast("double")
+    varies = F.col("least") < F.col("most")
+
+    # Skewness and kurtosis describe a population, so they are corrected into sample estimates.
+    skew = F.col("skewness") * F.sqrt(n * (n - 1)) / (n - 2)
+    kurt = ((n + 1) * F.col("kurtosis") + 6) * (n - 1) / ((n - 2) * (n - 3))
+    lengths = [F.try_divide("total", n), *map(F.col, ("median", "least", "most"))]
     shapes = [F.when(varies & (n >= 3), skew), F.when(varies & (n >= 4), kurt)]
     features = [
         F.zeroifnull(value).alias(name)
         for name, value in zip(gap_columns(prefix), [*map(seconds, lengths), *shapes])
     ]
-    placed = rows.map(
-        lambda light: _mark_middle_gaps(light, by),
-        lambda heavy: with_median_gap(heavy, by).withColumn("origin", F.col("median")),
+    return moments.select(*by, *features)
+
+
+def _moments(marked: DataFrame, by: Sequence[str]) -> DataFrame:
+    # Measuring from one of the gaps keeps the moments of long, nearly equal gaps accurate.
+    offset = F.col("gap") - F.col("origin")
+    return marked.groupBy(*by).agg(
+        F.count("gap").alias("n"),
+        F.sum("gap").alias("total"),
+        F.avg("median").alias("median"),
+        F.min("gap").alias("least"),
+        F.max("gap").alias("most"),
+        F.skewness(offset).alias("skewness"),
+        F.kurtosis(offset).alias("kurtosis"),
+    )
+
+
+def _light_moments(events: DataFrame) -> DataFrame:
+    """The `_moments` of ordinary members from one sort, which is far cheaper than windows."""
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last member of a batch may go on in the next ones.
+        held = []
+        for batch in filter(len, batches):
+            members = batch["member_id"].to_numpy()
+            last = int(members.searchsorted(members[-1]))
+            if last or held and held[-1]["member_id"][0].as_py() != members[0]:
+                yield _batch_moments(pa.Table.from_batches([*held, batch[:last]]))
+                held = []
+            held.append(batch[last:])
+        if held:
+            yield _batch_moments(pa.Table.from_batches(held))
+
+    ordered = _times(events).repartition("member_id").sortWithinPartitions("member_id", "micros")
+    return ordered.mapInArrow(summarize, _MOMENTS)
+
+
+def _batch_moments(events: pa.Table) -> pa.RecordBatch:
+    """The moments of whole members' sorted events. A member without gaps has zeros."""
+    ids, micros = events["member_id"].to_numpy(), events["micros"]
+    members, owners = np.unique(ids, return_inverse=True)
+    has_gap = (ids[1:] == ids[:-1]) & micros.is_valid().to_numpy()[:-1]
+    gaps, owners = np.diff(micros.fill_null(0).to_numpy())[has_gap], owners[1:][has_gap]
+    gaps, n = gaps[np.lexsort((gaps, owners))], np.bincount(owners, minlength=len(members))
+    starts, padded, total = np.cumsum(n) - n, np.append(gaps, 0), np.zeros_like(n)
+    np.add.at(total, owners, gaps)
+
+    def ranked(place: np.ndarray | int) -> np.ndarray:
+        return padded[np.where(n > 0, starts + place, -1)]
+
+    def mean(values: np.ndarray) -> np.ndarray:
+        return np.bincount(owners, values, len(members)) / np.maximum(n, 1)
+
+    offsets = gaps - ranked(0)[owners]
+    deviations = offsets - mean(offsets)[owners]
+    squares = deviations**2
+    variance = np.where(ranked(0) < ranked(n - 1), mean(squares), 1)
+    return pa.record_batch(
+        {
+            "member_id": members.astype(np.int64),
+            "n": n,
+            "total": total,
+            "median": ranked((n - 1) // 2) / 2 + ranked(n // 2) / 2,
+            "least": ranked(0),
+            "most": ranked(n - 1),
+            "skewness": mean(squares * deviations) / variance**1.5,
+            "kurtosis": mean(squares**2) / variance**2 - 3,
+        }
     )
-    return placed.map(lambda part: part.groupBy(*by).agg(*features)).union()
+
+
+def _mark_median_gap(heavy: DataFrame, by: Sequence[str]) -> DataFrame:
+    return with_median_gap(heavy, by).withColumn("origin", F.col("median"))
 
 
 def _times(events: DataFrame) -> DataFrame:
