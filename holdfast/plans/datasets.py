@@ -66,13 +66,19 @@ def import_csv_dataset(
 
 
 def export_and_reload_dataset(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    compression: str | None = None,
 ) -> DataFrame:
-    """Export both datasets in the CSV folder layout, and return every row as it is read back."""
+    """Export both datasets in the CSV folder layout, and return every row as it is read back.
+
+    The files of large tables are gzipped, unless `compression` names a codec, or 'none', for all.
+    """
     folder = output_folder(spark, output_dir, "exported")
 
     def export(dataset: str) -> DataFrame:
-        write_csv_dataset(read_dataset(spark, data_dir, dataset), folder, dataset)
+        write_csv_dataset(read_dataset(spark, data_dir, dataset), folder, dataset, compression)
         reloaded = read_csv_dataset(spark, folder, dataset, line_ending="\n")
         return union_tagged("table_name", reloaded.tables)
 

@@ -22,6 +22,9 @@ from holdfast.sources.schemas import DATASET_PREFIXES, DATASET_SCHEMAS
 # A file whose values may hold line breaks is read by one task, so files are kept small.
 ROWS_PER_FILE = 250_000
 
+# Plain CSV takes many times the space of Parquet, so a table with more rows than this is gzipped.
+MAX_PLAIN_ROWS = 1_000_000
+
 # Columns that CSV headers call by another name.
 _HEADINGS = {"event_time": "timestamp"}
 
@@ -43,11 +46,13 @@ def csv_path(folder: str, dataset: str, table: str) -> str:
     return f"{folder}/{dataset}/{DATASET_PREFIXES[dataset]}{table}.csv"
 
 
-def write_csv(frame: DataFrame, path: str, rows_per_file: int = 0) -> None:
+def write_csv(
+    frame: DataFrame, path: str, rows_per_file: int = 0, compression: str = "none"
+) -> None:
     """Write a folder of CSV files in place of any earlier one. 0 leaves file sizes open."""
     writer = frame.withColumnsRenamed(_HEADINGS).write.mode("overwrite")
     writer = writer.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=rows_per_file)
-    writer.csv(claim(frame.sparkSession, path))
+    writer.csv(claim(frame.sparkSession, path), compression=compression)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, **options: object) -> DataFrame:
@@ -61,12 +66,19 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, **options: obje
         raise
 
 
-def write_csv_dataset(tables: Dataset, folder: str, dataset: str = "train") -> None:
-    """Write the tables of a dataset in the CSV folder layout."""
-    writes = [
-        partial(write_csv, frame, csv_path(folder, dataset, name), ROWS_PER_FILE)
-        for name, frame in tables.tables.items()
-    ]
+def write_csv_dataset(
+    tables: Dataset, folder: str, dataset: str = "train", compression: str | None = None
+) -> None:
+    """Write the tables of a dataset in the CSV folder layout.
+
+    The files of large tables are gzipped, unless `compression` names a codec, or 'none', for all.
+    """
+
+    def write(name: str, frame: DataFrame) -> None:
+        codec = compression or ("gzip" if frame.count() > MAX_PLAIN_ROWS else "none")
+        write_csv(frame, csv_path(folder, dataset, name), ROWS_PER_FILE, codec)
+
+    writes = [partial(write, name, frame) for name, frame in tables.tables.items()]
     concurrently(tables.web_visits.sparkSession, *writes)
 
 
