@@ -8,12 +8,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.dataset import Dataset
+from holdfast.runtime import SESSION_SETTINGS
 from holdfast.sources.folders import claim
 from holdfast.sources.schemas import DATASET_PREFIXES, DATASET_SCHEMAS, SCHEMAS
 
 FILES_PER_BATCH = 10_000
 ALL_FILES = 2**31 - 1
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a table of that name lies in a folder."""
@@ -53,6 +56,10 @@ def write_table(
 ) -> DataFrame:
     """Write a table in place of any earlier one of that name, and return it as stored."""
     path = claim(frame.sparkSession, table_path(folder, name))
+    conf = frame.sparkSession.conf
+    if partition_by and conf.get(OPEN_FILES_SETTING, None) is None:
+        # With one open file at a time, each task would first sort all its rows by partition.
+        conf.set(OPEN_FILES_SETTING, SESSION_SETTINGS[OPEN_FILES_SETTING])
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
