@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 AGGREGATES = {
@@ -27,15 +29,27 @@ def aggregate_families(
     """
     if unknown := set().union(*aggregates_by_prefix.values()) - set(AGGREGATES):
         raise ValueError(f"Expected aggregates among {sorted(AGGREGATES)}, not {sorted(unknown)}")
-    columns = {name: F.col("`" + name.replace("`", "``") + "`") for name in rows.columns}
-    measures = {
-        f"{name}_{aggregate}": AGGREGATES[aggregate](column)
+    wanted = {
+        f"{name}_{aggregate}": (_column(name), aggregate)
         for prefix, aggregates in aggregates_by_prefix.items()
-        for name, column in columns.items()
+        for name in rows.columns
         if name.startswith(prefix)
         for aggregate in aggregates
     }
-    keyed = rows.where(columns[key].isNotNull())
-    if not measures:
-        return keyed.select(columns[key]).distinct()
-    return keyed.groupBy(columns[key]).agg(*[m.alias(name) for name, m in measures.items()])
+    keyed = rows.where(_column(key).isNotNull())
+    if not wanted:
+        return keyed.select(_column(key)).distinct()
+
+    # Beside a distinct count, every other aggregate would be kept once per key and distinct value.
+    passes = defaultdict(list)
+    for name, (column, aggregate) in wanted.items():
+        measure = AGGREGATES[aggregate](column).alias(name)
+        passes[name if aggregate == "nunique" else None].append(measure)
+    groups = keyed.groupBy(_column(key).alias("key"))
+    parts = [groups.agg(*measures) for measures in passes.values()]
+    joined = reduce(lambda left, right: left.join(right.hint("merge"), "key"), parts)
+    return joined.select(F.col("key").alias(key), *map(_column, wanted))
+
+
+def _column(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
