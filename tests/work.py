@@ -16,7 +16,7 @@ def recorded_work(spark, folder):
     listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
         "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
     )
-    work = SimpleNamespace(read=Counter(), shuffled=Counter())
+    work = SimpleNamespace(read=Counter(), shuffled=Counter(), shuffled_bytes=0)
     context.listenerBus().waitUntilEmpty()
     listener.start()
     context.addSparkListener(listener)
@@ -32,3 +32,4 @@ def recorded_work(spark, folder):
                 stage = event["Stage ID"]
                 work.read[stage] += metrics["Input Metrics"]["Records Read"]
                 work.shuffled[stage] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                work.shuffled_bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
