@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.vectors import to_matrix
 from holdfast.models.training import as_vectors, in_stable_order
 from holdfast.programme import SEED
-from holdfast.runtime import materialize
+from holdfast.runtime import freeing_shuffles, materialize
 
 SEGMENTS = 8
 
@@ -22,19 +22,24 @@ _SETTLED = 1e-3
 _MAX_STEPS = 100
 
 
-def content_segments(profiles: DataFrame, segments: int = SEGMENTS, seed: int = SEED) -> DataFrame:
+def content_segments(
+    profiles: DataFrame, segments: int = SEGMENTS, seed: int = SEED, members: int | None = None
+) -> DataFrame:
     """Each member's `segment`, and their `squared_distance` from the mean of its members.
 
     Every member weighs the same. All segments are used if there are enough distinct profiles.
+    Given the number of `members`, the profiles are stored once instead of twice.
     """
-    points = materialize(
-        profiles.select("member_id", "visit_count", F.col("emb_mean").alias("features"))
-    )
-    members = points.count()
+    points = profiles.select("member_id", "visit_count", F.col("emb_mean").alias("features"))
+    if members is None:
+        points = materialize(points)
+        members = points.count()
+    with freeing_shuffles(points.sparkSession):
+        points = in_stable_order(points, members)
     centres = means = np.zeros((0, 0))
     if members:
         estimator = KMeans(k=segments, seed=seed, tol=_SETTLED, maxIter=_MAX_STEPS, solver="row")
-        model = estimator.fit(as_vectors(in_stable_order(points, members)))
+        model = estimator.fit(as_vectors(points))
         centres, means = _fill_segments(points, np.array(model.clusterCenters()), segments)
     placed = points.withColumn("place", _place(centres, means))
     return placed.select("member_id", "visit_count", "place.*")
