@@ -26,9 +26,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from holdfast.llm.arrays import list_array, offsets_of, slices, text_bytes
-from holdfast.llm.corpus import bound_batches
 from holdfast.llm.pretokens import json_splitter, read_tokenizer
-from holdfast.runtime import once_per_worker
+from holdfast.runtime import bound_batches, once_per_worker
 
 # What each Python worker remembers, about 100 MB in all.
 CACHED_PRE_TOKENS = 300_000

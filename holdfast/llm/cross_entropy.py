@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from holdfast.functions.numbers import sum_or_zero
 from holdfast.llm import ngram_counts
 from holdfast.llm.arrays import GOLDEN, changes, mix, offsets_of, owners, slices, word_hashes
-from holdfast.llm.corpus import bound_batches, keyed, word_count
-from holdfast.runtime import materialize
+from holdfast.llm.corpus import keyed, word_count
+from holdfast.runtime import bound_batches, materialize
 
 BLOCK_NGRAMS = 1_000_000
 

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.corpus import bound_batches
 from holdfast.llm.html_tree import BLOCKS, CELLS, HEADINGS, Element, parse_html
+from holdfast.runtime import bound_batches
 
 # Padding to a wider cell or table would mostly add blanks, so such rows are stacked instead.
 MAX_ALIGNED_WIDTH = 120

@@ -23,11 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.components import connected_components
-from holdfast.llm.corpus import bound_batches, joinable_keys, keyed, settle
+from holdfast.llm.corpus import joinable_keys, keyed, settle
 from holdfast.llm.shingles import DEFAULT_SHINGLE_WORDS, shingle_hashes, shingle_sets
 from holdfast.llm.signatures import prefix_signatures
 from holdfast.llm.tiles import MIN_SET_WEIGHT, Tiling
-from holdfast.runtime import materialize
+from holdfast.runtime import bound_batches, materialize
 
 _LINKS = "low bigint, high bigint, n_shared bigint, n_union bigint"
 _FOREST = "high bigint, low bigint, links bigint"

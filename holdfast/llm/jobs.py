@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.bpe import BpeCodec
-from holdfast.llm.corpus import bound_batches
 from holdfast.llm.cross_entropy import score_documents
 from holdfast.llm.fingerprints import BottomK
 from holdfast.llm.html_text import extract_text
@@ -18,6 +17,7 @@ from holdfast.llm.quality import QualityReview
 from holdfast.llm.repeats import remove_repeats
 from holdfast.llm.token_counts import count_tokens
 from holdfast.llm.url_rules import UrlRule, judge_urls
+from holdfast.runtime import bound_batches
 from holdfast.sources.tables import table_path
 
 COUNTING_TOKENIZER = "piece_bpe_32k.model"

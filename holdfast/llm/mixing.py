@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import mix, ranges, text_bytes, word_bounds
-from holdfast.llm.corpus import bound_batches, keyed, word_count
+from holdfast.llm.corpus import keyed, word_count
 from holdfast.llm.draws import permuted, shard_counts
-from holdfast.runtime import collect_bounded, local_frame, materialize, shuffle_partitions
+from holdfast.runtime import bound_batches, collect_bounded, local_frame, materialize, shuffle_partitions
 
 # Sources are what a caller gives weights to. Planning a mix collects one size for each.
 MAX_SOURCES = 1_000_000

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.text import fingerprint
 from holdfast.llm.arrays import SLICE_BYTES, changes, hash_spans, slices, text_bytes
-from holdfast.llm.corpus import bound_batches, keyed
+from holdfast.llm.corpus import keyed
 from holdfast.llm.phrases import PrefixFreeParser
-from holdfast.runtime import materialize
+from holdfast.runtime import bound_batches, materialize
 
 BUCKET_EXCERPTS = 4_000
 HOT_TRIGGER_EXCERPTS = 32_000

@@ -16,9 +16,9 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from holdfast.llm.arrays import offsets_of, slices
-from holdfast.llm.corpus import bound_batches, keyed
+from holdfast.llm.corpus import keyed
 from holdfast.llm.pretokens import BeforeSpaceRuns, Splitter, json_splitter, read_tokenizer
-from holdfast.runtime import once_per_worker
+from holdfast.runtime import bound_batches, once_per_worker
 
 # The sample only decides which pre-tokens are joined inside the tasks, never a count. Those are
 # broadcast, in at most COMMON_PRE_TOKENS * COMMON_BYTES bytes of text.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Protocol
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.vectors import from_matrix, map_vectors, to_matrix
 from holdfast.operators.texts import TEXT_KEY
-from holdfast.runtime import once_per_worker
+from holdfast.runtime import bound_batches, once_per_worker
 
 DEFAULT_SENTENCE_MODEL = "all-MiniLM-L6-v2"
 
@@ -28,6 +28,7 @@ MAX_BROADCAST_WORD_BYTES = 128 * 2**20
 
 _WORD = re.compile(r"[A-Za-z0-9]+")
 _OVERHEAD_BYTES_PER_WORD = 128
+_TEXTS_PER_CALL = 512
 _broadcasts: WeakKeyDictionary = WeakKeyDictionary()
 
 
@@ -153,15 +154,16 @@ def encoder_width(encoder: TextEncoder) -> int:
 def encode(texts: DataFrame, encoder: TextEncoder) -> DataFrame:
     """Add each `visit_text`'s `embedding`, and its `known_words` if the encoder works by words.
 
-    The encoder runs on the executors, a batch of texts at a time.
+    The encoder runs on the executors, a few hundred texts at a time, since their vectors take far
+    more memory than they do.
     """
+    bound_batches(texts.sparkSession)
     if isinstance(encoder, WordTableEncoder):
         return encoder.join(texts)
     width, in_task = encoder_width(encoder), _shipped(texts.sparkSession, encoder)
     counts_words = isinstance(encoder, WordVectorEncoder)
 
-    @F.arrow_udf("known_words bigint, embedding array<double>")
-    def encoded(batch: pa.Array) -> pa.Array:
+    def encode_batch(batch: pa.Array) -> pa.Array:
         if counts_words:
             vectors, known = in_task().encode_and_count(batch.to_pylist())
         else:
@@ -172,6 +174,12 @@ def encode(texts: DataFrame, encoder: TextEncoder) -> DataFrame:
         columns = [pa.array(known, pa.int64()), from_matrix(vectors)]
         return pa.StructArray.from_arrays(columns, ["known_words", "embedding"])
 
+    @F.arrow_udf("known_words bigint, embedding array<double>")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for start in range(0, len(batch), _TEXTS_PER_CALL):
+                yield encode_batch(batch.slice(start, _TEXTS_PER_CALL))
+
     result = encoded("visit_text")
     return texts.withColumns({name: result[name] for name in ("known_words", "embedding")})
 
