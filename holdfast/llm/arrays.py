@@ -75,6 +75,36 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def compress(data: np.ndarray) -> bytes:
+    """An array of bytes in less space."""
+    return len(data).to_bytes(8, "little") + pa.compress(data.tobytes(), "zstd", asbytes=True)
+
+
+def decompress(packed: bytes) -> np.ndarray:
+    """The inverse of `compress`."""
+    size = int.from_bytes(packed[:8], "little")
+    return np.frombuffer(pa.decompress(packed[8:], size, "zstd", asbytes=True), np.uint8)
+
+
+def pack(*arrays: np.ndarray) -> bytes:
+    """Integer arrays as one value. Bytes of equal weight go together, so small numbers shrink."""
+    numbers = np.concatenate(([len(arrays), *map(len, arrays)], *arrays), dtype="<i8")
+    return compress(numbers.view(np.uint8).reshape(-1, 8).T.ravel())
+
+
+def unpack(packed: bytes) -> list[np.ndarray]:
+    """The inverse of `pack`."""
+    numbers = decompress(packed).reshape(8, -1).T.ravel().view("<i8")
+    start = numbers[0] + 1
+    return np.split(numbers[start:], np.cumsum(numbers[1 : start - 1]))
+
+
+def grouped(labels: np.ndarray, groups: int) -> list[np.ndarray]:
+    """For each label below `groups`, the rising positions that have it."""
+    ends = np.cumsum(np.bincount(labels, minlength=groups))
+    return np.split(np.argsort(labels, kind="stable"), ends[:-1])
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     """Whether each byte is ASCII white space."""
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))

@@ -1,9 +1,13 @@
-"""Counting tokens without encoding documents: once per distinct pre-token, then a join."""
+"""Counting tokens without encoding documents: once per distinct pre-token, then a join.
+
+A row for each document and rare pre-token would outweigh the corpus. So a slice of documents sends
+each bucket of the join one packed parcel: its distinct pre-tokens there, and where they occur.
+"""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -15,10 +19,24 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from holdfast.llm.arrays import offsets_of, slices
-from holdfast.llm.corpus import keyed
+from holdfast.llm.arrays import (
+    binary_array,
+    compress,
+    decompress,
+    grouped,
+    hash_spans,
+    mix,
+    offsets_of,
+    owners,
+    pack,
+    ranges,
+    slices,
+    text_bytes,
+    unpack,
+)
+from holdfast.llm.corpus import keyed, settle
 from holdfast.llm.pretokens import BeforeSpaceRuns, Splitter, json_splitter, read_tokenizer
-from holdfast.runtime import bound_batches, once_per_worker
+from holdfast.runtime import bound_batches, once_per_worker, shuffle_partitions
 
 # The sample only decides which pre-tokens are joined inside the tasks, never a count. Those are
 # broadcast, in at most COMMON_PRE_TOKENS * COMMON_BYTES bytes of text.
@@ -26,6 +44,9 @@ SAMPLE_DOCUMENTS = 30_000
 COMMON_PRE_TOKENS = 300_000
 COMMON_BYTES = 48
 
+# A bucket of the join is held in memory, and gets the share of so many documents at most.
+BUCKET_DOCUMENTS = 10_000
+
 _SLICE_BYTES = 4 << 20
 _SPACE_MARK = "▁"
 
@@ -93,17 +114,17 @@ def count_tokens(documents: DataFrame, tokenizer: str, folder: str | None = None
     rows = keyed(documents.select("doc_id", "text"))
     texts = rows.select("key", "doc.text")
 
-    common = spark.sparkContext.broadcast(_common_lexicon(texts, counter))
-    rare = _pre_tokens(texts, counter, common).select("pre_token").distinct()
-    frequencies = texts.mapInArrow(
-        partial(_frequencies, counter, common),
-        "key bigint, pre_token string, frequency bigint, common_tokens bigint, n_bytes bigint",
+    count = texts.count()
+    buckets = max(shuffle_partitions(spark), -(-count // BUCKET_DOCUMENTS))
+    common = spark.sparkContext.broadcast(_common_lexicon(texts, count, counter))
+    parcels = texts.mapInArrow(
+        partial(_parcels, counter, common, buckets), "bucket long, pre_tokens binary, uses binary"
     )
-    tokens = F.col("common_tokens") + F.col("frequency") * F.coalesce("pieces", F.lit(0))
     totals = (
-        frequencies.join(_lexicon(rare, counter), "pre_token", "left")
-        .groupBy("key")
-        .agg(F.sum("n_bytes").alias("n_bytes"), F.sum(tokens).alias("n_tokens"))
+        parcels.groupBy("bucket")
+        .applyInArrow(lambda own: _joined(counter, buckets, own), "home long, sums binary")
+        .groupBy("home")
+        .applyInArrow(_totals, "key long, n_bytes long, n_tokens long")
     )
     return rows.select("key", "doc.doc_id").join(totals, "key").drop("key")
 
@@ -118,8 +139,8 @@ def _lexicon(distinct: DataFrame, counter: PieceCounter) -> DataFrame:
     return distinct.select("pre_token", pieces("pre_token").alias("pieces"))
 
 
-def _common_lexicon(texts: DataFrame, counter: PieceCounter) -> pa.Table:
-    sample = texts.sample(min(1.0, SAMPLE_DOCUMENTS / max(texts.count(), 1)), seed=0)
+def _common_lexicon(texts: DataFrame, count: int, counter: PieceCounter) -> pa.Table:
+    sample = texts.sample(min(1.0, SAMPLE_DOCUMENTS / max(count, 1)), seed=0)
     common = (
         _pre_tokens(sample, counter)
         .where(F.octet_length("pre_token") <= COMMON_BYTES)
@@ -129,45 +150,102 @@ def _common_lexicon(texts: DataFrame, counter: PieceCounter) -> pa.Table:
         .orderBy(F.desc("occurrences"), "pre_token")
         .limit(COMMON_PRE_TOKENS)
     )
-    return _lexicon(common, counter).toArrow().combine_chunks()
+    return settle(_lexicon(common, counter)).toArrow().combine_chunks()
 
 
-def _pre_tokens(
-    texts: DataFrame, counter: PieceCounter, without: Broadcast | None = None
-) -> DataFrame:
-    """The pre-tokens that are not in the lexicon `without`, with partial counts."""
+def _pre_tokens(texts: DataFrame, counter: PieceCounter) -> DataFrame:
+    """The pre-tokens of some texts, with partial counts."""
 
     def tallied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             distinct, indices, _ = counter().split(batch["text"])
-            found = pa.record_batch({"pre_token": distinct, "occurrences": np.bincount(indices)})
-            if without is not None:
-                found = found.filter(pc.invert(pc.is_in(distinct, without.value["pre_token"])))
-            yield found
+            yield pa.record_batch({"pre_token": distinct, "occurrences": np.bincount(indices)})
 
     return texts.select("text").mapInArrow(tallied, "pre_token string, occurrences bigint")
 
 
-def _frequencies(
-    counter: PieceCounter, common: Broadcast, batches: Iterator[pa.RecordBatch]
+def _parcels(
+    counter: PieceCounter, common: Broadcast, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Per document, a row for each rare pre-token, and one with its size and common tokens."""
-    names = ["key", "pre_token", "frequency", "common_tokens", "n_bytes"]
-    lexicon = common.value
-    for batch in batches:
+    for batch in filter(len, batches):
         for part in slices(batch["text"], _SLICE_BYTES):
-            keys, texts = batch["key"][part], batch["text"][part]
-            distinct, indices, offsets = counter().split(texts)
-            known = lexicon["pieces"].take(pc.index_in(distinct, lexicon["pre_token"]))
-            pieces = known.fill_null(-1).to_numpy()[indices]
-
-            # The key stands in for a pre-token, to spread these rows evenly over the join.
-            settled = np.diff(offsets_of(np.maximum(pieces, 0))[offsets])
-            sizes = pc.binary_length(texts).fill_null(0).cast(pa.int64())
-            yield pa.record_batch([keys, keys.cast("string"), 0 * settled, settled, sizes], names)
-
-            rare = np.flatnonzero(pieces < 0)
-            pairs = (np.searchsorted(offsets, rare, "right") - 1) << 32 | indices[rare]
-            pairs, counts = np.unique(pairs, return_counts=True)
-            columns = [keys.take(pairs >> 32), distinct.take(pairs & 0xFFFFFFFF), counts]
-            yield pa.record_batch([*columns, 0 * counts, 0 * counts], names)
+            parcels = _slice_parcels(batch[part].sort_by("key"), counter, common.value, buckets)
+            yield pa.RecordBatch.from_pylist(list(parcels))
+
+
+def _slice_parcels(
+    rows: pa.RecordBatch, counter: PieceCounter, lexicon: pa.Table, buckets: int
+) -> Iterator[dict]:
+    """Deal out the rare pre-tokens. A document's size and common tokens go to its home bucket."""
+    keys, sizes = rows["key"].to_numpy(), pc.binary_length(rows["text"]).fill_null(0).to_numpy()
+    distinct, indices, offsets = counter().split(rows["text"])
+    known = lexicon["pieces"].take(pc.index_in(distinct, lexicon["pre_token"]))
+    pieces = known.fill_null(-1).to_numpy()[indices]
+    settled = np.diff(offsets_of(np.maximum(pieces, 0))[offsets])
+
+    uses = np.sort(indices[pieces < 0].astype(np.int64) << 32 | owners(offsets)[pieces < 0])
+    rare, firsts, counts = np.unique(uses >> 32, return_index=True, return_counts=True)
+    data, bounds = text_bytes(distinct.take(rare))
+    lengths, homes = np.diff(bounds), _bucket_of(keys, buckets)
+    dealt = grouped(_bucket_of(hash_spans(data, bounds[:-1], bounds[1:]), buckets), buckets)
+    for bucket, own in enumerate(dealt):
+        users = uses[ranges(firsts[own], counts[own])] & 0xFFFFFFFF
+        named = homes == bucket
+        named[users] = True
+        if named.any():
+            at_home = homes[named] == bucket
+            sums = _steps(keys[named]), sizes[named] * at_home, settled[named] * at_home
+            yield {
+                "bucket": bucket,
+                "pre_tokens": compress(data[ranges(bounds[own], lengths[own])]),
+                "uses": pack(*sums, lengths[own], counts[own], np.cumsum(named)[users] - 1),
+            }
+
+
+def _joined(counter: PieceCounter, buckets: int, parcels: pa.Table) -> pa.Table:
+    """Encode each distinct pre-token of a bucket once, and add its pieces to its documents."""
+    steps, sizes, settled, lengths, counts, users = zip(*map(unpack, parcels["uses"].to_pylist()))
+    data = np.concatenate([decompress(packed) for packed in parcels["pre_tokens"].to_pylist()])
+    pre_tokens = binary_array(data, offsets_of(np.concatenate(lengths))).view(pa.string())
+    encoded = pre_tokens.dictionary_encode()
+    pieces = np.zeros(len(encoded.dictionary), np.int64)
+    for part in slices(encoded.dictionary):
+        pieces[part] = counter().count(encoded.dictionary[part].to_pylist())
+
+    found = np.split(pieces[encoded.indices.to_numpy()], np.cumsum([len(own) for own in counts]))
+    tokens = [own.copy() for own in settled]
+    for total, own_users, own_pieces, own_counts in zip(tokens, users, found, counts):
+        np.add.at(total, own_users, np.repeat(own_pieces, own_counts))
+    keys, sums = _by_key(steps, sizes, tokens)
+    return pa.Table.from_pylist(
+        [
+            {"home": home, "sums": pack(_steps(keys[own]), *sums[:, own])}
+            for home, own in enumerate(grouped(_bucket_of(keys, buckets), buckets))
+            if len(own)
+        ]
+    )
+
+
+def _totals(parts: pa.Table) -> pa.Table:
+    keys, (sizes, tokens) = _by_key(*zip(*map(unpack, parts["sums"].to_pylist())))
+    return pa.table({"key": keys, "n_bytes": sizes, "n_tokens": tokens})
+
+
+def _by_key(
+    steps: Sequence[np.ndarray], *columns: Sequence[np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of some parcels, and for each column a row of their sums."""
+    keys, places = np.unique(np.concatenate([np.cumsum(own) for own in steps]), return_inverse=True)
+    sums = np.zeros((len(columns), len(keys)), np.int64)
+    for total, column in zip(sums, columns):
+        np.add.at(total, places, np.concatenate(column))
+    return keys, sums
+
+
+def _steps(keys: np.ndarray) -> np.ndarray:
+    """Rising keys as their differences, which pack more tightly."""
+    return np.diff(keys, prepend=0)
+
+
+def _bucket_of(numbers: np.ndarray, buckets: int) -> np.ndarray:
+    return (mix(numbers.view(np.uint64)) % np.uint64(buckets)).view(np.int64)

@@ -18,6 +18,7 @@ from holdfast.llm import bpe, jobs, token_counts
 from holdfast.llm.pretokens import BeforeLastSpace, json_splitter, read_tokenizer
 from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, long_text
 from tests.support import load
+from tests.work import recorded_work
 
 JSON_TOKENIZERS = ("word_bpe_49k.json", "byte_bpe_50k.json")
 FRAGMENTS = [*"ab'sE1.<Σ \n\r\u00a0\u0301▁é語", "  ", "the", "<|endoftext|>"]
@@ -81,6 +82,20 @@ def test_counts_of_odd_and_repeated_rows(spark, monkeypatch, name):
     ]
 
 
+def test_rare_pre_tokens_shuffle_less_than_their_texts(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(token_counts, "SAMPLE_DOCUMENTS", 1)
+    generator, name = random.Random(6), jobs.COUNTING_TOKENIZER
+    # Made-up words, hardly any of them common, in documents with ids from the whole range.
+    words = ["".join(generator.choices("abcdefghé", k=6)) for _ in range(20_000)]
+    texts = [" ".join(generator.choices(words, k=200)) for _ in range(500)]
+    ids = sorted(generator.randrange(-(2**63), 2**63) for _ in texts)
+    documents = documents_of(spark, texts, ids=ids).coalesce(2).localCheckpoint()
+    with recorded_work(spark, tmp_path) as work:
+        counts = sorted(token_counts.count_tokens(documents, name).collect())
+    assert counts == [(i, len(t.encode()), len(library_ids(name, t))) for i, t in zip(ids, texts)]
+    assert work.shuffled_bytes < 0.6 * sum(row.n_bytes for row in counts)
+
+
 def test_the_counting_job_matches_the_library(spark, medium_data):
     texts = load(medium_data, "documents").sort_values("doc_id")["text"]
     expected = [len(library_ids(jobs.COUNTING_TOKENIZER, text)) for text in texts]
