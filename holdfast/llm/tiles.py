@@ -56,10 +56,7 @@ class Tiling:
     def opening(self) -> DataFrame:
         """Like `complete`, but the holders of a crowded signature only meet its fullest block."""
         hub = (F.col("blocks") <= CROWD_BLOCKS) | (F.col("block") == F.col("fullest"))
-        postings = self._postings.join(self._spread, "signature")
-        return _around_hubs(
-            settle(postings.select("key", "block", "signature", "blocks", hub.alias("hub")))
-        )
+        return _around_hubs(self._shared.withColumn("hub", hub), only_hub=F.col("fullest"))
 
     def closing(self, roots: DataFrame) -> DataFrame | None:
         """Seats for the pairs that `opening` left out and that its `roots` do not connect, if any.
@@ -67,11 +64,10 @@ class Tiling:
         Of the components that hold a crowded signature, all but the largest are strays, and meet
         every holder. Sets are dealt anew, so that the strays around a component fill few blocks.
         """
-        crowded = self._spread.where(F.col("blocks") > CROWD_BLOCKS).select("signature", "blocks")
+        crowded = self._shared.where(F.col("blocks") > CROWD_BLOCKS).drop("block", "fullest")
         if crowded.isEmpty():
             return None
-        postings = self._postings.drop("block").join(crowded, "signature")
-        postings = settle(postings.join(_with_component(self._weights, roots), "key"))
+        postings = settle(crowded.join(_with_component(self._weights, roots), "key"))
         disputed = materialize(
             postings.groupBy("signature")
             .agg(F.max("component").alias("largest"), F.min("component").alias("smallest"))
@@ -91,11 +87,11 @@ class Tiling:
         return _around_hubs(_in_blocks(regrouped).select("key", "block", F.inline("signatures")))
 
     @cached_property
-    def _spread(self) -> DataFrame:
-        """Each signature of several sets, with its number of `blocks` and the `fullest` of them."""
+    def _shared(self) -> DataFrame:
+        """The postings of shared signatures, with the number of `blocks` and the `fullest` one."""
         # Counts are compared roughly, so that the signatures of one group agree on a block.
         fullest = F.max(F.struct(F.floor(F.log2("count")), "block"))["block"].alias("fullest")
-        return settle(
+        spread = settle(
             self._postings.groupBy("signature", "block")
             .count()
             .groupBy("signature")
@@ -103,6 +99,7 @@ class Tiling:
             .where(F.col("holders") > 1)
             .drop("holders")
         )
+        return settle(self._postings.join(spread, "signature"))
 
 
 def _in_blocks(signed: DataFrame) -> DataFrame:
@@ -122,11 +119,11 @@ def _with_component(sets: DataFrame, roots: DataFrame) -> DataFrame:
     return materialize(sized.select(*sets.columns, component.alias("component")))
 
 
-def _around_hubs(postings: DataFrame) -> DataFrame:
+def _around_hubs(postings: DataFrame, only_hub: Column | None = None) -> DataFrame:
     """Seats at which each holder that is a `hub` of a signature meets all holders of it.
 
     A signature's blocks are listed in lanes of bounded length, and a set's lists are merged before
-    they become rows.
+    they become rows. If the other holders know the `only_hub` block, they need not look it up.
     """
     hub, lanes = F.col("hub"), F.ceil(F.col("blocks") / LANE_BLOCKS)
     index = settle(
@@ -137,7 +134,11 @@ def _around_hubs(postings: DataFrame) -> DataFrame:
     )
     hubs = postings.where(hub).withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     outward = hubs.join(index, ["signature", "lane"])
-    inward = postings.where(~hub).join(index.where(F.size("hub_blocks") > 0), "signature")
+    inward = postings.where(~hub)
+    if only_hub is None:
+        inward = inward.join(index.where(F.size("hub_blocks") > 0), "signature")
+    else:
+        inward = inward.withColumns({"lane": F.lit(0), "hub_blocks": F.array(only_hub)})
     holder = ["key", "block", "lane"]
     return settle(
         outward.select(*holder, "signature", F.col("all_blocks").alias("met"))

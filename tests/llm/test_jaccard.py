@@ -136,6 +136,23 @@ def test_seats_for_components_are_linear_in_a_group_with_a_few_strays(spark, mon
     assert tiling.complete().select(F.explode("partners")).count() > 150 * size
 
 
+def test_a_connected_group_is_joined_by_signature_once(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_SHINGLES", 20)
+    frames, keys = type(spark.range(0)), []
+    join = frames.join
+
+    def watched(left, right, on, how=None):
+        keys.append(str(on))
+        return join(left, right, on, how)
+
+    monkeypatch.setattr(frames, "join", watched)
+    tiling = tiling_of(spark, [{1, 2, 3}] * 400, homes=1)
+    assert {key for pair in meetings(tiling.opening()) for key in pair} == set(range(400))
+    group = [(key, 0) for key in range(1, 400)]
+    assert tiling.closing(local_frame(spark, group, "node long, root long")) is None
+    assert keys.count("signature") == 1
+
+
 def test_repeated_rows_and_null_ids_are_documents_of_their_own(spark):
     texts, ids = ["a b", "a b", "c d", "c d", "e", None], [7, 7, 7, None, None, 9]
     documents = documents_of(spark, texts, ids=ids)
