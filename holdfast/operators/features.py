@@ -23,7 +23,7 @@ from holdfast.operators.categories import (
 )
 from holdfast.operators.embeddings import TextEmbedding, embed_texts
 from holdfast.operators.encoders import TextEncoder
-from holdfast.operators.gaps import gap_columns, gap_features
+from holdfast.operators.gaps import batched_gap_features, gap_columns, gap_features
 from holdfast.operators.members import distinct_members
 from holdfast.operators.profiles import reading_profiles
 from holdfast.operators.skew import SkewSplit, split_heavy, with_member
@@ -111,10 +111,10 @@ class Activity:
     ) -> Activity:
         def prepare_visits() -> tuple[SkewSplit, DataFrame]:
             visits = _by_member(packed, CATEGORY_KEY + TEXT_KEY)
-            return visits, gap_features(visits, "visits")
+            return visits, batched_gap_features(visits, "visits")
 
         def prepare_members() -> DataFrame:
-            members = gap_features(usage, "usage")
+            members = batched_gap_features(usage, "usage")
             if labels is not None:
                 members = members.join(with_member(labels), "member_id", "full")
             return materialize(members)

@@ -1,9 +1,9 @@
 """The time between a member's consecutive events, and its statistics.
 
-Ordinary members take one shuffle and a sort that can spill, and tasks sum their gaps up a batch at
-a time. A heavy member's events are ordered in slices of time, and of their gaps only the slice that
-holds the median is sorted, so no task sees more than a slice of them. Gaps stay whole microseconds
-until the last step.
+Ordinary members take one shuffle and sorts that can spill, and are summed up by windows or in
+batches. A heavy member's events are ordered in slices of time, and of their gaps only the slice
+that holds the median is sorted, so no task sees more than a slice of them. Gaps stay whole
+microseconds until the last step.
 """
 
 from __future__ import annotations
@@ -55,6 +55,11 @@ def gap_features(events: DataFrame | SkewSplit, prefix: str) -> DataFrame:
 
     Every member with an event gets a row, and a statistic that is undefined for them is 0.
     """
+    return summarize_timeline(timeline(split_heavy(events)), prefix)
+
+
+def batched_gap_features(events: DataFrame | SkewSplit, prefix: str) -> DataFrame:
+    """The same as `gap_features` with one sort less, for jobs that run Python workers anyway."""
     by = ["member_id"]
     moments = split_heavy(events).map(
         _light_moments, lambda heavy: _moments(_mark_median_gap(heavy_timeline(heavy), by), by)

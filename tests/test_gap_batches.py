@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from holdfast.operators.gaps import gap_features, summarize_timeline, timeline
+from holdfast.operators.gaps import batched_gap_features, summarize_timeline, timeline
 from holdfast.operators.skew import split_heavy
 from holdfast.runtime import local_frame
 from tests.support import assert_same_rows
@@ -19,7 +19,7 @@ def test_ordinary_members_take_one_sort_and_no_window(spark, capsys, batch_rows)
     rows += [(-1, None), (None, 5), *((2**63 - 1, 9 * step) for step in range(6))]
     events = local_frame(session, rows, "member_id long, micros long")
     events = events.selectExpr("member_id", "timestamp_micros(micros) AS event_time")
-    features = gap_features(events, "usage")
+    features = batched_gap_features(events, "usage")
     features.explain()
     plan = capsys.readouterr().out
     assert plan.count("Sort [") == 1 and "Window" not in plan
