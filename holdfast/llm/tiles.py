@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.corpus import settle
@@ -63,28 +63,49 @@ class Tiling:
 
         Of the components that hold a crowded signature, all but the largest are strays, and meet
         every holder. Sets are dealt anew, so that the strays around a component fill few blocks.
+
+        Near copies repeat each other's many signatures. So the sets of one component in one block
+        are seated as one party, which holds each signature once.
         """
-        crowded = self._shared.where(F.col("blocks") > CROWD_BLOCKS).drop("block", "fullest")
+        crowded = self._shared.where(F.col("blocks") > CROWD_BLOCKS)
         if crowded.isEmpty():
             return None
-        postings = settle(crowded.join(_with_component(self._weights, roots), "key"))
+        holders = _in_parties(crowded, _with_component(self._weights, roots))
+        postings = settle(
+            holders.groupBy(F.col("party").alias("key"), "block", "component")
+            .agg(F.sum("weight").alias("weight"), _merged("own").alias("signature"))
+            .withColumn("signature", F.explode("signature"))
+        )
         disputed = materialize(
             postings.groupBy("signature")
-            .agg(F.max("component").alias("largest"), F.min("component").alias("smallest"))
+            .agg(
+                F.max("component").alias("largest"),
+                F.min("component").alias("smallest"),
+                F.count_distinct("block").alias("blocks"),
+            )
             .where(F.col("largest") != F.col("smallest"))
         )
         if disputed.isEmpty():
             return None
+        # Blocks are dealt by chance, so large parties stay apart or they would overfill some.
+        apart = F.when(F.col("weight") > BLOCK_SHINGLES / 4, F.col("key"))
         regrouped = settle(
             postings.join(disputed, "signature")
             .withColumn("hub", F.col("component") != F.col("largest"))
             .groupBy("key", "weight")
             .agg(
-                F.xxhash64(F.max("largest"), F.max("hub")).alias("home"),
+                F.xxhash64(F.max("largest"), F.max("hub"), apart).alias("home"),
                 F.collect_list(F.struct("signature", "blocks", "hub")).alias("signatures"),
             )
         )
-        return _around_hubs(_in_blocks(regrouped).select("key", "block", F.inline("signatures")))
+        seats = _around_hubs(_in_blocks(regrouped).select("key", "block", F.inline("signatures")))
+        matching = F.array_intersect("signatures", "own").alias("signatures")
+        return settle(
+            seats.withColumnRenamed("key", "party")
+            .join(holders.select("party", "key", "own"), "party")
+            .where(F.arrays_overlap("signatures", "own"))
+            .select("key", "block", "partners", matching)
+        )
 
     @cached_property
     def _shared(self) -> DataFrame:
@@ -119,6 +140,13 @@ def _with_component(sets: DataFrame, roots: DataFrame) -> DataFrame:
     return materialize(sized.select(*sets.columns, component.alias("component")))
 
 
+def _in_parties(postings: DataFrame, sets: DataFrame) -> DataFrame:
+    """One row per set, with its `own` signatures and the first key of its `party`."""
+    party = F.min("key").over(Window.partitionBy("block", "component"))
+    holders = postings.groupBy("key", "block").agg(F.collect_list("signature").alias("own"))
+    return settle(holders.join(sets, "key").withColumn("party", party))
+
+
 def _around_hubs(postings: DataFrame, only_hub: Column | None = None) -> DataFrame:
     """Seats at which each holder that is a `hub` of a signature meets all holders of it.
 

@@ -153,6 +153,26 @@ def test_a_connected_group_is_joined_by_signature_once(spark, monkeypatch):
     assert keys.count("signature") == 1
 
 
+@pytest.mark.parametrize("strays", [0, 3])
+def test_closing_a_group_joins_its_sets_and_not_all_their_signatures(spark, monkeypatch, strays):
+    monkeypatch.setattr(tiles, "BLOCK_SHINGLES", 20)
+    size, frames, joined = 400, type(spark.range(0)), []
+    tiling, join = tiling_of(spark, [range(30)] * size, homes=1), frames.join
+    tiling.opening()
+
+    def watched(left, right, on, how=None):
+        result = join(left, right, on, how)
+        joined.append(result.count())
+        return result
+
+    monkeypatch.setattr(frames, "join", watched)
+    group = [(key, 0) for key in range(1, size - strays)]
+    seats = tiling.closing(local_frame(spark, group, "node long, root long"))
+    assert max(joined) < 2 * size
+    apart = {pair for pair in combinations(range(size), 2) if pair[1] >= size - strays}
+    assert apart <= meetings(seats) if strays else seats is None
+
+
 def test_repeated_rows_and_null_ids_are_documents_of_their_own(spark):
     texts, ids = ["a b", "a b", "c d", "c d", "e", None], [7, 7, 7, None, None, 9]
     documents = documents_of(spark, texts, ids=ids)
