@@ -72,8 +72,11 @@ class Basis:
         """Each vector's dot products with the components."""
         if not len(self):
             return F.array().cast("array<double>")
-        components = self.loadings.T
-        return map_vectors(vectors, lambda matrix: (matrix @ components).round(_DECIMALS))
+        return map_vectors(vectors, self.project_rows)
+
+    def project_rows(self, matrix: np.ndarray) -> np.ndarray:
+        """Like `project`, for the rows of a matrix."""
+        return (matrix @ self.loadings.T).round(_DECIMALS) if len(self) else matrix[:, :0]
 
 
 def _gram_matrix(vectors: DataFrame) -> np.ndarray:

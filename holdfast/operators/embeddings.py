@@ -4,26 +4,29 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.basis import DIMENSIONS, Basis
-from holdfast.operators.encoders import TextEncoder, encode, encoder_width
+from holdfast.operators.encoders import Narrowing, TextEncoder, encode, encoder_width
 from holdfast.operators.texts import TEXT_KEY, TextLookup
 from holdfast.runtime import materialize, shuffle_partitions
 
 _MIN_TEXTS_PER_TASK = 1_500
 
 
-def embed_texts(texts: DataFrame, encoder: TextEncoder) -> DataFrame:
-    """Add the `embedding` of each `visit_text` at the encoder's full width, and `known_words`.
+def embed_texts(
+    texts: DataFrame, encoder: TextEncoder, narrow: Narrowing = np.asarray
+) -> DataFrame:
+    """Add the `embedding` of each `visit_text`, by default at full width, and `known_words`.
 
     Texts are few bytes and much work. Spark would size the tasks by bytes, so they are counted and
     dealt out here.
     """
     texts = materialize(texts)
     tasks = min(texts.count() // _MIN_TEXTS_PER_TASK + 1, shuffle_partitions(texts.sparkSession))
-    return encode(texts.repartition(tasks, "visit_text"), encoder)
+    return encode(texts.repartition(tasks, "visit_text"), encoder, narrow)
 
 
 @dataclass(frozen=True)
@@ -57,9 +60,12 @@ class TextEmbedding:
         Reduced vectors are approximations already, and single precision halves their bulk. Any
         `kept` columns stay beside them.
         """
-        if "embedding" not in texts.columns:
-            texts = embed_texts(texts, self.encoder)
-        vector = self.reduced().cast(self.vector_type).alias("vector")
+        if "embedding" in texts.columns:
+            vector = self.reduced()
+        else:
+            narrow = np.asarray if self.basis is None else self.basis.project_rows
+            texts, vector = embed_texts(texts, self.encoder, narrow), F.col("embedding")
+        vector = vector.cast(self.vector_type).alias("vector")
         return texts.select(*TEXT_KEY, "visit_count", vector, *kept)
 
     @property

@@ -31,6 +31,9 @@ _OVERHEAD_BYTES_PER_WORD = 128
 _TEXTS_PER_CALL = 512
 _broadcasts: WeakKeyDictionary = WeakKeyDictionary()
 
+# Turns a matrix of vectors into one of narrower vectors, row by row.
+Narrowing = Callable[[np.ndarray], np.ndarray]
+
 
 class TextEncoder(Protocol):
     """Turns texts into vectors of one length."""
@@ -94,7 +97,7 @@ class WordTableEncoder:
         """The weights as a frame of `word` and `embedding`."""
         return self.table
 
-    def join(self, texts: DataFrame) -> DataFrame:
+    def join(self, texts: DataFrame, narrow: Narrowing = np.asarray) -> DataFrame:
         """Add `known_words` and `embedding` to stored distinct texts."""
         words = F.explode(F.regexp_extract_all("visit_text", F.lit(_WORD.pattern), 0))
         total = Summarizer.sum(array_to_vector(F.col("embedding")), F.col("count").cast("double"))
@@ -108,7 +111,8 @@ class WordTableEncoder:
         )
         summed = F.coalesce("embedding", F.array_repeat(F.lit(0.0), self.width))
         joined = texts.join(sums, TEXT_KEY, "left").fillna({"known_words": 0})
-        return joined.withColumn("embedding", map_vectors(summed, _unit_rows))
+        embedding = map_vectors(summed, lambda matrix: narrow(_unit_rows(matrix)))
+        return joined.withColumn("embedding", embedding)
 
 
 def word_encoder(word_vectors: DataFrame) -> WordVectorEncoder | WordTableEncoder:
@@ -151,15 +155,16 @@ def encoder_width(encoder: TextEncoder) -> int:
     return encoder.width if isinstance(encoder, WordTableEncoder) else len(encoder.encode([" "])[0])
 
 
-def encode(texts: DataFrame, encoder: TextEncoder) -> DataFrame:
+def encode(texts: DataFrame, encoder: TextEncoder, narrow: Narrowing = np.asarray) -> DataFrame:
     """Add each `visit_text`'s `embedding`, and its `known_words` if the encoder works by words.
 
     The encoder runs on the executors, a few hundred texts at a time, since their vectors take far
-    more memory than they do.
+    more memory than they do. The worker that makes the vectors can also `narrow` them, which as a
+    step of its own would take a second worker for every task.
     """
     bound_batches(texts.sparkSession)
     if isinstance(encoder, WordTableEncoder):
-        return encoder.join(texts)
+        return encoder.join(texts, narrow)
     width, in_task = encoder_width(encoder), _shipped(texts.sparkSession, encoder)
     counts_words = isinstance(encoder, WordVectorEncoder)
 
@@ -171,7 +176,7 @@ def encode(texts: DataFrame, encoder: TextEncoder) -> DataFrame:
         vectors = np.asarray(vectors, dtype=np.float64)
         if vectors.shape != (len(batch), width) or not np.isfinite(vectors).all():
             raise ValueError(f"The encoder must give {width} finite numbers for every text")
-        columns = [pa.array(known, pa.int64()), from_matrix(vectors)]
+        columns = [pa.array(known, pa.int64()), from_matrix(narrow(vectors))]
         return pa.StructArray.from_arrays(columns, ["known_words", "embedding"])
 
     @F.arrow_udf("known_words bigint, embedding array<double>")

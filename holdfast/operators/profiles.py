@@ -58,7 +58,11 @@ def reading_profiles(
     if vectors.rare is not None and isinstance(encoder, WordVectorEncoder):
         in_task = once_per_worker(vectors.rare.sparkSession, lambda: encoder)
         vectors = replace(vectors, rare=_words_or_vector(vectors.rare, width, in_task))
-    read = _vector_reader(vectors.popular, width, in_task)
+    top, lesser = vectors.tiers or (vectors.popular, None)
+    read = _vector_reader(top, width, in_task)
+
+    def fold(counted: DataFrame) -> DataFrame:
+        return _fold(counted if lesser is None else _with_vectors(counted, lesser), read, width)
 
     def readings(rows: DataFrame) -> DataFrame:
         counted = rows.groupBy("member_id", *TEXT_KEY).agg(F.count("*").alias("visit_count"))
@@ -67,16 +71,24 @@ def reading_profiles(
     def fold_light(rows: DataFrame) -> DataFrame:
         if vectors.rare is None:
             rows = rows if by_member else rows.repartition("member_id")
-            return _fold(readings(rows), read, width)
-        return _fold(readings(rows).repartition("member_id"), read, width)
+            return fold(readings(rows))
+        return fold(readings(rows).repartition("member_id"))
 
     def fold_heavy(rows: DataFrame) -> DataFrame:
-        partial = _fold(readings(rows), read, width)
+        partial = fold(readings(rows))
         return _fold(partial.repartition("member_id"), _read_profiles, width)
 
     return split_heavy(visits).map(fold_light, fold_heavy).union()
 
 
+def _with_vectors(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Fill in the `vector` of some texts that fit in a broadcast. Other rows keep any they have."""
+    found = texts.select(*TEXT_KEY, F.col("vector").alias("found"))
+    vector = F.coalesce("found", "vector") if "vector" in rows.columns else F.col("found")
+    joined = rows.join(F.broadcast(found), TEXT_KEY, "left")
+    return joined.withColumn("vector", vector).drop("found")
+
+
 def _words_or_vector(texts: DataFrame, width: int, encoder: _Words) -> DataFrame:
     """Each text with the smaller of its `words` and its `vector`. The other is null."""
 

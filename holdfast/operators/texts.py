@@ -20,6 +20,9 @@ TEXT_KEY = ["text_high", "text_low"]
 BROADCAST_BYTES_SETTING = "spark.holdfast.textBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
+# Each Python worker has its own copy of what it looks up, while an executor's tasks share a join's.
+MAX_TEXTS_PER_WORKER = 2**15
+
 _BYTES_PER_KEY = 64
 _POPULARITY_LEVELS_PER_DOUBLING = 4
 
@@ -59,10 +62,14 @@ class TextLookup:
     A few texts get most of the visits, so most visits find their text without a shuffle. That
     also leaves no hot key for the shuffle: a rare text has about as many visits as the least of
     the many popular ones, at most.
+
+    If the popular texts are too many for a Python worker, `tiers` divides them into the most
+    visited ones, which it can hold, and the rest.
     """
 
     popular: DataFrame
     rare: DataFrame | None = None
+    tiers: tuple[DataFrame, DataFrame] | None = None
 
     @classmethod
     def of(cls, table: DataFrame, value_bytes: int) -> TextLookup:
@@ -71,12 +78,27 @@ class TextLookup:
         popularity = F.floor(F.log2("visit_count") * _POPULARITY_LEVELS_PER_DOUBLING)
         table = materialize(table)
         # A 64-bit count allows only 256 levels of popularity.
-        for level, texts in sorted(table.groupBy(popularity).count().collect(), reverse=True):
-            room -= texts
-            if room < 0:
-                parts = table.where(popularity > level), table.where(popularity <= level)
-                return cls(*[part.drop("visit_count") for part in parts])
-        return cls(table.drop("visit_count"))
+        levels = sorted(table.groupBy(popularity).count().collect(), reverse=True)
+
+        def among_first(count: int) -> tuple[Column, int]:
+            """A condition for the whole levels that so many texts fill, and how many they hold."""
+            taken = 0
+            for level, texts in levels:
+                if taken + texts > count:
+                    return popularity > level, taken
+                taken += texts
+            return F.lit(True), taken
+
+        def part(condition: Column) -> DataFrame:
+            return table.where(condition).drop("visit_count")
+
+        popular, broadcast = among_first(room)
+        top, held = among_first(min(room, MAX_TEXTS_PER_WORKER))
+        return cls(
+            part(popular),
+            part(~popular) if broadcast < sum(texts for _, texts in levels) else None,
+            (part(top), part(popular & ~top)) if held < broadcast else None,
+        )
 
     def attach(self, visits: DataFrame, popular_values: bool = True) -> DataFrame:
         """Add its text's values to every row with a text key.
