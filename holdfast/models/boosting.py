@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Sequence
@@ -10,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.models.training import TrainingSet, as_vectors
@@ -97,27 +98,18 @@ def risk_reasons(
     rules = defaultdict(list)
     for position, *rule in stumps(classifier):
         rules[position].append(rule)
-    used = [{"at": at, "feature": feature_names[at], "rules": rules[at]} for at in rules]
-    steps = constant(used, "array<struct<at: int, feature: string, rules: array<array<double>>>>")
-
-    def effect(step: Column) -> Column:
-        value = F.col("features")[step.at]
-        return F.aggregate(
-            step.rules, F.lit(0.0), lambda s, r: s + F.when(value <= r[0], r[1]).otherwise(r[2])
+    values = {at: F.col("features")[at].cast("double") for at in rules}
+    effects = {at: _step_function(values[at], rules[at]) for at in rules}
+    means = typical.agg(Summarizer.mean(array_to_vector(F.array(*effects.values())))).first()[0]
+    candidates = [
+        F.struct(
+            (effects[at] - mean).alias("added_log_odds"),
+            F.lit(feature_names[at]).alias("feature"),
+            values[at].alias("value"),
         )
-
-    effects = array_to_vector(F.transform(steps, effect))
-    means = F.lit(typical.agg(Summarizer.mean(effects)).first()[0].toArray())
-    candidates = F.zip_with(
-        steps,
-        means,
-        lambda step, mean: F.struct(
-            (effect(step) - mean).alias("added_log_odds"),
-            step.feature.alias("feature"),
-            F.col("features")[step.at].cast("double").alias("value"),
-        ),
-    )
-    strongest = F.slice(F.sort_array(candidates, asc=False), 1, count)
+        for at, mean in zip(rules, means.toArray().tolist())
+    ]
+    strongest = F.slice(F.sort_array(F.array(*candidates), asc=False), 1, count)
     return (
         inputs.select("member_id", F.posexplode(strongest))
         .where(F.col("col.added_log_odds") > 0)
@@ -126,6 +118,25 @@ def risk_reasons(
     )
 
 
+def _step_function(value: Column, rules: Sequence[Sequence[float]]) -> Column:
+    """The sum of one feature's rules, as a plain choice between sums that are known in advance.
+
+    Spark compiles such a choice, whereas it interprets a lambda anew for every rule and row.
+    """
+
+    def level(point: float) -> float:
+        total = 0.0
+        for threshold, left, right in rules:
+            total += left if point <= threshold else right
+        return total
+
+    first, *others = sorted({threshold for threshold, _, _ in rules})
+    steps = F.when(value <= first, level(first))
+    for threshold in others:
+        steps = steps.when(value <= threshold, level(threshold))
+    return steps.otherwise(level(math.inf))
+
+
 def staged_scores(
     inputs: DataFrame, classifier: GBTClassificationModel, sizes: Sequence[int]
 ) -> DataFrame:
