@@ -5,16 +5,19 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.models.training import TrainingSet, as_vectors
+from holdfast.functions.vectors import to_matrix
+from holdfast.models.training import TrainingSet, as_vectors, class_weight, keep_features
 from holdfast.operators.ranking import SCORE
 from holdfast.programme import SEED
 from holdfast.runtime import concurrently, constant, local_frame
@@ -158,8 +161,12 @@ def learning_curve(
     classifier: GBTClassificationModel, training: TrainingSet, holdout: DataFrame
 ) -> DataFrame:
     """The mean log-loss after each tree, under the training class weights, in one pass each."""
+    only_stumps = all(len(tree.tests) <= 1 for tree in read_trees(classifier))
+    weight = class_weight(training.churners, training.stayers)
 
-    def losses(inputs: DataFrame) -> list[float]:
+    def losses(inputs: DataFrame) -> list[float | None]:
+        if only_stumps:
+            return _stump_losses(inputs.select("*", weight), stumps(classifier))
         doubled = classifier.evaluateEachIteration(training.weighted(inputs))
         return [loss / _MLLIB_SCALE for loss in doubled]
 
@@ -167,3 +174,34 @@ def learning_curve(
     curves = concurrently(spark, lambda: losses(training.inputs), lambda: losses(holdout))
     rows = [(trees, *point) for trees, point in enumerate(zip(*curves), start=1)]
     return local_frame(spark, rows, "trees int, train_loss double, holdout_loss double")
+
+
+def _stump_losses(
+    weighted: DataFrame, rules: Sequence[tuple[int, float, float, float]]
+) -> list[float | None]:
+    """The mean loss after each stump, or None without members.
+
+    Only the features that the stumps test are read. MLlib would convert and check all of them.
+    """
+    tested = sorted({position for position, *_ in rules})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        losses, weights = np.zeros((2, len(rules)))
+        for batch in filter(len, batches):
+            values = dict(zip(tested, to_matrix(batch["features"]).T.astype(np.float64, order="C")))
+            signs, weight = 1 - 2 * batch["churn"].to_numpy(), batch["weight"].to_numpy()
+            log_odds = np.zeros(len(batch))
+            for tree, (position, threshold, left, right) in enumerate(rules):
+                log_odds += np.where(values[position] <= threshold, left, right)
+                losses[tree] += (weight * np.logaddexp(0, signs * log_odds)).sum()
+            weights += weight.sum()
+        yield pa.record_batch({"tree": np.arange(len(rules)), "loss": losses, "weight": weights})
+
+    means = dict(
+        keep_features(weighted.select("churn", "weight", "features"), tested)
+        .mapInArrow(add_up, "tree bigint, loss double, weight double")
+        .groupBy("tree")
+        .agg(F.try_divide(F.sum("loss"), F.sum("weight")))
+        .collect()
+    )
+    return [means.get(tree) for tree in range(len(rules))]
