@@ -8,11 +8,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.dataset import union_tagged
 from holdfast.functions.text import fingerprint
+from holdfast.operators.batches import map_members
 from holdfast.operators.ordering import OrderedRows
 from holdfast.operators.texts import broadcast_rows
 from holdfast.runtime import materialize
@@ -22,6 +25,11 @@ CATEGORY_KEY = ["category_high", "category_low"]
 
 _NAME_STEM_LENGTH = 40
 
+_MEMBER_COUNTS = (
+    "member_id bigint, slot_counts array<struct<slot: int, rows: bigint>>, "
+    "total bigint, `distinct` bigint"
+)
+
 
 def category_rows(visits: DataFrame | None = None, claims: DataFrame | None = None) -> DataFrame:
     """Visits and claims as `kind`, `member_id` and a non-null `category`. Takes streams too."""
@@ -110,9 +118,9 @@ class Vocabulary:
 
         A value without a slot is left out of the first but counts in the others.
         """
-        entries = F.collect_list(F.when(F.col("slot").isNotNull(), F.struct("slot", "rows")))
-        members = self._with_slots(category_counts(rows)).groupBy("member_id")
-        return members.agg(F.sort_array(entries).alias("slot_counts"), *category_totals())
+        counts = self._with_slots(category_counts(rows))
+        slot = F.coalesce("slot", F.lit(-1)).alias("slot")
+        return map_members(counts.select("member_id", slot, "rows"), _gather, _MEMBER_COUNTS)
 
     def _with_slots(self, rows: DataFrame) -> DataFrame:
         fits = self.size <= broadcast_rows(rows.sparkSession, value_bytes=8)
@@ -136,6 +144,24 @@ class Vocabulary:
         return F.coalesce(F.concat(F.flatten(runs), rest), rest)
 
 
+def _gather(counts: pa.Table) -> pa.RecordBatch:
+    """One row per member from their `rows` per `slot`. A negative slot stands for none."""
+    ids, slots, rows = (counts[name].to_numpy() for name in ("member_id", "slot", "rows"))
+    members, starts = np.unique(ids, return_index=True)
+    order = np.lexsort((slots, ids))
+    known = order[slots[order] >= 0]
+    offsets = np.append(ids[known].searchsorted(members), len(known)).astype(np.int32)
+    entries = pa.StructArray.from_arrays([slots[known], rows[known]], ["slot", "rows"])
+    return pa.record_batch(
+        {
+            "member_id": members.astype(np.int64),
+            "slot_counts": pa.ListArray.from_arrays(offsets, entries),
+            "total": np.add.reduceat(rows, starts),
+            "distinct": np.add.reduceat(rows > 0, starts, dtype=np.int64),
+        }
+    )
+
+
 def store_vocabularies(table: DataFrame) -> tuple[Vocabulary, Vocabulary]:
     """The page and the code vocabulary of a vocabulary table."""
     stored = materialize(table.select("kind", "category", "slot", "column_name"))

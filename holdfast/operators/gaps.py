@@ -8,7 +8,7 @@ microseconds until the last step.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.times import seconds
+from holdfast.operators.batches import map_members
 from holdfast.operators.ordering import OrderedRows, exact_medians
 from holdfast.operators.skew import SkewSplit, split_heavy, with_member
 from holdfast.runtime import materialize, shuffle_partitions
@@ -141,26 +142,13 @@ def _moments(marked: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _light_moments(events: DataFrame) -> DataFrame:
     """The `_moments` of ordinary members from one sort, which is far cheaper than windows."""
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The last member of a batch may go on in the next ones.
-        held = []
-        for batch in filter(len, batches):
-            members = batch["member_id"].to_numpy()
-            last = int(members.searchsorted(members[-1]))
-            if last or held and held[-1]["member_id"][0].as_py() != members[0]:
-                yield _batch_moments(pa.Table.from_batches([*held, batch[:last]]))
-                held = []
-            held.append(batch[last:])
-        if held:
-            yield _batch_moments(pa.Table.from_batches(held))
-
-    ordered = _times(events).repartition("member_id").sortWithinPartitions("member_id", "micros")
-    return ordered.mapInArrow(summarize, _MOMENTS)
+    return map_members(_times(events), _batch_moments, _MOMENTS)
 
 
 def _batch_moments(events: pa.Table) -> pa.RecordBatch:
-    """The moments of whole members' sorted events. A member without gaps has zeros."""
+    """The moments of whole members' events. A member without gaps has zeros."""
+    order = [("member_id", "ascending"), ("micros", "ascending")]
+    events = events.combine_chunks().sort_by(order, null_placement="at_start")
     ids, micros = events["member_id"].to_numpy(), events["micros"]
     members, owners = np.unique(ids, return_inverse=True)
     has_gap = (ids[1:] == ids[:-1]) & micros.is_valid().to_numpy()[:-1]

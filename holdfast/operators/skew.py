@@ -68,7 +68,8 @@ class SkewSplit:
 def split_heavy(rows: DataFrame | SkewSplit, costly: bool = False) -> SkewSplit:
     """Divide the rows that have a member by that member's volume. A split passes through.
 
-    Rows that are `costly` to compute are stored if there are two parts to read them.
+    Rows that are `costly` to compute are stored if there are two parts to read them. The heavy
+    part is then stored apart too, so that its several readers do not each go through all rows.
     """
     if isinstance(rows, SkewSplit):
         return rows
@@ -77,7 +78,8 @@ def split_heavy(rows: DataFrame | SkewSplit, costly: bool = False) -> SkewSplit:
     if not members:
         return SkewSplit(rows)
     rows, is_heavy = materialize(rows) if costly else rows, F.col("member_id").isin(*members)
-    return SkewSplit(rows.where(~is_heavy), rows.where(is_heavy), members)
+    heavy = rows.where(is_heavy)
+    return SkewSplit(rows.where(~is_heavy), materialize(heavy) if costly else heavy, members)
 
 
 def with_member(rows: DataFrame) -> DataFrame:
